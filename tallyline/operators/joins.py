@@ -52,7 +52,8 @@ def interval_left_join(parents: DataFrame, children: DataFrame,
     """Left-join parent records to child records of the same key with ``|c.ts - p.ts| <= bound``.
 
     Inputs are topic records (``topic, partition, offset, key, ts, value``), repeats included.
-    Copies of one record count once; records without key, time or a complete value are
+    Copies of one record (whole-row repeats of one ``topic, partition, offset``) count once:
+    they are removed after the shuffle, inside the join's partitioning, by a hash aggregate; records without key, time or a complete value are
     skipped.  Output: one row per matched pair and one per parent without a match, with
     ``key, bucket, p_partition, p_offset, p_ts, p_value, c_partition, c_offset, c_ts, c_value,
     join_ts`` (the later time) and ``window_start`` (the window of ``join_ts``, or of the
@@ -71,14 +72,14 @@ def interval_left_join(parents: DataFrame, children: DataFrame,
                  F.col("offset").alias("p_offset"), F.col("ts").alias("p_ts"),
                  F.col("value").alias("p_value"), _buckets(ts_ms, 0, bound_ms, bucket_ms).alias("bucket"))
          .repartition(n, "key", "bucket")
-         .dropDuplicates(["key", "bucket", "p_topic", "p_partition", "p_offset"]))
+         .distinct())
     c = (valid_records(children, child_fields)
          .select(F.col("key").alias("c_key"), F.col("topic").alias("c_topic"),
                  F.col("partition").alias("c_partition"), F.col("offset").alias("c_offset"),
                  F.col("ts").alias("c_ts"), F.col("value").alias("c_value"),
                  _buckets(ts_ms, bound_ms, bound_ms, bucket_ms).alias("c_bucket"))
          .repartition(n, "c_key", "c_bucket")
-         .dropDuplicates(["c_key", "c_bucket", "c_topic", "c_partition", "c_offset"]))
+         .distinct())
 
     bound = F.expr(f"INTERVAL {bound_ms} MILLISECONDS")
     cond = ((p["key"] == c["c_key"]) & (p["bucket"] == c["c_bucket"])
