@@ -15,9 +15,11 @@ from tallyline.functions.columns import empty_items, epoch_millis
 from tallyline.operators.fold import changelog_versions, fold_join_rows
 from tallyline.operators.joins import (BUCKET_MS, JOIN_BOUND_MS, attach_child,
                                        interval_left_join)
+from tallyline.operators.ordering import max_of_earlier
+from tallyline.operators.records import observe_stage
 from tallyline.schemas import OUTPUT_TOPIC
 from tallyline.session import new_run_dir
-from tallyline.sources.topics import read_topic, write_topic
+from tallyline.sources.topics import read_topic, unique_records, write_topic
 
 DOCUMENT_COLUMNS = ["key", "window_start", "id", "code", "items", "created_at", "last_updated_at"]
 
@@ -164,6 +166,113 @@ def split_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.col("items_next").cast("int").alias("items_next"))
 
 
+# --------------------------------------------------------------- monitoring of the join
+
+def tap_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records passing the four observed stages: invoices in, items in, join rows, documents.
+
+    The input stages count distinct records (invalid ones included); the join and output
+    stages are observed on the running pipeline while its documents are written.
+    """
+    inv, items = read_change_topics(spark, tables_dir)
+    rows, joined = observe_stage(join_rows(inv, items), "joined")
+    docs = fold_join_rows(rows, ["key", "bucket", "window_start"]).select(*DOCUMENT_COLUMNS)
+    docs, out = observe_stage(docs, "documents_out")
+    docs.write.format("noop").mode("overwrite").save()
+    inputs = [("invoices_in", inv), ("items_in", items)]
+    counts = [(stage, df.select("topic", "partition", "offset").distinct().count()) for stage, df in inputs]
+    counts += [("joined", joined.get["records"]), ("documents_out", out.get["records"])]
+    return spark.createDataFrame(counts, "stage string, records bigint")
+
+
+def join_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of parent time: parents, matched parents, pairs, pairs exactly on the bound,
+    and parents left alone."""
+    inv, items = read_change_topics(spark, tables_dir)
+    rows = join_rows(inv, items)
+    gap = F.abs(F.unix_millis("c_ts") - F.unix_millis("p_ts"))
+    per_parent = rows.groupBy("key", "p_partition", "p_offset", "p_ts").agg(
+        F.count("c_ts").alias("pairs"), F.count(F.when(gap == JOIN_BOUND_MS, 1)).alias("on_bound"))
+    return per_parent.groupBy(F.date_trunc("hour", "p_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("parents"),
+        F.count(F.when(F.col("pairs") > 0, 1)).alias("matched_parents"),
+        F.sum("pairs").alias("pairs"),
+        F.sum("on_bound").alias("pairs_on_bound"),
+        F.count(F.when(F.col("pairs") == 0, 1)).alias("unmatched_parents"))
+
+
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_join_gap_quantiles(spark: SparkSession, tables_dir: str,
+                              qs=(0.01, 0.1, 0.5, 0.9, 0.99)) -> DataFrame:
+    """Quantiles of ``c.ts - p.ts`` (ms) over matched pairs, from a mergeable quantile sketch
+    (rank error about 1 / ``QUANTILE_ACCURACY``)."""
+    inv, items = read_change_topics(spark, tables_dir)
+    gaps = join_rows(inv, items).where(F.col("c_ts").isNotNull()) \
+        .select((F.unix_millis("c_ts") - F.unix_millis("p_ts")).alias("gap"))
+    est = gaps.agg(F.percentile_approx("gap", list(qs), QUANTILE_ACCURACY).alias("v"))
+    return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
+                                             F.col("v").alias("g"))).alias("z")) \
+        .select(F.col("z.q").alias("q"), F.col("z.g").cast("long").alias("gap_ms"))
+
+
+def approx_items_per_document_quantiles(spark: SparkSession, tables_dir: str,
+                                        qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile of items per document, from a quantile sketch."""
+    inv, items = read_change_topics(spark, tables_dir)
+    sizes = build_documents(inv, items).select(F.size("items").alias("n"))
+    est = sizes.agg(F.percentile_approx("n", list(qs), QUANTILE_ACCURACY).alias("v"))
+    return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
+                                             F.col("v").alias("n"))).alias("z")) \
+        .select(F.col("z.q").alias("q"), F.col("z.n").cast("long").alias("value"))
+
+
+# ------------------------------------------------------- replay with the per-record clock
+
+ARRIVAL_CHUNK = "1 hour"
+
+
+def arrival_order(records: DataFrame, topic_rank: int) -> DataFrame:
+    """Add ``arrival``: where a record falls when two logs are consumed together, always
+    taking the head with the smaller time.  That merge orders records by the running
+    maximum time of their own log partition, then by log, then by offset."""
+    with_max = max_of_earlier(records, ["partition"], "offset", "ts", "_before")
+    pm = F.greatest("ts", "_before")
+    return with_max.withColumn("arrival", F.struct(pm.alias("t"), F.lit(topic_rank).alias("log"),
+                                                   F.col("offset").alias("offset"))).drop("_before")
+
+
+def late_drop_documents(invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents as a record-at-a-time consumer with zero-grace windows would emit them.
+
+    Each join row arrives with the later of its two records; the clock of its task (the
+    parent's log partition) is the greatest join time of the rows that arrived before it.
+    A matched row whose window ended at or before that clock is dropped; a parent without
+    a match is always emitted.
+    """
+    inv = arrival_order(unique_records(invoices).where(F.col("key").isNotNull()), 0) \
+        .select(F.struct("partition", "offset").alias("_p"), F.col("arrival").alias("p_arrival"))
+    itm = arrival_order(unique_records(items).where(F.col("key").isNotNull()), 1) \
+        .select(F.struct("partition", "offset").alias("_c"), F.col("arrival").alias("c_arrival"))
+    rows = join_rows(invoices, items)
+    rows = rows.join(inv, F.struct(rows["p_partition"].alias("partition"), rows["p_offset"].alias("offset")) == inv["_p"]) \
+        .join(itm, F.struct(rows["c_partition"].alias("partition"), rows["c_offset"].alias("offset")) == itm["_c"], "left")
+    arrival = F.struct(F.greatest("p_arrival", "c_arrival").alias("at"), F.least("p_arrival", "c_arrival").alias("other"))
+    timed = max_of_earlier(rows.withColumn("_arrival", arrival), ["p_partition"], "_arrival", "join_ts", "_clock",
+                           chunk=F.date_trunc("hour", F.col("_arrival.at.t")))
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 SECOND")
+    kept = timed.where(F.col("c_ts").isNull() | F.col("_clock").isNull() | (window_end > F.col("_clock")))
+    docs = fold_join_rows(kept, ["key", "window_start"])
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
+def invoice_event_log_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch replay of the event log under the per-record zero-grace rule."""
+    inv, items = read_change_topics(spark, tables_dir)
+    return late_drop_documents(inv, items)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB dialect)
 # Plain SQL statements of what the jobs above return, over the tables registered as views
 # under their own names.  Tests compare each job with its statement.
@@ -310,3 +419,22 @@ SELECT key, window_start, CAST(version AS INTEGER) AS version, coalesce(fm, p_va
   coalesce(fm, p_value).last_updated_at AS last_updated_at
 FROM r
 """
+
+MATCH_QUALITY_SQL = JOIN_ROWS_CTE + """
+, pp AS (
+  SELECT key, p_partition, p_offset, p_ts, count(c_ts) AS pairs,
+    count(*) FILTER (WHERE abs(epoch_ms(c_ts) - epoch_ms(p_ts)) = 1000) AS on_bound
+  FROM j GROUP BY ALL
+)
+SELECT date_trunc('hour', p_ts) AS hour, count(*) AS parents,
+  count(*) FILTER (WHERE pairs > 0) AS matched_parents, sum(pairs) AS pairs,
+  sum(on_bound) AS pairs_on_bound, count(*) FILTER (WHERE pairs = 0) AS unmatched_parents
+FROM pp GROUP BY ALL
+"""
+
+STAGE_COUNTS_SQL = DOCUMENTS_CTE + """
+SELECT 'invoices_in' AS stage, (SELECT count(*) FROM (SELECT DISTINCT topic, "partition", "offset" FROM invoice_events)) AS records
+UNION ALL SELECT 'items_in', (SELECT count(*) FROM (SELECT DISTINCT topic, "partition", "offset" FROM item_events))
+UNION ALL SELECT 'joined', (SELECT count(*) FROM j)
+UNION ALL SELECT 'documents_out', (SELECT count(*) FROM d)
+"""

@@ -25,3 +25,45 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     tdir = tables_dir(scale)
     assert_same(job(spark, tdir), duck(tdir), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(ev.join_match_quality, ev.MATCH_QUALITY_SQL),
+                                     (ev.tap_stage_counts, ev.STAGE_COUNTS_SQL)],
+                         ids=["join_match_quality", "tap_stage_counts"])
+def test_monitoring_matches_reference_sql(spark, scale, job, sql):
+    tdir = tables_dir(scale)
+    assert_same(job(spark, tdir), duck(tdir), sql)
+
+
+def _rank_ok(values, q, v):
+    import math
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, x in enumerate(values) if x == v]
+    return any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantile_sketches_within_rank_error(spark, scale):
+    tdir = tables_dir(scale)
+    con = duck(tdir)
+    gaps = [r[0] for r in con.execute(ev.JOIN_ROWS_CTE + " SELECT epoch_ms(c_ts) - epoch_ms(p_ts) FROM j "
+                                      "WHERE c_ts IS NOT NULL").fetchall()]
+    for r in ev.approx_join_gap_quantiles(spark, tdir).collect():
+        assert _rank_ok(gaps, r["q"], r["gap_ms"])
+    sizes = [r[0] for r in con.execute(ev.DOCUMENTS_CTE + " SELECT len(items) FROM d").fetchall()]
+    got = ev.approx_items_per_document_quantiles(spark, tdir).collect()
+    assert sorted(r["q"] for r in got) == [0.5, 0.9, 0.99]
+    for r in got:
+        assert _rank_ok(sizes, r["q"], r["value"])
+
+
+def test_late_drop_keeps_unmatched_and_only_drops(spark):
+    tdir = tables_dir("sf0.01")
+    full = {(r.key, r.window_start): len(r["items"]) for r in ev.build_documents(*ev.read_change_topics(spark, tdir)).collect()}
+    late = {(r.key, r.window_start): len(r["items"]) for r in ev.invoice_event_log_late_drop(spark, tdir).collect()}
+    assert set(late) <= set(full)
+    assert all(late[k] <= full[k] for k in late)
+    assert sum(late.values()) < sum(full.values())
