@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import empty_items, epoch_millis
-from tallyline.operators.fold import changelog_versions, fold_join_rows
+from tallyline.operators.fold import changelog_versions, fold_join_rows, merge_documents
 from tallyline.operators.joins import (BUCKET_MS, JOIN_BOUND_MS, attach_child,
                                        interval_left_join)
 from tallyline.operators.ordering import max_of_earlier
@@ -273,6 +273,16 @@ def invoice_event_log_late_drop(spark: SparkSession, tables_dir: str) -> DataFra
     return late_drop_documents(inv, items)
 
 
+# --------------------------------------------------------------- folding the output log
+
+def merge_items_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold all output-log records of each key into one document with the merge rule
+    (first non-empty record whole, then each later non-empty record's first item), records
+    taken in ``ts, partition, offset`` order."""
+    docs = read_topic(spark, tables_dir, "invoice_documents")
+    return merge_documents(docs, ["key"], ["ts", "partition", "offset"])
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB dialect)
 # Plain SQL statements of what the jobs above return, over the tables registered as views
 # under their own names.  Tests compare each job with its statement.
@@ -438,3 +448,21 @@ UNION ALL SELECT 'items_in', (SELECT count(*) FROM (SELECT DISTINCT topic, "part
 UNION ALL SELECT 'joined', (SELECT count(*) FROM j)
 UNION ALL SELECT 'documents_out', (SELECT count(*) FROM d)
 """
+
+MERGED_LOG_RECORDS_SQL = """
+WITH r AS (
+  SELECT key, ts, "partition", "offset", value, coalesce(len(value.items), 0) > 0 AS ne FROM invoice_documents
+), f AS (
+  SELECT key,
+    list(value ORDER BY ts, "partition", "offset") FILTER (WHERE ne) AS nes,
+    list(value ORDER BY ts DESC, "partition" DESC, "offset" DESC)[1] AS last_value
+  FROM r GROUP BY key
+)
+SELECT key,
+  coalesce(nes[1], last_value).id AS id, coalesce(nes[1], last_value).code AS code,
+  CASE WHEN nes IS NULL THEN []::STRUCT(id VARCHAR, name VARCHAR)[]
+       ELSE list_concat(nes[1].items, list_transform(nes[2:], lambda v: v.items[1])) END AS items,
+  coalesce(nes[1], last_value).created_at AS created_at,
+  coalesce(nes[1], last_value).last_updated_at AS last_updated_at
+FROM f
+"""
