@@ -489,3 +489,28 @@ UNION ALL
 SELECT topic, "partition", "offset", 'key_mismatch' FROM {_unique('item_events')}
 WHERE key IS NOT NULL AND key IS DISTINCT FROM value.invoice_id
 """
+
+TYPED_ITEM_RECORDS_SQL = f"""
+SELECT "partition", "offset", key, ts, value.id AS id, value.invoice_id AS invoice_id, value.name AS name,
+  value.last_updated_at AS last_updated_at,
+  key IS NOT NULL AND value IS NOT NULL AND value.id IS NOT NULL AND value.invoice_id IS NOT NULL
+    AND value.name IS NOT NULL AND value.last_updated_at IS NOT NULL AS valid
+FROM {_unique('item_events')}
+"""
+
+VALID_INVOICE_RECORDS_SQL = f"""
+SELECT key, ts, value.id AS id, value.code AS code, value.created_at AS created_at,
+  value.last_updated_at AS last_updated_at
+FROM {_unique('invoice_events')}
+WHERE key IS NOT NULL AND value IS NOT NULL AND value.id IS NOT NULL AND value.code IS NOT NULL
+  AND value.created_at IS NOT NULL AND value.last_updated_at IS NOT NULL
+"""
+
+COUNTS_PER_MINUTE_SQL = f"""
+WITH u AS (
+  SELECT topic, "partition", "offset", key, ts FROM {_unique('invoice_events')}
+  UNION ALL SELECT topic, "partition", "offset", key, ts FROM {_unique('item_events')}
+)
+SELECT topic, date_trunc('minute', ts) AS window_start, count(*) AS records, count(DISTINCT key) AS distinct_keys
+FROM u GROUP BY ALL
+"""
