@@ -96,3 +96,14 @@ def anomalous_invoice_activity(spark: SparkSession, tables_dir: str, threshold:
     return out.where(F.size("reasons") > 0).join(act, "key").select(
         "key", "versions", "invoice_records", "item_records", "distinct_items", "peak_hour_records",
         F.round("score", 3).alias("score"), "reasons")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+HOURLY_VOLUME_SQL = """
+WITH u AS (
+  SELECT DISTINCT topic, "partition", "offset", ts FROM invoice_events
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts FROM item_events
+)
+SELECT topic, date_trunc('hour', ts) AS hour, count(*) AS records FROM u GROUP BY ALL
+"""
