@@ -17,19 +17,23 @@ from tallyline.operators.joins import (BUCKET_MS, JOIN_BOUND_MS, attach_child,
                                        interval_left_join)
 from tallyline.operators.ordering import max_of_earlier
 from tallyline.operators.records import observe_stage
-from tallyline.schemas import OUTPUT_TOPIC
+from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT, OUTPUT_TOPIC
 from tallyline.session import new_run_dir
-from tallyline.sources.topics import read_topic, unique_records, write_topic
+from tallyline.sources.topics import read_topic, require_fields, unique_records, write_topic
 
 DOCUMENT_COLUMNS = ["key", "window_start", "id", "code", "items", "created_at", "last_updated_at"]
 
 
 def read_change_topics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_topic(spark, tables_dir, "invoice_events"), read_topic(spark, tables_dir, "item_events")
+    """Both change topics, checked against their declared record schemas."""
+    inv = require_fields(read_topic(spark, tables_dir, "invoice_events"), INVOICE_EVENT, "invoice_events")
+    items = require_fields(read_topic(spark, tables_dir, "item_events"), ITEM_EVENT, "item_events")
+    return inv, items
 
 
 def join_rows(invoices: DataFrame, items: DataFrame, window_on: str = "join_ts",
               bound_ms: int = JOIN_BOUND_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Interval left join of invoice records to item records (see ``operators.joins``)."""
     return interval_left_join(invoices, items, bound_ms=bound_ms, bucket_ms=bucket_ms, window_on=window_on)
 
 
@@ -86,6 +90,8 @@ def reindex_event_log(spark: SparkSession, tables_dir: str, new_location: str |
 
 
 def interval_left_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join rows: each matched invoice/item pair and each unmatched invoice record, with
+    both positions, both record times and the join time."""
     inv, items = read_change_topics(spark, tables_dir)
     return join_rows(inv, items).select(
         "key", "p_partition", "p_offset", "c_partition", "c_offset",
@@ -93,6 +99,7 @@ def interval_left_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_child_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document each join row contributes: the invoice header with ``[]`` or one item."""
     inv, items = read_change_topics(spark, tables_dir)
     return attach_child(join_rows(inv, items))
 
@@ -146,6 +153,7 @@ def invoice_event_log_parent_window(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def select_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents as written to the output topic: keyed by invoice id, window dropped."""
     inv, items = read_change_topics(spark, tables_dir)
     return select_key(build_documents(inv, items))
 

@@ -128,10 +128,12 @@ def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | Non
 # -------------------------------------------------------------------------------- joins
 
 def parent_inner_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item with its invoice's code and times; items without an invoice drop out."""
     return parent_inner_join(read_table(spark, tables_dir, "invoice_item"), read_table(spark, tables_dir, "invoice"))
 
 
 def project_child_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item source's columns: item id, invoice id, name and the invoice's change time."""
     return item_query(read_table(spark, tables_dir, "invoice"), read_table(spark, tables_dir, "invoice_item"))
 
 

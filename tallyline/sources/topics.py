@@ -34,6 +34,25 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     return read_topic_stream(spark, stream_path(tables_dir, name), schema)
 
 
+def require_fields(df: DataFrame, expected: T.StructType, what: str) -> DataFrame:
+    """Fail fast when a topic lacks a declared field or carries it with another type.
+    Extra fields are allowed (they are projected away by the jobs)."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    for f in expected.fields:
+        if f.name not in have:
+            raise ValueError(f"{what}: missing field {f.name}")
+        if isinstance(f.dataType, T.StructType):
+            if not isinstance(have[f.name], T.StructType):
+                raise ValueError(f"{what}: field {f.name} is not a record")
+            inner = {g.name: g.dataType for g in have[f.name].fields}
+            for g in f.dataType.fields:
+                if inner.get(g.name) != g.dataType:
+                    raise ValueError(f"{what}: field {f.name}.{g.name} is not {g.dataType.simpleString()}")
+        elif have[f.name] != f.dataType:
+            raise ValueError(f"{what}: field {f.name} is not {f.dataType.simpleString()}")
+    return df
+
+
 def unique_records(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
