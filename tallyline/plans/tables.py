@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import normalize_name, uuid_text
 from tallyline.operators.graph import connected_components
 from tallyline.operators.joins import parent_inner_join
+from tallyline.operators.records import observe_stage
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, INVOICE_SOURCE, INVOICE_TOPIC,
                                ITEM_FIELDS, ITEM_RECORD, ITEM_SOURCE, ITEM_TOPIC, TOPIC_PREFIX)
 from tallyline.session import new_run_dir
@@ -91,7 +92,8 @@ def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
     Per connector: record the range, write the records to the topic's folder (value schema
     named ``Invoice`` / ``InvoiceItem``), then store the largest emitted change time as the
-    new mark (unchanged when nothing was emitted).
+    new mark (unchanged when nothing was emitted).  That time is observed while the records
+    are written, with no second pass.
     """
     base = output_dir or new_run_dir(spark, "tables-to-topics")
     store = MarkStore(spark, f"{base}/state", seed=read_table(spark, tables_dir, "source_marks"))
@@ -109,12 +111,13 @@ def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | Non
             .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
         store.record_range(connector, lo, None)
         path = f"{base}/topics/{topic}"
-        records.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        new_mark = written.agg(F.max("value.last_updated_at")).first()[0]
+        observed, emitted = observe_stage(records, f"emitted-{connector}",
+                                          F.max("value.last_updated_at").alias("mark"))
+        observed.write.mode("overwrite").parquet(path)
+        new_mark = emitted.get["mark"]
         if new_mark is not None:
             store.store_mark(connector, new_mark)
-        published.append(written)
+        published.append(spark.read.parquet(path))
     inv_out, item_out = published
     return inv_out.select("topic", "key", F.col("value.id").alias("id"), F.lit(None).cast("string").alias("invoice_id"),
                           F.lit(None).cast("string").alias("name"), F.col("value.code").alias("code"),

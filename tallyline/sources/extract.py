@@ -106,7 +106,7 @@ class MarkStore:
 
     def store_mark(self, connector: str, mark) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        last = self.marks().agg(F.max("poll_id")).first()[0] or 0
+        last = self.marks().where(F.col("connector") == connector).agg(F.max("poll_id")).first()[0] or 0
         self.spark.createDataFrame([(last + 1, connector, mark, now)], MARK_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.folder}/marks")
 
