@@ -98,7 +98,7 @@ def anomalous_invoice_activity(spark: SparkSession, tables_dir: str, threshold:
         F.round("score", 3).alias("score"), "reasons")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------ result statements (DuckDB SQL)
 
 HOURLY_VOLUME_SQL = """
 WITH u AS (

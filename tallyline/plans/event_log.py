@@ -291,7 +291,7 @@ def merge_items_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_documents(docs, ["key"], ["ts", "partition", "offset"])
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------ result statements (DuckDB SQL)
 # Plain SQL statements of what the jobs above return, over the tables registered as views
 # under their own names.  Tests compare each job with its statement.
 

@@ -80,7 +80,7 @@ def event_log_backup(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(out).select("partition", "offset", "key", "ts", "day", "value.*")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------ result statements (DuckDB SQL)
 
 AVRO_RECORDS_SQL = """
 SELECT key, value.id AS id, value.code AS code,

@@ -323,7 +323,7 @@ def item_name_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normed.groupBy("name_norm").agg(F.sum("n").alias("items"), F.count("name").alias("variants"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------ result statements (DuckDB SQL)
 
 TABLE_SCAN_SQL = "SELECT id, code, created_at, last_updated_at FROM invoice"
 

@@ -280,7 +280,7 @@ def event_schema_validation(spark: SparkSession, tables_dir: str, output_dir: st
     return out
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------ result statements (DuckDB SQL)
 
 def _unique(table: str) -> str:
     return f'(SELECT DISTINCT ON (topic, "partition", "offset") * FROM {table})'

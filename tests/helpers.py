@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables and compare
+"""Comparison helpers: run a SQL statement of the expected result in DuckDB over the same Parquet tables and compare
 result multisets with a Spark DataFrame."""
 
 from __future__ import annotations

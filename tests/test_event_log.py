@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_sql_statement(spark, scale, job, sql):
     tdir = tables_dir(scale)
     assert_same(job(spark, tdir), duck(tdir), sql)
 
@@ -31,7 +31,7 @@ def test_matches_reference_sql(spark, scale, job, sql):
 @pytest.mark.parametrize("job,sql", [(ev.join_match_quality, ev.MATCH_QUALITY_SQL),
                                      (ev.tap_stage_counts, ev.STAGE_COUNTS_SQL)],
                          ids=["join_match_quality", "tap_stage_counts"])
-def test_monitoring_matches_reference_sql(spark, scale, job, sql):
+def test_monitoring_matches_sql_statement(spark, scale, job, sql):
     tdir = tables_dir(scale)
     assert_same(job(spark, tdir), duck(tdir), sql)
 

@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_sql_statement(spark, scale, job, sql):
     tdir = tables_dir(scale)
     assert_same(job(spark, tdir), duck(tdir), sql)
 
