@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import empty_items, epoch_millis, second_window_start
 from tallyline.operators.ordering import max_of_earlier
+from tallyline.operators.sessions import gap_sessions
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, ITEM_FIELDS, ITEM_RECORD)
 from tallyline.session import new_run_dir
 from tallyline.sources.topics import read_topic, unique_records, value_complete
@@ -123,17 +124,12 @@ def invoice_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("id", F.col("lu").alias("changed_at"), "old_code", F.col("code").alias("new_code"))
 
 
-def invoice_update_sessions(spark: SparkSession, tables_dir: str, gap: str = "1 hour") -> DataFrame:
+def invoice_update_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Each invoice's published changes grouped into activity sessions: a gap longer than
-    ``gap`` starts a new session (a gap of exactly ``gap`` stays in the session).
-
-    Uses Spark's session windows; their end is exclusive, so one microsecond is added.
-    """
+    ``gap_seconds`` starts a new session (a gap of exactly that long stays in the session).
+    Computed per day of record time, so a busy invoice is spread over many tasks."""
     ev = unique_records(_events(spark, tables_dir, "invoice_events")).where(F.col("key").isNotNull())
-    sessions = ev.groupBy("key", F.session_window("ts", f"{gap} 1 microsecond").alias("s")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("records"))
-    return sessions.select("key", "session_start", "session_end", "records")
+    return gap_sessions(ev, "key", "ts", gap_seconds)
 
 
 # -------------------------------------------------------------------------- record transforms
