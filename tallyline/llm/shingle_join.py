@@ -8,9 +8,10 @@ sets.
 
 Documents meet where they share one of their rarest shingles, as all similar pairs must.
 How rare a shingle is comes from counts over all documents in a table of fixed size.  Within
-each meeting place, documents that the bound cannot tell apart form a cluster; clusters are
-joined across places, and each is then searched with the full sets.  A search gives a
-spanning tree of links, never all pairs, and a large cluster is searched in blocks.
+each meeting place, documents that the bound cannot tell apart form a cluster, and clusters
+are joined across places.  Each cluster is searched again with counts of more groups, which
+splits it further, and then with the full sets.  A search gives a spanning tree of links,
+never all pairs, and a large cluster is searched in blocks.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from tallyline.llm.words import gram_starts, mix, ngrams, pieces, split_words
 from tallyline.operators.graph import connected_components
 from tallyline.sources.tables import read_table
 
-GROUPS = 32
+GROUPS = 32  # counted at meeting places
+FINE_GROUPS = 256  # counted within clusters
 COUNTERS = 1 << 18
 LEAF = 64
 FEW = 6  # documents at one meeting place that are compared directly instead of through a tree
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 BLOCK_DOCUMENTS = 4_000
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
+VERIFIED_SHINGLES = 200_000  # compared at once with one set
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +70,11 @@ def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(np.diff(total) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def count_vectors(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_vectors(values: np.ndarray, bounds: np.ndarray, groups: int = GROUPS) -> tuple[np.ndarray, np.ndarray]:
     """Each set's group counts in bytes, rounded up to a multiple of the set's scale."""
     n = len(bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(bounds))
-    counts = np.bincount(owner * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64), minlength=n * GROUPS).reshape(n, GROUPS)
+    counts = np.bincount(owner * groups + (values % np.uint64(groups)).astype(np.int64), minlength=n * groups).reshape(n, groups)
     scale = np.maximum(1, -(-counts.max(1, initial=0) // 255))
     return (-(-counts // scale[:, None])).astype(np.uint8), scale.astype(np.int32)
 
@@ -148,11 +151,22 @@ def spanning_links(points: np.ndarray, sizes: np.ndarray, percent: int,
     return np.concatenate(left), np.concatenate(right)
 
 
+def _packed(points: np.ndarray) -> pa.Array:
+    """Count vectors as binary values of equal length."""
+    ends = np.arange(len(points) + 1, dtype=np.int32) * points.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(points), [None, pa.py_buffer(ends), pa.py_buffer(points)])
+
+
+def _points(packed: pa.ChunkedArray, scale: np.ndarray, groups: int) -> np.ndarray:
+    """Count vectors from their packed form."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, groups).astype(np.int32) * scale[:, None]
+
+
 def _describe(size: int):
-    """Each document's set name and size, then the batch's shingle counts as one packed row."""
+    """Each document's set name, size and counts in groups, then the task's shingle counts as one packed row."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, seen = ["key", "name", "n", "counts"], np.zeros(COUNTERS, np.uint32)
+        names, seen = ["key", "name", "n", "scale", "point", "counts"], np.zeros(COUNTERS, np.uint32)
         kind = None
         for batch in batches:
             kind = batch.schema[0].type
@@ -160,11 +174,13 @@ def _describe(size: int):
                 values, bounds = shingle_sets(data, offsets, size)
                 seen += np.bincount((values >> np.uint64(46)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 n = len(bounds) - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), pa.array(set_names(values, bounds)),
-                                                  pa.array(np.diff(bounds)), pa.nulls(n, pa.binary())], names)
+                points, scale = count_vectors(values, bounds, FINE_GROUPS)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, n), pa.array(set_names(values, bounds)), pa.array(np.diff(bounds)),
+                     pa.array(scale), _packed(points), pa.nulls(n, pa.binary())], names)
         if seen.any():
             yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                              pa.array([seen.tobytes()])], names)
+                                              pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([seen.tobytes()])], names)
 
     return read
 
@@ -195,22 +211,13 @@ def _rarest(size: int, percent: int, common: np.ndarray):
                 chosen = order[np.arange(len(order)) - np.repeat(bounds[:-1], n) < np.repeat(needed, n)]
                 points, scale = count_vectors(values, bounds)
                 names, own = set_names(values, bounds), owner[chosen].astype(np.int64)
-                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(GROUPS), len(own), [None, pa.py_buffer(points[own])])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values[chosen].view(np.int64)), pa.array(names[own]), pa.array(n[own].astype(np.int32)),
-                     pa.array(scale[own]), packed.cast(pa.binary())], ["shingle", "name", "n", "scale", "point"])
+                     pa.array(scale[own]), _packed(points[own])], ["shingle", "name", "n", "scale", "point"])
 
     return read
 
 
-def _points(packed: pa.ChunkedArray, scale: np.ndarray) -> np.ndarray:
-    fixed = packed.combine_chunks()
-    fixed = fixed.chunk(0) if isinstance(fixed, pa.ChunkedArray) else fixed
-    first = np.frombuffer(fixed.buffers()[1], np.int32)[fixed.offset]
-    raw = np.frombuffer(fixed.buffers()[2], np.uint8)[first:first + len(fixed) * GROUPS]
-    return raw.reshape(-1, GROUPS).astype(np.int32) * scale[:, None]
-
-
 def _clusters(percent: int):
     """Links between documents that share a rare shingle and that the bound cannot tell apart."""
 
@@ -225,7 +232,7 @@ def _clusters(percent: int):
         fresh = fresh[meets]
         if not len(fresh):
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, ["src", "dst"])
-        points = _points(table["point"].take(pa.array(fresh)), scale[fresh])
+        points = _points(table["point"].take(pa.array(fresh)), scale[fresh], GROUPS)
         name, n, counts = name[fresh], n[fresh].astype(np.int64), counts[counts > 1]
         first = np.cumsum(counts) - counts
         left, right = [], []
@@ -264,6 +271,17 @@ def _clusters(percent: int):
     return read
 
 
+def _refined(percent: int):
+    """Links between documents of one block of a cluster that counts of more groups cannot tell apart."""
+
+    def search(block: pa.Table) -> pa.Table:
+        name, n = block["name"].to_numpy(), block["n"].to_numpy()
+        left, right = spanning_links(_points(block["point"], block["scale"].to_numpy(), FINE_GROUPS), n, percent)
+        return pa.table({"src": name[left], "dst": name[right]})
+
+    return search
+
+
 def _verified(size: int, percent: int):
     """Links between truly similar documents of one block of a cluster."""
 
@@ -282,9 +300,12 @@ def _verified(size: int, percent: int):
 
         def similar(i: int, found: np.ndarray) -> np.ndarray:
             sizes = n[found]
-            values = np.concatenate([sets[j] for j in found])
-            at = np.minimum(np.searchsorted(sets[i], values), n[i] - 1)
-            shared = np.add.reduceat(sets[i][at] == values, np.cumsum(sizes) - sizes, dtype=np.int64)
+            shared = []
+            for part in np.split(found, np.flatnonzero(np.diff(np.cumsum(sizes) // VERIFIED_SHINGLES)) + 1):
+                values = np.concatenate([sets[j] for j in part])
+                at = np.minimum(np.searchsorted(sets[i], values), n[i] - 1)
+                shared.append(np.add.reduceat(sets[i][at] == values, np.cumsum(n[part]) - n[part], dtype=np.int64))
+            shared = np.concatenate(shared)
             return found[100 * shared >= percent * (n[i] + sizes - shared)]
 
         left, right = spanning_links(points.astype(np.int32) * scale[:, None], n, percent, similar)
@@ -293,6 +314,23 @@ def _verified(size: int, percent: int):
     return search
 
 
+def _members(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("vertex", "name")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members of clusters with the blocks to search them in, ``component, low, high``.
+
+    A large cluster is cut into parts of bounded size, and every two parts form a block.
+    """
+    sizes = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
+    return members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")) \
+        .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(others))) \
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("parts", "own", "other")
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Group documents linked by shingle sets whose Jaccard similarity is at least ``percent`` / 100.
@@ -304,33 +342,28 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, ke
     """
     kind = documents.schema[key].dataType.simpleString()
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = staged(texts.mapInArrow(_describe(size), f"key {kind}, name long, n long, counts binary"), "shingle_sets")
+    described = staged(texts.mapInArrow(_describe(size), f"key {kind}, name long, n long, scale int, point binary, counts binary"), "shingle_sets")
     counted = described.where(F.col("counts").isNotNull()).select("counts")
     for parts in (16, 1):
         counted = counted.repartition(parts).mapInArrow(_add_counts, "counts binary")
     counted = counted.collect()
     common = np.frombuffer(counted[0][0], np.uint64) if counted else np.zeros(COUNTERS, np.uint64)
-    sets = described.where(F.col("counts").isNull()).drop("counts")
+    sets = described.where(F.col("counts").isNull())
 
     meetings = texts.select("text").mapInArrow(
         _rarest(size, percent, common), "shingle long, name long, n int, scale int, point binary")
-    clusters = connected_components(meetings.repartition("shingle").sortWithinPartitions("shingle", "name")
-                                    .mapInArrow(_clusters(percent), "src long, dst long"))
-    members = staged(clusters.join(sets.groupBy("name").agg(F.min("key").alias("key"), F.first("n").alias("n"))
-                                   .withColumnRenamed("name", "vertex"), "vertex"), "cluster_members")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(
-        F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))) \
-        .select(F.col("vertex").alias("name"), "key", "component",
-                F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    links = placed.join(texts, "key") \
-        .groupBy("component", "low", "high").applyInArrow(_verified(size, percent), "src long, dst long")
-    groups = connected_components(links).select(F.col("vertex").alias("name"), F.col("component").alias("group"))
-
-    grouped = staged(sets.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name")), "linked_sets")
+    links = meetings.repartition("shingle").sortWithinPartitions("shingle", "name") \
+        .mapInArrow(_clusters(percent), "src long, dst long")
+    block = ["component", "low", "high"]
+    one_of_each = sets.groupBy("name").agg(F.min("key").alias("key"), F.first(F.struct("n", "scale", "point")).alias("set"))
+    members = staged(_members(links).join(one_of_each, "name").select("name", "component", "key", "set.*"), "clusters")
+    links = _in_blocks(members).groupBy(*block).applyInArrow(_refined(percent), "src long, dst long")
+    members = staged(members.select("name", "key", "n").join(_members(links), "name"), "refined_clusters")
+    links = _in_blocks(members).drop("n").join(texts, "key").groupBy(*block) \
+        .applyInArrow(_verified(size, percent), "src long, dst long")
+    groups = _members(links).withColumnRenamed("component", "group")
+
+    grouped = staged(sets.select("key", "name", "n").join(groups, "name", "left").withColumn("group", F.coalesce("group", "name")), "linked_sets")
     least = grouped.where("n > 0").groupBy("group").agg(F.min("key").alias("component"))
     return grouped.join(least, "group", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
