@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import unique_records
 
-HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 14.0
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,35 +19,28 @@ def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.groupBy("topic", F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
 
 
-def event_volume_forecast(spark: SparkSession, tables_dir: str, history_days: int = HISTORY_DAYS) -> DataFrame:
+def event_volume_forecast(spark: SparkSession, tables_dir: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast the next day's hourly record volume per topic.
 
-    The model is seasonal by hour of day: over the last ``history_days`` days (hours without
-    records count as zero) it takes each hour-of-day's mean and standard deviation, scaled by
-    the ratio of the last week's daily volume to the whole window's.  The forecast covers the
-    24 hours after the last recorded day, with a band of two standard deviations.
+    The model is seasonal by hour of day and learns from the whole history: each hour of day
+    has the weighted mean and standard deviation of its volumes, where a day's weight halves
+    every ``half_life_days``.  Hours without records between a topic's first and last count
+    as zero; hours after its last record do not count.  The forecast covers the 24 hours
+    after the last recorded day, with a band of two standard deviations.
     """
     vol = hourly_volume(spark, tables_dir)
-    bounds = vol.groupBy("topic").agg(F.max("hour").alias("last_hour"))
-    last_day = F.date_trunc("day", "last_hour")
-    hist = bounds.select("topic", F.explode(F.sequence(
-        last_day - F.expr(f"INTERVAL {history_days} DAYS"), last_day + F.expr("INTERVAL 23 HOURS"),
-        F.expr("INTERVAL 1 HOUR"))).alias("hour"), last_day.alias("day0"))
-    filled = hist.join(vol, ["topic", "hour"], "left").fillna(0, ["records"])
-    recent = F.col("hour") > F.col("day0") - F.expr("INTERVAL 6 DAYS")
-    trend = filled.groupBy("topic").agg(
-        (F.sum(F.when(recent, F.col("records"))) / 7.0 /
-         F.greatest(F.sum("records") / F.lit(history_days + 1.0), F.lit(1e-9))).alias("trend"))
-    profile = filled.groupBy("topic", F.hour("hour").alias("hour_of_day"), "day0").agg(
-        F.avg("records").alias("mean"), F.coalesce(F.stddev_samp("records"), F.lit(0.0)).alias("sd"))
-    fc = profile.join(trend, "topic").select(
+    hours = vol.groupBy("topic").agg(F.min("hour").alias("first"), F.max("hour").alias("last")) \
+        .select("topic", F.date_trunc("day", "last").alias("day0"),
+                F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    x, weight = F.col("records"), F.pow(F.lit(0.5), F.datediff("day0", "hour") / F.lit(half_life_days))
+    profile = hours.join(vol, ["topic", "hour"], "left").fillna(0, ["records"]) \
+        .groupBy("topic", "day0", F.hour("hour").alias("hour_of_day")).agg(
+            (F.sum(weight * x) / F.sum(weight)).alias("forecast"), (F.sum(weight * x * x) / F.sum(weight)).alias("square"))
+    spread = 2 * F.sqrt(F.greatest(F.col("square") - F.col("forecast") ** 2, F.lit(0.0)))
+    return profile.select(
         "topic", (F.col("day0") + F.expr("INTERVAL 1 DAY") + F.make_dt_interval(F.lit(0), F.col("hour_of_day"))).alias("hour"),
-        (F.col("mean") * F.col("trend")).alias("forecast"))
-    band = profile.select("topic", "hour_of_day", "sd")
-    return fc.join(band, (fc["topic"] == band["topic"]) & (F.hour(fc["hour"]) == band["hour_of_day"])) \
-        .select(fc["topic"], fc["hour"], F.round("forecast", 3).alias("forecast"),
-                F.round(F.greatest(F.col("forecast") - 2 * F.col("sd"), F.lit(0.0)), 3).alias("lower"),
-                F.round(F.col("forecast") + 2 * F.col("sd"), 3).alias("upper"))
+        F.round("forecast", 3).alias("forecast"), F.round(F.greatest(F.col("forecast") - spread, F.lit(0.0)), 3).alias("lower"),
+        F.round(F.col("forecast") + spread, 3).alias("upper"))
 
 
 def invoice_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

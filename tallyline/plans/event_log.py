@@ -8,6 +8,8 @@ that partitioning.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +72,9 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
 
 def invoice_event_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the documents, write them to the ``invoices-event-log`` topic folder, and return
-    the log as written."""
+    the log as written.  Each run writes its own subfolder and returns only that."""
     inv, items = read_change_topics(spark, tables_dir)
-    out = output_dir or f"{new_run_dir(spark, 'event-log')}/{OUTPUT_TOPIC}"
+    out = f"{output_dir or new_run_dir(spark, 'event-log') + '/' + OUTPUT_TOPIC}/run={uuid.uuid4().hex}"
     write_event_log(build_documents(inv, items), out)
     return read_event_log(spark, out).select(*DOCUMENT_COLUMNS)
 

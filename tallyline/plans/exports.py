@@ -69,8 +69,8 @@ def topic_json_export(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def backup_by_day(docs: DataFrame, path: str) -> None:
     """Write the log partitioned by UTC record day; rewriting a day replaces only that day."""
-    docs.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    docs.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(path)
+    docs.withColumn("day", F.to_date("ts")).write.option("partitionOverwriteMode", "dynamic") \
+        .mode("overwrite").partitionBy("day").parquet(path)
 
 
 def event_log_backup(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

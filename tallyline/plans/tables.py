@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import normalize_name, uuid_text
 from tallyline.operators.graph import connected_components
 from tallyline.operators.joins import parent_inner_join
-from tallyline.operators.records import observe_stage
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, INVOICE_SOURCE, INVOICE_TOPIC,
                                ITEM_FIELDS, ITEM_RECORD, ITEM_SOURCE, ITEM_TOPIC, TOPIC_PREFIX)
-from tallyline.session import new_run_dir
+from tallyline.session import list_folder, new_run_dir
 from tallyline.sources.extract import MarkStore, changed_between, latest_marks, poll
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import value_complete
@@ -87,13 +86,28 @@ def topic_route(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return spark.read.parquet(out).select("topic", "source", "id")
 
 
+LOG_PARTITIONS = 6
+
+
+def as_records(rows: DataFrame, topic: str, key: str, record: str, time: str, first_offset: int) -> DataFrame:
+    """Rows as topic records: keyed, named, with a log position and the time of ``time``.
+
+    Equal keys share a partition.  Offsets rise from ``first_offset`` and may have gaps.
+    """
+    return rows.select(
+        F.lit(topic).alias("topic"), F.pmod(F.hash(key), F.lit(LOG_PARTITIONS)).alias("partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"), F.col(key).alias("key"),
+        F.date_trunc("millisecond", time).alias("ts"), F.struct(*rows.columns).alias("value")) \
+        .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
+
+
 def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish changed rows of both tables since their stored marks as keyed records.
 
-    Per connector: record the range, write the records to the topic's folder (value schema
-    named ``Invoice`` / ``InvoiceItem``), then store the largest emitted change time as the
-    new mark (unchanged when nothing was emitted).  That time is observed while the records
-    are written, with no second pass.
+    Per connector the largest change time is found first and the range up to it is polled
+    into its own subfolder of the topic, so records of earlier runs stay and a stopped run
+    can be repeated.  That time becomes the new mark, which stays as it is when nothing
+    changed.  A record's time is its row's change time.  Returns the records of this run.
     """
     base = output_dir or new_run_dir(spark, "tables-to-topics")
     store = MarkStore(spark, f"{base}/state", seed=read_table(spark, tables_dir, "source_marks"))
@@ -103,21 +117,12 @@ def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | Non
     for connector, rows, record, key in (
             (INVOICE_SOURCE, invoices.select(*INVOICE_FIELDS), INVOICE_RECORD, "id"),
             (ITEM_SOURCE, item_query(invoices, items), ITEM_RECORD, "invoice_id")):
-        lo = store.resume(connector)
-        changed = changed_between(rows, "last_updated_at", lo, None)
         topic = topic_for(connector)
-        records = changed.select(F.lit(topic).alias("topic"), F.col(key).alias("key"),
-                                 F.struct(*rows.columns).alias("value")) \
-            .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
-        store.record_range(connector, lo, None)
         path = f"{base}/topics/{topic}"
-        observed, emitted = observe_stage(records, f"emitted-{connector}",
-                                          F.max("value.last_updated_at").alias("mark"))
-        observed.write.mode("overwrite").parquet(path)
-        new_mark = emitted.get["mark"]
-        if new_mark is not None:
-            store.store_mark(connector, new_mark)
-        published.append(spark.read.parquet(path))
+        last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if list_folder(spark, path) else None
+        newest = changed_between(rows, "last_updated_at", store.resume(connector), None).agg(F.max("last_updated_at")).first()[0]
+        records = as_records(rows, topic, key, record, "last_updated_at", 0 if last is None else last + 1)
+        published.append(poll(store, connector, records, "value.last_updated_at", newest, path))
     inv_out, item_out = published
     return inv_out.select("topic", "key", F.col("value.id").alias("id"), F.lit(None).cast("string").alias("invoice_id"),
                           F.lit(None).cast("string").alias("name"), F.col("value.code").alias("code"),
@@ -179,11 +184,9 @@ def invoices_missing_from_log(spark: SparkSession, tables_dir: str) -> DataFrame
     inv = read_table(spark, tables_dir, "invoice")
     ev = read_table(spark, tables_dir, "invoice_events").select(
         F.col("value.id").alias("_id"), F.col("value.last_updated_at").alias("_lu")).where(F.col("_id").isNotNull())
-    versions = ev.groupBy("_id").agg(F.max("_lu").alias("published"),
-                                     F.collect_set("_lu").alias("_all"))
-    joined = inv.join(versions, inv["id"] == versions["_id"], "left")
-    return joined.where(~F.coalesce(F.array_contains("_all", F.col("last_updated_at")), F.lit(False))) \
-        .select("id", "last_updated_at", "published")
+    missing = inv.join(ev, (inv["id"] == ev["_id"]) & (inv["last_updated_at"] == ev["_lu"]), "left_anti")
+    newest = ev.groupBy("_id").agg(F.max("_lu").alias("published"))
+    return missing.join(newest, missing["id"] == newest["_id"], "left").select("id", "last_updated_at", "published")
 
 
 def document_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,13 +250,9 @@ class VersionedTable:
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def versions(self) -> list[int]:
-        import os
-        from tallyline.session import local_path
-        root = local_path(self.folder)
-        if not os.path.isdir(root):
-            return []
-        return sorted(int(d[2:]) for d in os.listdir(root)
-                      if d.startswith("v=") and os.path.exists(os.path.join(root, d, "_SUCCESS")))
+        names = list_folder(self.spark, self.folder) or []
+        return sorted(int(n[2:]) for n in names
+                      if n.startswith("v=") and "_SUCCESS" in (list_folder(self.spark, f"{self.folder}/{n}") or []))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/v={self.versions()[-1]}")

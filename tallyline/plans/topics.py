@@ -199,11 +199,11 @@ def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """Keys of the item log holding at least ``share`` of its records.
 
     Counts are partial-aggregated before the shuffle, so a hot key costs one row per task;
-    the total joins back as one row per topic.
+    the totals, one row per topic, are broadcast.
     """
     counts = _key_counts(_events(spark, tables_dir, "item_events"))
     totals = counts.groupBy("topic").agg(F.sum("records").alias("_n"))
-    return counts.join(totals, "topic").where(F.col("records") >= F.col("_n") * F.lit(share)) \
+    return counts.join(F.broadcast(totals), "topic").where(F.col("records") >= F.col("_n") * F.lit(share)) \
         .select("key", F.col("records").alias("est_records"))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.session import list_folder
+
 MARK_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("connector", T.StringType()),
@@ -110,16 +112,20 @@ class MarkStore:
         self.spark.createDataFrame([(last + 1, connector, mark, now)], MARK_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.folder}/marks")
 
+    def unfinished(self, connector: str) -> tuple | None:
+        """The last recorded range if the run that opened it stopped before storing its mark."""
+        last = self.ranges().where(F.col("connector") == connector) \
+            .orderBy(F.col("recorded_at").desc()).select("recorded_at", "lo", "hi").first()
+        if last is None:
+            return None
+        done = self._read(f"{self.folder}/marks", MARK_SCHEMA) \
+            .where((F.col("connector") == connector) & (F.col("recorded_at") >= F.lit(last["recorded_at"])))
+        return None if done.take(1) else (last["lo"], last["hi"])
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        import os
-        from tallyline.session import local_path
-        if path.startswith("file:") or "://" not in path:
-            if not os.path.exists(local_path(path)):
-                return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        if list_folder(self.spark, path) is None:
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def _aware(t: dt.datetime) -> dt.datetime:
@@ -128,23 +134,35 @@ def _aware(t: dt.datetime) -> dt.datetime:
 
 
 def range_folder(base: str, lo, hi) -> str:
-    fmt = lambda t: "none" if t is None else t.strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/range={fmt(lo)}_{fmt(hi)}"
+    """A range's own folder, named by its bounds in microseconds since 1970 UTC."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    name = lambda t: "none" if t is None else str((_aware(t) - epoch) // dt.timedelta(microseconds=1))
+    return f"{base.rstrip('/')}/range={name(lo)}_{name(hi)}"
 
 
 def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out_base: str) -> DataFrame:
     """One incremental poll of ``rows`` past the connector's mark, up to ``hi``.
 
-    Records the range, writes the extract to the range's own folder (overwrite: a retried
-    range is rewritten in place), then stores ``hi`` as the new mark.  A bound at or before
-    the mark extracts nothing and never moves the mark back.
+    Records the range, writes the extract to the range's own folder, then stores ``hi`` as
+    the new mark.  A range that an earlier run recorded but did not finish is extracted
+    first, into the same folder as before, so no row is lost or written twice.  A bound at or
+    before the mark extracts nothing and never moves the mark back.  Returns the rows of
+    every range this poll wrote.
     """
+    spark, paths = rows.sparkSession, []
+
+    def extract(lo, hi) -> None:
+        paths.append(range_folder(out_base, lo, hi))
+        changed_between(rows, column, lo, hi).write.mode("overwrite").parquet(paths[-1])
+        store.store_mark(connector, hi)
+
+    left = store.unfinished(connector)
+    if left:
+        extract(*left)
     lo = store.resume(connector)
-    if lo is not None and hi is not None and _aware(hi) <= _aware(lo):
+    if lo is not None and (hi is None or _aware(hi) <= _aware(lo)):
         hi = lo
-    extract = changed_between(rows, column, lo, hi)
-    store.record_range(connector, lo, hi)
-    path = range_folder(out_base, lo, hi)
-    extract.write.mode("overwrite").parquet(path)
-    store.store_mark(connector, hi)
-    return extract.sparkSession.read.parquet(path)
+    if not (paths and hi == lo):
+        store.record_range(connector, lo, hi)
+        extract(lo, hi)
+    return spark.read.schema(rows.schema).parquet(*paths)

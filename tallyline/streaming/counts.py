@@ -8,38 +8,22 @@ from pyspark.sql import functions as F
 from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT
 from tallyline.session import new_run_dir
 from tallyline.sources.tables import stream_path
-from tallyline.sources.topics import read_topic_stream
+from tallyline.sources.topics import RECORD_ID, read_topic_stream
+from tallyline.streaming.sinks import append_once, appended
 
-LATENESS = "7 days"
+def event_counts_per_minute(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Count both change topics per one-minute window of record time as a stream.
 
-
-def counts_per_window(records: DataFrame, window: str = "1 minute", lateness: str = LATENESS) -> DataFrame:
-    """Per topic and window: distinct records and distinct non-null keys, kept in state and
-    updated as late records arrive (up to ``lateness`` behind the newest record time)."""
-    return records.withWatermark("ts", lateness) \
-        .groupBy("topic", F.window("ts", window).alias("w")).agg(
-            F.size(F.collect_set(F.struct("partition", "offset"))).cast("long").alias("records"),
-            F.size(F.collect_set("key")).cast("long").alias("distinct_keys"))
-
-
-def event_counts_per_minute(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count both change topics per one-minute window as a stream; each batch writes the
-    windows it changed, and the newest version of each window is its count."""
+    Each batch appends the positions and keys of its new records, and a window's count is
+    taken from all of them, so records count however late they arrive and no state grows
+    with a busy minute.
+    """
     base = work_dir or new_run_dir(spark, "counts-per-minute")
-    cols = ["topic", "partition", "offset", "key", "ts"]
-    inv = read_topic_stream(spark, stream_path(tables_dir, "invoice_events"), INVOICE_EVENT).select(*cols)
-    items = read_topic_stream(spark, stream_path(tables_dir, "item_events"), ITEM_EVENT).select(*cols)
-    counts = counts_per_window(inv.unionByName(items))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("topic", F.col("w.start").alias("window_start"), "records", "distinct_keys",
-                     F.lit(batch_id).cast("long").alias("batch")) \
-            .write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
-
-    q = counts.writeStream.outputMode("update").foreachBatch(write_batch) \
-        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    log = spark.read.parquet(f"{base}/counts")
-    latest = log.groupBy("topic", "window_start").agg(
-        F.max_by(F.struct("records", "distinct_keys"), "batch").alias("c"))
-    return latest.select("topic", "window_start", "c.records", "c.distinct_keys")
+    topics = [read_topic_stream(spark, stream_path(tables_dir, name), schema, files_per_batch).select(*RECORD_ID, "key", "ts")
+              for name, schema in (("invoice_events", INVOICE_EVENT), ("item_events", ITEM_EVENT))]
+    records = topics[0].unionByName(topics[1])
+    append_once(records, f"{base}/records", f"{base}/checkpoint")
+    per_key = appended(spark, f"{base}/records", records).groupBy(
+        "topic", F.window("ts", "1 minute")["start"].alias("window_start"), "key").agg(F.count("*").alias("n"))
+    return per_key.groupBy("topic", "window_start").agg(F.sum("n").alias("records"), F.count("key").alias("distinct_keys"))

@@ -6,65 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import INVOICE_EVENT, INVOICE_FIELDS, ITEM_EVENT, ITEM_FIELDS
-from tallyline.session import new_run_dir
+from tallyline.session import list_folder, new_run_dir
 from tallyline.sources.tables import stream_path
-from tallyline.sources.topics import read_topic_stream, value_complete
+from tallyline.sources.topics import RECORD_ID, read_topic_stream, value_complete
 
-DEDUPE_HORIZON = "7 days"
-
-
-def typed_records(stream: DataFrame, fields: list[str], horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Topic records with the value flattened and a ``valid`` flag (key and every value field
-    set).  Copies of one ``(topic, partition, offset)`` are dropped within ``horizon`` of
-    record time, which bounds the deduplication state."""
+def typed_records(stream: DataFrame, fields: list[str]) -> DataFrame:
+    """Topic records with the value flattened and a ``valid`` flag (key and every value field set)."""
     ok = F.col("key").isNotNull() & value_complete(fields)
-    return stream.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"]) \
-        .select("topic", "partition", "offset", "key", "ts", *[F.col(f"value.{f}").alias(f) for f in fields],
-                ok.alias("valid"))
-
-
-def route_valid(stream: DataFrame, topic_dir: str, quarantine_dir: str, checkpoint: str, once: bool = True):
-    """Write valid records to the topic folder and the others to a quarantine folder, per
-    micro-batch, each batch into its own folder so that a retried batch overwrites itself."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("valid").parquet(f"{topic_dir}/batch={batch_id}")
-
-    q = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    q = (q.trigger(availableNow=True) if once else q).start()
-    if once:
-        q.awaitTermination()
-    return q
+    return stream.select(*RECORD_ID, "key", "ts", *[F.col(f"value.{f}").alias(f) for f in fields], ok.alias("valid"))
 
 
-def keyed_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Subscribe to the item topic with its declared schema; valid records go on, records
-    that break the schema are routed to quarantine.  Returns every record with its flag."""
-    base = work_dir or new_run_dir(spark, "item-source")
-    stream = typed_records(read_topic_stream(spark, stream_path(tables_dir, "item_events"), ITEM_EVENT), ITEM_FIELDS)
-    route_valid(stream, f"{base}/records", f"{base}/quarantine", f"{base}/checkpoint")
-    out = spark.read.parquet(f"{base}/records")
-    return out.select("partition", "offset", "key", "ts", *ITEM_FIELDS, F.col("valid").cast("boolean").alias("valid"))
+def append_once(stream: DataFrame, folder: str, checkpoint: str, split_by: tuple[str, ...] = (), once: bool = True):
+    """Append each record of a topic to ``folder`` once, however late or often it arrives.
 
+    Every micro-batch writes its own subfolder, which a retried batch overwrites.  Copies
+    within the batch are dropped, then those whose record id an earlier batch has written;
+    copies share their record time, so only the days of the batch are looked up.
+    """
+    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
 
-def append_to_topic(stream: DataFrame, topic_dir: str, checkpoint: str, once: bool = True):
-    """Append records to a topic folder through the file sink: each batch commits exactly
-    once in the sink's log, so a restarted writer neither loses nor repeats records."""
-    q = stream.writeStream.format("parquet").option("path", topic_dir) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    q = (q.trigger(availableNow=True) if once else q).start()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.withColumn("day", day).dropDuplicates(RECORD_ID)
+        if list_folder(spark, folder):
+            seen = spark.read.schema(fresh.schema.add("batch", "long")).parquet(folder).where(F.col("batch") < batch_id)
+            fresh = fresh.join(seen.select(*RECORD_ID, "day"), [*RECORD_ID, "day"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy(*split_by, "day").parquet(f"{folder}/batch={batch_id}")
+
+    query = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    query = (query.trigger(availableNow=True) if once else query).start()
     if once:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
 
 
-def valid_invoice_records(stream: DataFrame) -> DataFrame:
-    """Valid invoice records (copies dropped) in the keyed envelope written to a topic."""
-    typed = typed_records(stream, INVOICE_FIELDS)
-    return typed.where("valid").select("key", "ts", F.struct(*INVOICE_FIELDS).alias("value"))
+def appended(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """The records in a folder written by ``append_once`` from a stream shaped as ``like``."""
+    return spark.read.schema(like.schema).parquet(folder)
 
 
-def keyed_stream_sink(spark: SparkSession, topic_glob: str, topic_dir: str, checkpoint: str) -> DataFrame:
-    """One run of the invoice sink: append what the source topic holds now to ``topic_dir``.
-    Called again with the same checkpoint it continues where it stopped."""
-    append_to_topic(valid_invoice_records(read_topic_stream(spark, topic_glob, INVOICE_EVENT)), topic_dir, checkpoint)
-    return spark.read.parquet(topic_dir).select("key", "ts", "value.*")
+def keyed_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Subscribe to the item topic with its declared schema; records that break the schema go
+    to their own quarantine subfolders (``valid=false``).  Returns every record with its flag."""
+    base = work_dir or new_run_dir(spark, "item-source")
+    stream = typed_records(read_topic_stream(spark, stream_path(tables_dir, "item_events"), ITEM_EVENT, files_per_batch), ITEM_FIELDS)
+    append_once(stream, f"{base}/records", f"{base}/checkpoint", split_by=("valid",))
+    return appended(spark, f"{base}/records", stream).select("partition", "offset", "key", "ts", *ITEM_FIELDS, "valid")
+
+
+def keyed_stream_sink(spark: SparkSession, topic_glob: str, topic_dir: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """One run of the invoice sink: append the valid records that the source topic holds now to
+    ``topic_dir``.  Called again with the same checkpoint it continues where it stopped."""
+    typed = typed_records(read_topic_stream(spark, topic_glob, INVOICE_EVENT, files_per_batch), INVOICE_FIELDS)
+    records = typed.where("valid").select(*RECORD_ID, "key", "ts", F.struct(*INVOICE_FIELDS).alias("value"))
+    append_once(records, topic_dir, checkpoint)
+    return appended(spark, topic_dir, records).select("key", "ts", "value.*")

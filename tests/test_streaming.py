@@ -1,5 +1,8 @@
 """Streaming jobs against their batch definitions."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline.plans import event_log as ev
@@ -18,7 +21,7 @@ def test_stream_equals_batch_on_small_tables(spark, tmp_path):
 def test_state_is_readable_after_the_run(spark, tmp_path):
     state = event_log_stream.materialized_window_state(spark, tables_dir("sf0.001"), work_dir=str(tmp_path / "s"))
     assert {"key", "window_start", "window_end", "id", "last_join_ts"} <= set(state.columns)
-    assert state.count() >= 0
+    assert state.where("key IS NULL OR last_join_ts IS NULL").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -28,3 +31,23 @@ def test_typed_source_and_counts(spark, scale, tmp_path):
                 tp.TYPED_ITEM_RECORDS_SQL)
     assert_same(counts.event_counts_per_minute(spark, tdir, work_dir=str(tmp_path / "cnt")), duck(tdir),
                 tp.COUNTS_PER_MINUTE_SQL)
+
+
+def test_late_files_lose_nothing(spark, tmp_path):
+    """The topic arrives in four files, newest first, one file per micro-batch, with copies across files."""
+    tdir, late = tables_dir("sf0.001"), tmp_path / "late"
+    late.mkdir()
+    for name in ("invoice_events", "item_events"):
+        rows = pq.read_table(f"{tdir}/{name}.parquet").sort_by([("ts", "descending")])
+        size = -(-len(rows) // 4)
+        (late / f"{name}.parquet").mkdir()
+        for i in range(4):
+            path = late / f"{name}.parquet" / f"part-{i}.parquet"
+            pq.write_table(rows.slice(max(0, i * size - 20), size + 20), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    con = duck(tdir)
+    assert_same(sinks.keyed_stream_source(spark, str(late), str(tmp_path / "a"), 1), con, tp.TYPED_ITEM_RECORDS_SQL)
+    assert_same(counts.event_counts_per_minute(spark, str(late), str(tmp_path / "b"), 1), con, tp.COUNTS_PER_MINUTE_SQL)
+    for _ in range(2):
+        got = sinks.keyed_stream_sink(spark, f"{late}/invoice_events.parquet", str(tmp_path / "c"), str(tmp_path / "ck"), 1)
+        assert_same(got, con, tp.VALID_INVOICE_RECORDS_SQL)

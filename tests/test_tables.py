@@ -75,3 +75,38 @@ def test_marks_advance_and_ranges_do_not_overlap(spark, tmp_path):
     assert not (a & b)
     whole = tb.incremental_table_extract(spark, tdir, hi=tb.SETTLED_HI, state_dir=str(tmp_path / "one"))
     assert a | b == {r.id for r in whole.collect()}
+
+
+def test_stopped_poll_is_finished_first(spark, tmp_path):
+    """A run stops after writing a range; the next one has a later bound and finds each row once."""
+    import datetime as dt
+    from tallyline.sources import extract
+    at = lambda s, us=0: dt.datetime(2026, 1, 1, 0, 0, s, us, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(i, at(i // 4, 250_000 * (i % 4))) for i in range(40)], "id int, changed timestamp")
+    store = extract.MarkStore(spark, f"{tmp_path}/state")
+    out = f"{tmp_path}/topic"
+    assert extract.poll(store, "s", rows, "changed", at(1), out).count() == 5
+    assert extract.poll(store, "s", rows, "changed", at(1, 250_000), out).count() == 1
+    assert extract.poll(store, "s", rows, "changed", at(1, 500_000), out).count() == 1
+    store.record_range("s", store.resume("s"), at(4))
+    extract.changed_between(rows, "changed", store.resume("s"), at(4)).write.parquet(
+        extract.range_folder(out, store.resume("s"), at(4)))
+    extract.poll(store, "s", rows, "changed", at(9, 999_999), out)
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(40))
+
+
+def test_second_publication_keeps_the_first(spark, tmp_path):
+    tdir, base = tables_dir("sf0.001"), str(tmp_path)
+    first = tb.tables_to_topics(spark, tdir, base).count()
+    assert first and tb.tables_to_topics(spark, tdir, base).count() == 0
+    both = [spark.read.parquet(f"{base}/topics/{t}") for t in ("source-mysql-invoice", "source-mysql-invoice-item")]
+    assert sum(t.count() for t in both) == first
+    assert all(t.select("partition", "offset").distinct().count() == t.where("ts IS NOT NULL").count() for t in both)
+
+
+def test_long_chain_is_one_component(spark):
+    from tallyline.operators.graph import connected_components
+    edges = [(i, i - 1) for i in range(400, 0, -1)] + [(900, 901), (901, 900), (5, 5), (None, 7)]
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {tuple(r) for r in got} == {(i, 0) for i in range(401)} | {(900, 900), (901, 900)}
+    assert len(got) == 403
