@@ -359,7 +359,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, ke
     members = staged(_members(links).join(one_of_each, "name").select("name", "component", "key", "set.*"), "clusters")
     links = _in_blocks(members).groupBy(*block).applyInArrow(_refined(percent), "src long, dst long")
     members = staged(members.select("name", "key", "n").join(_members(links), "name"), "refined_clusters")
-    links = _in_blocks(members).drop("n").join(texts, "key").groupBy(*block) \
+    links = _in_blocks(members).drop("n").hint("merge").join(texts, "key").groupBy(*block) \
         .applyInArrow(_verified(size, percent), "src long, dst long")
     groups = _members(links).withColumnRenamed("component", "group")
 
