@@ -64,21 +64,21 @@ def interval_left_join(parents: DataFrame, children: DataFrame,
         raise ValueError("bucket_ms must be a multiple of window_ms")
     if window_on not in ("join_ts", "parent"):
         raise ValueError("window_on is 'join_ts' or 'parent'")
-    n = partitions or int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = [partitions] if partitions else []  # without a number, adaptive execution may coalesce
 
     ts_ms = F.unix_millis("ts")
     p = (valid_records(parents, parent_fields)
          .select("key", F.col("topic").alias("p_topic"), F.col("partition").alias("p_partition"),
                  F.col("offset").alias("p_offset"), F.col("ts").alias("p_ts"),
                  F.col("value").alias("p_value"), _buckets(ts_ms, 0, bound_ms, bucket_ms).alias("bucket"))
-         .repartition(n, "key", "bucket")
+         .repartition(*n, "key", "bucket")
          .distinct())
     c = (valid_records(children, child_fields)
          .select(F.col("key").alias("c_key"), F.col("topic").alias("c_topic"),
                  F.col("partition").alias("c_partition"), F.col("offset").alias("c_offset"),
                  F.col("ts").alias("c_ts"), F.col("value").alias("c_value"),
                  _buckets(ts_ms, bound_ms, bound_ms, bucket_ms).alias("c_bucket"))
-         .repartition(n, "c_key", "c_bucket")
+         .repartition(*n, "c_key", "c_bucket")
          .distinct())
 
     bound = F.expr(f"INTERVAL {bound_ms} MILLISECONDS")

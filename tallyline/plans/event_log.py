@@ -8,6 +8,7 @@ that partitioning.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,16 +80,27 @@ def invoice_event_log(spark: SparkSession, tables_dir: str, output_dir: str | No
     return read_event_log(spark, out).select(*DOCUMENT_COLUMNS)
 
 
-def reindex_event_log(spark: SparkSession, tables_dir: str, new_location: str | None = None) -> DataFrame:
-    """Rebuild the whole log into a new location from the full history of both topics.
+def switch_readers(spark: SparkSession, log_home: str, location: str) -> None:
+    """Make ``location`` the log that ``read_current_log`` opens."""
+    spark.createDataFrame([(location, time.time_ns())], "location string, switched long") \
+        .write.mode("append").parquet(f"{log_home}/current")
 
-    The new folder is complete before anything points at it: readers switch by reading the
-    returned location's ``_SUCCESS``-marked output; the old log is never touched.
-    """
+
+def read_current_log(spark: SparkSession, log_home: str) -> DataFrame:
+    """The log that readers were last switched to."""
+    newest = spark.read.parquet(f"{log_home}/current").agg(F.max_by("location", "switched")).first()[0]
+    return read_event_log(spark, newest)
+
+
+def reindex_event_log(spark: SparkSession, tables_dir: str, log_home: str | None = None) -> DataFrame:
+    """Rebuild the whole log from the full history of both topics into a new folder under
+    ``log_home``, then switch readers to it.  Older logs stay untouched."""
     inv, items = read_change_topics(spark, tables_dir)
-    out = new_location or f"{new_run_dir(spark, 'reindex')}/{OUTPUT_TOPIC}"
+    home = log_home or new_run_dir(spark, "reindex")
+    out = f"{home}/{OUTPUT_TOPIC}/build={uuid.uuid4().hex}"
     write_event_log(build_documents(inv, items), out, mode="errorifexists")
-    return read_event_log(spark, out).select(*DOCUMENT_COLUMNS)
+    switch_readers(spark, home, out)
+    return read_current_log(spark, home).select(*DOCUMENT_COLUMNS)
 
 
 def interval_left_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,47 +250,25 @@ def approx_items_per_document_quantiles(spark: SparkSession, tables_dir: str,
         .select(F.col("z.q").alias("q"), F.col("z.n").cast("long").alias("value"))
 
 
-# ------------------------------------------------------- replay with the per-record clock
-
-ARRIVAL_CHUNK = "1 hour"
-
-
-def arrival_order(records: DataFrame, topic_rank: int) -> DataFrame:
-    """Add ``arrival``: where a record falls when two logs are consumed together, always
-    taking the head with the smaller time.  That merge orders records by the running
-    maximum time of their own log partition, then by log, then by offset."""
-    with_max = max_of_earlier(records, ["partition"], "offset", "ts", "_before")
-    pm = F.greatest("ts", "_before")
-    return with_max.withColumn("arrival", F.struct(pm.alias("t"), F.lit(topic_rank).alias("log"),
-                                                   F.col("offset").alias("offset"))).drop("_before")
-
+# ------------------------------------------------------- windows that close without grace
 
 def late_drop_documents(invoices: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents as a record-at-a-time consumer with zero-grace windows would emit them.
+    """Documents as windows without grace would leave them.
 
-    Each join row arrives with the later of its two records; the clock of its task (the
-    parent's log partition) is the greatest join time of the rows that arrived before it.
-    A matched row whose window ended at or before that clock is dropped; a parent without
-    a match is always emitted.
+    The clock of an item record is the greatest time before it in its log partition.  A pair
+    whose window ended at or before its item's clock came too late and is dropped; an invoice
+    record without any match is always kept.
     """
-    inv = arrival_order(unique_records(invoices).where(F.col("key").isNotNull()), 0) \
-        .select(F.struct("partition", "offset").alias("_p"), F.col("arrival").alias("p_arrival"))
-    itm = arrival_order(unique_records(items).where(F.col("key").isNotNull()), 1) \
-        .select(F.struct("partition", "offset").alias("_c"), F.col("arrival").alias("c_arrival"))
-    rows = join_rows(invoices, items)
-    rows = rows.join(inv, F.struct(rows["p_partition"].alias("partition"), rows["p_offset"].alias("offset")) == inv["_p"]) \
-        .join(itm, F.struct(rows["c_partition"].alias("partition"), rows["c_offset"].alias("offset")) == itm["_c"], "left")
-    arrival = F.struct(F.greatest("p_arrival", "c_arrival").alias("at"), F.least("p_arrival", "c_arrival").alias("other"))
-    timed = max_of_earlier(rows.withColumn("_arrival", arrival), ["p_partition"], "_arrival", "join_ts", "_clock",
-                           chunk=F.date_trunc("hour", F.col("_arrival.at.t")))
-    window_end = F.col("window_start") + F.expr("INTERVAL 1 SECOND")
-    kept = timed.where(F.col("c_ts").isNull() | F.col("_clock").isNull() | (window_end > F.col("_clock")))
-    docs = fold_join_rows(kept, ["key", "window_start"])
-    return docs.select(*DOCUMENT_COLUMNS)
+    clocked = max_of_earlier(unique_records(items), ["partition"], "offset", "ts", "_clock")
+    clocked = clocked.withColumn("value", F.col("value").withField("clock", F.col("_clock"))).drop("_clock")
+    rows = join_rows(invoices, clocked)
+    clock, window_end = F.col("c_value.clock"), F.col("window_start") + F.expr("INTERVAL 1 SECOND")
+    kept = rows.where(clock.isNull() | (window_end > clock))
+    return fold_join_rows(kept, ["key", "bucket", "window_start"]).select(*DOCUMENT_COLUMNS)
 
 
 def invoice_event_log_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch replay of the event log under the per-record zero-grace rule."""
+    """The event log without the pairs whose one-second window had closed before they came."""
     inv, items = read_change_topics(spark, tables_dir)
     return late_drop_documents(inv, items)
 

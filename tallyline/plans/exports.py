@@ -18,17 +18,16 @@ def to_millis(c):
 
 def documents_for_avro(docs: DataFrame) -> DataFrame:
     """Log records shaped as the Avro document record: items never null, millisecond times."""
-    return docs.select("key", F.struct(
+    return docs.select(
         F.col("value.id").alias("id"), F.col("value.code").alias("code"),
         array_default_empty("value.items").alias("items"),
         to_millis("value.created_at").alias("created_at"),
-        to_millis("value.last_updated_at").alias("last_updated_at")).alias("value"))
+        to_millis("value.last_updated_at").alias("last_updated_at"), "key")
 
 
 def encoded_rows(records: DataFrame) -> DataFrame:
-    return records.select("key", "value.id", "value.code", "value.items",
-                          epoch_millis("value.created_at").alias("created_ms"),
-                          epoch_millis("value.last_updated_at").alias("updated_ms"))
+    return records.select("key", "id", "code", "items", epoch_millis("created_at").alias("created_ms"),
+                          epoch_millis("last_updated_at").alias("updated_ms"))
 
 
 def export_avro(docs: DataFrame, path: str) -> None:

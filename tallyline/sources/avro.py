@@ -29,11 +29,9 @@ DOCUMENT_AVRO_SCHEMA = {
     ],
 }
 
-# A keyed log record: the record key beside the document value.
-KEYED_DOCUMENT_AVRO_SCHEMA = {
-    "type": "record", "name": "KeyedInvoiceAggregate", "namespace": "tallyline",
-    "fields": [{"name": "key", "type": "string"}, {"name": "value", "type": DOCUMENT_AVRO_SCHEMA}],
-}
+# The same record with the log key.  Readers with the published schema skip the extra field.
+KEYED_DOCUMENT_AVRO_SCHEMA = DOCUMENT_AVRO_SCHEMA | {
+    "fields": [*DOCUMENT_AVRO_SCHEMA["fields"], {"name": "key", "type": "string", "default": ""}]}
 
 
 def avro_format(spark: SparkSession) -> str:
@@ -52,6 +50,13 @@ def write_avro(df: DataFrame, path: str, schema: dict, mode: str = "overwrite")
         .option("avroSchema", json.dumps(schema)).save(path)
 
 
+def write_named_values(records: DataFrame, path: str) -> None:
+    """Write the values of topic records as Avro records, named as the value column's metadata says."""
+    name = records.schema["value"].metadata
+    records.select("value.*").write.format(avro_format(records.sparkSession)) \
+        .option("recordName", name["record_name"]).option("recordNamespace", name["record_namespace"]).save(path)
+
+
 def read_avro(spark: SparkSession, path: str, schema: dict | None = None) -> DataFrame:
     reader = spark.read.format(avro_format(spark))
     if schema is not None:

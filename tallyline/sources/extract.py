@@ -32,27 +32,27 @@ RANGE_SCHEMA = T.StructType([
 ])
 
 
-def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str,
-              lower_bound, upper_bound, num_partitions: int, properties: dict | None = None) -> DataFrame:
-    """Read a whole allow-listed table over JDBC in ``num_partitions`` parallel reads, each a
-    range of ``partition_column`` (the first poll of a new source)."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table) \
-        .option("partitionColumn", partition_column).option("lowerBound", str(lower_bound)) \
-        .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
-
-
-def jdbc_column_bounds(spark: SparkSession, url: str, table: str, column: str,
-                       properties: dict | None = None) -> tuple:
-    """Lowest and highest value of the split column, computed by the database."""
-    reader = spark.read.format("jdbc").option("url", url) \
-        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    row = reader.load().first()
-    return row[0], row[1]
+def range_conditions(column: str, splits: list) -> list[str]:
+    """SQL conditions that cut a column at ``splits``: each value, null too, meets exactly one."""
+    cuts = ["'" + str(s).replace("'", "''") + "'" for s in sorted(set(splits))]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def hex_splits(parts: int) -> list[str]:
+    """Where to cut ids of evenly spread hexadecimal text into up to 65,536 equal parts."""
+    return [f"{i * 65536 // parts:04x}" for i in range(1, parts)]
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, allowed: list[str], column: str, splits: list,
+              properties: dict | None = None) -> DataFrame:
+    """Read a whole allow-listed table over JDBC, one parallel read for each range of
+    ``column`` (the first poll of a new source)."""
+    if table not in allowed:
+        raise ValueError(f"table {table} is not on the allow-list")
+    return spark.read.jdbc(url, table, predicates=range_conditions(column, splits), properties=properties or {})
 
 
 def latest_marks(marks: DataFrame) -> DataFrame:

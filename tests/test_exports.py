@@ -4,6 +4,9 @@ import pytest
 
 from tallyline.plans import event_log as ev
 from tallyline.plans import exports as ex
+from tallyline.plans.topics import with_record_name
+from tallyline.sources.avro import DOCUMENT_AVRO_SCHEMA, read_avro, write_named_values
+from tallyline.sources.tables import read_table
 from tests.helpers import assert_same, duck, tables_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -22,7 +25,21 @@ def test_avro_round_trip(spark, scale, tmp_path):
     assert_same(ex.avro_write(spark, tdir, output_dir=out), duck(tdir), ex.AVRO_RECORDS_SQL)
     assert_same(ex.avro_read(spark, out), duck(tdir), ex.AVRO_RECORDS_SQL)
     files = [p for p in (tmp_path / "avro").iterdir() if p.suffix == ".avro"]
-    assert files
+    header = files[0].read_bytes().split(b"avro.schema", 1)[1]
+    header = header[header.index(b"{"):]
+    schema, _ = json.JSONDecoder().raw_decode(header.decode("utf-8", "replace"))
+    assert schema["name"] == "InvoiceAggregate"
+    assert not any(isinstance(f["type"], list) for f in schema["fields"])
+    published = read_avro(spark, out, DOCUMENT_AVRO_SCHEMA)
+    assert published.columns == ["id", "code", "items", "created_at", "last_updated_at"]
+    assert published.where("id IS NOT NULL").count() == ex.avro_read(spark, out).count()
+
+
+def test_avro_values_carry_the_record_name(spark, tmp_path):
+    events = with_record_name(read_table(spark, tables_dir("sf0.001"), "invoice_events"), "Invoice", "shop")
+    write_named_values(events, str(tmp_path / "v"))
+    header = next((tmp_path / "v").glob("*.avro")).read_bytes()[:600]
+    assert b'"name":"Invoice","namespace":"shop"' in header
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -1,5 +1,6 @@
 """Streaming jobs against their batch definitions."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,7 +8,9 @@ import pytest
 
 from tallyline.plans import event_log as ev
 from tallyline.plans import topics as tp
-from tallyline.streaming import counts, event_log_stream, sinks
+from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT
+from tallyline.sources.tables import stream_path
+from tallyline.streaming import counts, document_state, event_log_stream, sinks
 from tests.helpers import assert_same, duck, spark_rows, tables_dir
 
 
@@ -18,10 +21,18 @@ def test_stream_equals_batch_on_small_tables(spark, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_state_is_readable_after_the_run(spark, tmp_path):
-    state = event_log_stream.materialized_window_state(spark, tables_dir("sf0.001"), work_dir=str(tmp_path / "s"))
-    assert {"key", "window_start", "window_end", "id", "last_join_ts"} <= set(state.columns)
-    assert state.where("key IS NULL OR last_join_ts IS NULL").count() == 0
+def test_both_queries_keep_running(spark, tmp_path):
+    tdir = tables_dir("sf0.001")
+    job = event_log_stream.EventLogJob(spark, stream_path(tdir, "invoice_events"), stream_path(tdir, "item_events"), str(tmp_path / "c"))
+    queries = job.run(once=False)
+    try:
+        for query in queries:
+            assert query.isActive
+            query.processAllAvailable()
+        assert job.documents().count() > 0
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -33,18 +44,52 @@ def test_typed_source_and_counts(spark, scale, tmp_path):
                 tp.COUNTS_PER_MINUTE_SQL)
 
 
+def newest_first(tdir, folder, name, parts):
+    """Some of four files that hold a topic, the newest records first and copies at the cuts."""
+    rows = pq.read_table(f"{tdir}/{name}.parquet").sort_by([("ts", "descending")])
+    size = -(-len(rows) // 4)
+    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    for i in parts:
+        path = folder / f"{name}.parquet" / f"part-{i}.parquet"
+        pq.write_table(rows.slice(max(0, i * size - 20), size + 20), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_late_files_and_a_restart_leave_the_batch_documents(spark, tmp_path):
+    tdir, late = tables_dir("sf0.001"), tmp_path / "late"
+    want = spark_rows(ev.build_documents(*ev.read_change_topics(spark, tdir)))
+    job = None
+    for parts in ([0, 1], [2, 3]):
+        for name in ("invoice_events", "item_events"):
+            newest_first(tdir, late, name, parts)
+        job = document_state.DocumentStateJob(spark, f"{late}/invoice_events.parquet", f"{late}/item_events.parquet",
+                                              str(tmp_path / "job"), files_per_batch=1)
+        assert job.run() == "main"
+    assert spark_rows(job.documents()) == want
+    assert job.log_records().select("batch").distinct().count() == 4
+    replay = job.run(replay=True)
+    assert spark_rows(job.documents(replay)) == want == spark_rows(job.documents("main"))
+
+
+def test_late_item_moves_an_invoice_to_the_next_window(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    at = lambda ms: start + dt.timedelta(milliseconds=ms)
+    inv, itm = str(tmp_path / "inv"), str(tmp_path / "itm")
+    spark.createDataFrame([("p", 0, 0, "k", at(900), ("k", "c", start, start))], INVOICE_EVENT).write.parquet(inv)
+    spark.createDataFrame([], ITEM_EVENT).write.parquet(itm)
+    job = document_state.DocumentStateJob(spark, inv, itm, str(tmp_path / "job"))
+    job.run()
+    assert [(r.window_start.microsecond, len(r["items"])) for r in job.documents().collect()] == [(0, 0)]
+    spark.createDataFrame([("c", 0, 0, "k", at(1100), ("i", "k", "late", start))], ITEM_EVENT).write.mode("append").parquet(itm)
+    job.run()
+    assert [(r.window_start.second, [i.name for i in r["items"]]) for r in job.documents().collect()] == [(1, ["late"])]
+
+
 def test_late_files_lose_nothing(spark, tmp_path):
     """The topic arrives in four files, newest first, one file per micro-batch, with copies across files."""
     tdir, late = tables_dir("sf0.001"), tmp_path / "late"
-    late.mkdir()
     for name in ("invoice_events", "item_events"):
-        rows = pq.read_table(f"{tdir}/{name}.parquet").sort_by([("ts", "descending")])
-        size = -(-len(rows) // 4)
-        (late / f"{name}.parquet").mkdir()
-        for i in range(4):
-            path = late / f"{name}.parquet" / f"part-{i}.parquet"
-            pq.write_table(rows.slice(max(0, i * size - 20), size + 20), path)
-            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        newest_first(tdir, late, name, range(4))
     con = duck(tdir)
     assert_same(sinks.keyed_stream_source(spark, str(late), str(tmp_path / "a"), 1), con, tp.TYPED_ITEM_RECORDS_SQL)
     assert_same(counts.event_counts_per_minute(spark, str(late), str(tmp_path / "b"), 1), con, tp.COUNTS_PER_MINUTE_SQL)

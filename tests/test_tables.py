@@ -4,6 +4,7 @@ import pytest
 
 from tallyline.functions.text import normal_name
 from tallyline.plans import tables as tb
+from tallyline.sources.extract import hex_splits, range_conditions
 from tests.helpers import assert_same, duck, tables_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -110,3 +111,11 @@ def test_long_chain_is_one_component(spark):
     got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
     assert {tuple(r) for r in got} == {(i, 0) for i in range(401)} | {(900, 900), (901, 900)}
     assert len(got) == 403
+
+
+def test_range_conditions_meet_each_value_once(spark):
+    values = [None, "", "0", "3fff", "4000", "7", "8000", "a'b", "c000", "zz"]
+    ids = spark.createDataFrame([(v,) for v in values], "id string")
+    for splits in ([], ["5"], ["a'b", "4000", "4000"], hex_splits(4)):
+        met = [r.id for c in range_conditions("id", splits) for r in ids.where(c).collect()]
+        assert sorted(met, key=str) == sorted(values, key=str)
