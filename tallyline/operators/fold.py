@@ -37,7 +37,8 @@ def fold_join_rows(join_rows: DataFrame, group_cols: list[str],
     """Merge the join rows of each group into one document.
 
     Each join row carries at most one item, so the fold reduces to the matched items in join
-    row order; the header is the first matched row's parent, else the last row's.
+    row order; the header is the first matched row's parent, else the last row's.  ``ts`` is
+    the greatest join time of the group.
     """
     matched = F.col("c_ts").isNotNull()
     order = join_row_order()
@@ -47,9 +48,10 @@ def fold_join_rows(join_rows: DataFrame, group_cols: list[str],
     agg = join_rows.groupBy(*group_cols).agg(
         F.array_sort(F.collect_list(tagged)).alias("_items"),
         F.coalesce(F.min_by(header, F.when(matched, order)), F.max_by(header, order)).alias("_h"),
+        F.max("join_ts").alias("ts"),
     )
     return agg.select(
-        *group_cols,
+        *group_cols, "ts",
         F.col("_h.id").alias("id"), F.col("_h.code").alias("code"),
         F.transform("_items", lambda x: x["item"]).alias("items"),
         F.col("_h.created_at").alias("created_at"),

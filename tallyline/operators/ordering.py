@@ -32,3 +32,22 @@ def max_of_earlier(df: DataFrame, partition_cols: list[str], order_col: str, val
     return (with_chunk.join(prior, [*partition_cols, "_chunk"], "inner")
             .withColumn(out_col, F.greatest(F.col("_prior_max"), F.max(value_col).over(inside)))
             .drop("_chunk", "_prior_max"))
+
+
+def neighbour(df: DataFrame, key: str, order_cols: list[str], value_col: str, out_col: str,
+              after: bool = False, chunk: str = "day") -> DataFrame:
+    """Add ``out_col``: a struct with ``value_col`` of the key's row just before each row, or
+    just after it, in the order of ``order_cols``; null where there is none.
+
+    The first of ``order_cols`` is a time.  Rows are windowed per key and ``chunk`` of that
+    time, and a small table of chunk edges links the chunks, so a busy key is spread over
+    many tasks.  ``key`` and the time must not be null, and the order must be unique in a key.
+    """
+    step, edge_of = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    rows = df.withColumn("_chunk", F.date_trunc(chunk, order_cols[0])).withColumn("_own", F.struct(value_col))
+    edges = rows.groupBy(key, "_chunk").agg(edge_of("_own", F.struct(*order_cols)).alias("_edge"))
+    edges = edges.select(key, "_chunk", step("_edge").over(Window.partitionBy(key).orderBy("_chunk")).alias("_edge"))
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
+    return (rows.join(edges, [key, "_chunk"])
+            .withColumn(out_col, F.coalesce(step("_own").over(inside), F.col("_edge")))
+            .drop("_chunk", "_own", "_edge"))

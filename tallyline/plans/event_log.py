@@ -20,7 +20,7 @@ from tallyline.operators.joins import (BUCKET_MS, JOIN_BOUND_MS, attach_child,
                                        interval_left_join)
 from tallyline.operators.ordering import max_of_earlier
 from tallyline.operators.records import observe_stage
-from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT, OUTPUT_TOPIC
+from tallyline.schemas import DOCUMENT_FIELDS, INVOICE_EVENT, ITEM_EVENT, LOG_PARTITIONS, OUTPUT_TOPIC
 from tallyline.session import new_run_dir
 from tallyline.sources.topics import read_topic, require_fields, unique_records, write_topic
 
@@ -103,6 +103,28 @@ def reindex_event_log(spark: SparkSession, tables_dir: str, log_home: str | None
     return read_current_log(spark, home).select(*DOCUMENT_COLUMNS)
 
 
+def invoice_event_log_child_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log with each item's own id, where published documents repeat the invoice's."""
+    inv, items = read_change_topics(spark, tables_dir)
+    return build_documents(inv, items, item_id_from="child")
+
+
+def publish_event_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as full topic records (``topic, partition, offset, key, ts, value``),
+    which compaction, merging and backup read like any other topic.
+
+    A record's time is the latest join time in its document.  Documents are laid out by time
+    before they get their offsets, so offsets rise with time in every partition.
+    """
+    docs = fold_join_rows(join_rows(*read_change_topics(spark, tables_dir)), ["key", "bucket", "window_start"])
+    records = docs.orderBy("ts", "key").select(
+        F.lit(OUTPUT_TOPIC).alias("topic"), F.pmod(F.hash("key"), F.lit(LOG_PARTITIONS)).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), "key", "ts", F.struct(*DOCUMENT_FIELDS).alias("value"))
+    out = f"{output_dir or new_run_dir(spark, 'published-log')}/{OUTPUT_TOPIC}"
+    write_topic(records, out, mode="errorifexists")
+    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "ts", "value.*")
+
+
 def interval_left_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join rows: each matched invoice/item pair and each unmatched invoice record, with
     both positions, both record times and the join time."""
@@ -252,6 +274,13 @@ def approx_items_per_document_quantiles(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------------- windows that close without grace
 
+def with_clock(records: DataFrame) -> DataFrame:
+    """Each record once, its value extended by ``clock``: the greatest time before it in its
+    log partition, null for the first record."""
+    clocked = max_of_earlier(unique_records(records), ["topic", "partition"], "offset", "ts", "_clock")
+    return clocked.withColumn("value", F.col("value").withField("clock", F.col("_clock"))).drop("_clock")
+
+
 def late_drop_documents(invoices: DataFrame, items: DataFrame) -> DataFrame:
     """Documents as windows without grace would leave them.
 
@@ -259,9 +288,7 @@ def late_drop_documents(invoices: DataFrame, items: DataFrame) -> DataFrame:
     whose window ended at or before its item's clock came too late and is dropped; an invoice
     record without any match is always kept.
     """
-    clocked = max_of_earlier(unique_records(items), ["partition"], "offset", "ts", "_clock")
-    clocked = clocked.withColumn("value", F.col("value").withField("clock", F.col("_clock"))).drop("_clock")
-    rows = join_rows(invoices, clocked)
+    rows = join_rows(invoices, with_clock(items))
     clock, window_end = F.col("c_value.clock"), F.col("window_start") + F.expr("INTERVAL 1 SECOND")
     kept = rows.where(clock.isNull() | (window_end > clock))
     return fold_join_rows(kept, ["key", "bucket", "window_start"]).select(*DOCUMENT_COLUMNS)
@@ -273,6 +300,19 @@ def invoice_event_log_late_drop(spark: SparkSession, tables_dir: str) -> DataFra
     return late_drop_documents(inv, items)
 
 
+def late_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of join time: join rows, those that windows without grace drop because the
+    clock of either record had reached the window's end, and the least grace period in
+    milliseconds that keeps them all."""
+    inv, items = read_change_topics(spark, tables_dir)
+    rows = join_rows(with_clock(inv), with_clock(items))
+    late = F.unix_micros(F.greatest("p_value.clock", "c_value.clock")) - F.unix_micros("window_start") - 1_000_000
+    return rows.select(F.date_trunc("hour", "join_ts").alias("hour"), F.when(late >= 0, late).alias("late")) \
+        .groupBy("hour").agg(
+            F.count(F.lit(1)).alias("join_rows"), F.count("late").alias("dropped"),
+            F.coalesce(F.floor(F.max("late") / 1000) + 1, F.lit(0)).cast("long").alias("grace_ms"))
+
+
 # --------------------------------------------------------------- folding the output log
 
 def merge_items_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,6 +364,23 @@ DOCUMENTS_CTE = JOIN_ROWS_CTE + """
 )
 """
 
+LATE_DROPS_PER_HOUR_SQL = JOIN_ROWS_CTE + """
+, u AS (
+  SELECT DISTINCT topic, "partition", "offset", ts FROM invoice_events
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts FROM item_events
+), t AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM u
+), l AS (
+  SELECT join_ts, epoch_ms(greatest(a.clock, b.clock)) - epoch_ms(date_trunc('second', join_ts)) - 1000 AS late
+  FROM j JOIN t a ON a.topic = 'source-mysql-invoice' AND a."partition" = p_partition AND a."offset" = p_offset
+    LEFT JOIN t b ON b.topic = 'source-mysql-invoice-item' AND b."partition" = c_partition AND b."offset" = c_offset
+)
+SELECT date_trunc('hour', join_ts) AS hour, count(*) AS join_rows, count(*) FILTER (WHERE late >= 0) AS dropped,
+  coalesce(max(late) FILTER (WHERE late >= 0) + 1, 0) AS grace_ms
+FROM l GROUP BY 1
+"""
+
 INTERVAL_LEFT_JOIN_SQL = JOIN_ROWS_CTE + """
 SELECT key, p_partition, p_offset, c_partition, c_offset, p_ts AS parent_ts, c_ts AS child_ts, join_ts FROM j
 """

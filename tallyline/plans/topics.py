@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import empty_items, epoch_millis, second_window_start
-from tallyline.operators.ordering import max_of_earlier
+from tallyline.operators.ordering import max_of_earlier, neighbour
 from tallyline.operators.sessions import gap_sessions
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, ITEM_FIELDS, ITEM_RECORD)
 from tallyline.session import new_run_dir
@@ -117,11 +117,9 @@ def invoice_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.col("key").isNotNull() & value_complete(INVOICE_FIELDS)
     versions = ev.where(ok).groupBy(F.col("value.id").alias("id"), F.col("value.last_updated_at").alias("lu")) \
         .agg(F.min_by("value.code", F.struct("partition", "offset")).alias("code"))
-    w = Window.partitionBy("id").orderBy("lu")
-    prev = versions.withColumn("old_code", F.lag("code").over(w)) \
-        .withColumn("_n", F.row_number().over(w))
-    return prev.where((F.col("_n") > 1) & ~F.col("old_code").eqNullSafe(F.col("code"))) \
-        .select("id", F.col("lu").alias("changed_at"), "old_code", F.col("code").alias("new_code"))
+    return neighbour(versions, "id", ["lu"], "code", "before").where("before.code != code") \
+        .select("id", F.col("lu").alias("changed_at"), F.col("before.code").alias("old_code"),
+                F.col("code").alias("new_code"))
 
 
 def invoice_update_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:

@@ -9,6 +9,7 @@ OUTPUT_TOPIC = "invoices-event-log"
 INVOICE_SOURCE = "invoices-source"
 ITEM_SOURCE = "invoice-items-source"
 TOPIC_PREFIX = "source-mysql-"
+LOG_PARTITIONS = 6
 
 # Record names of the published value schemas.
 INVOICE_RECORD = "Invoice"
@@ -57,6 +58,11 @@ def topic_schema(value: T.StructType) -> T.StructType:
     ])
 
 
+DELETION_EVENT = topic_schema(T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("deleted_at", T.TimestampType()),
+]))
 INVOICE_EVENT = topic_schema(INVOICE_VALUE)
 ITEM_EVENT = topic_schema(ITEM_VALUE)
 DOCUMENT_EVENT = topic_schema(DOCUMENT_VALUE)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["invoice", "invoice_item", "invoice_events", "item_events", "invoice_documents",
-          "source_marks"]
+          "source_marks", "deletion_events"]
 
 
 def data_root() -> str:
