@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.text import normalize_name
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import unique_records
 
@@ -91,6 +92,27 @@ def anomalous_invoice_activity(spark: SparkSession, tables_dir: str, threshold:
         F.round("score", 3).alias("score"), "reasons")
 
 
+def item_pair_affinity(spark: SparkSession, tables_dir: str, least_percent: int = 1) -> DataFrame:
+    """Pairs of item names that at least ``least_percent`` of all invoices contain together,
+    with their lift: how much more often than chance.
+
+    Only names that reach the share alone are paired.  They are few at any size: at most
+    ``100 / least_percent`` times the mean number of names in an invoice.
+    """
+    items = read_table(spark, tables_dir, "invoice_item").select("invoice_id", "name")
+    normal = items.select("name").distinct().withColumn("normal", normalize_name("name"))
+    names = items.join(normal, "name").select("invoice_id", "normal").distinct()
+    total = items.agg(F.count_distinct("invoice_id")).first()[0]
+    often = names.groupBy("normal").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * 100 >= total * least_percent)
+    common = names.join(often, "normal")
+    a = common.select("invoice_id", F.col("normal").alias("name_a"), F.col("n").alias("n_a"))
+    b = common.select("invoice_id", F.col("normal").alias("name_b"), F.col("n").alias("n_b"))
+    return a.join(b, "invoice_id").where("name_a < name_b").groupBy("name_a", "name_b", "n_a", "n_b") \
+        .agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") * 100 >= total * least_percent) \
+        .select("name_a", "name_b", "invoices",
+                (F.col("invoices") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
 # ------------------------------------------------------ result statements (DuckDB SQL)
 
 HOURLY_VOLUME_SQL = """

@@ -12,7 +12,7 @@ from tallyline.functions.text import normalize_name, uuid_text
 from tallyline.operators.graph import connected_components
 from tallyline.operators.joins import parent_inner_join
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, INVOICE_SOURCE, INVOICE_TOPIC,
-                               ITEM_FIELDS, ITEM_RECORD, ITEM_SOURCE, ITEM_TOPIC, TOPIC_PREFIX)
+                               ITEM_FIELDS, ITEM_RECORD, ITEM_SOURCE, ITEM_TOPIC, LOG_PARTITIONS, TOPIC_PREFIX)
 from tallyline.session import list_folder, new_run_dir
 from tallyline.sources.extract import MarkStore, changed_between, latest_marks, poll
 from tallyline.sources.tables import read_table
@@ -86,44 +86,64 @@ def topic_route(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return spark.read.parquet(out).select("topic", "source", "id")
 
 
-LOG_PARTITIONS = 6
+def next_offset(spark: SparkSession, topic_dir: str) -> int:
+    """The first offset after all records in a topic folder."""
+    if list_folder(spark, topic_dir) is None:
+        return 0
+    last = spark.read.schema("offset long").parquet(topic_dir).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
-def as_records(rows: DataFrame, topic: str, key: str, record: str, time: str, first_offset: int) -> DataFrame:
-    """Rows as topic records: keyed, named, with a log position and the time of ``time``.
+def as_records(rows: DataFrame, topic: str, key: str, record: str, first_offset: int) -> DataFrame:
+    """Rows as named topic records in the order of their change time, then id.
 
-    Equal keys share a partition.  Offsets rise from ``first_offset`` and may have gaps.
+    Equal keys share a partition, with the same number in every topic.  A record's time is its
+    row's change time.  Offsets rise from ``first_offset`` in record order, with gaps.
     """
-    return rows.select(
+    return rows.orderBy("last_updated_at", "id").select(
         F.lit(topic).alias("topic"), F.pmod(F.hash(key), F.lit(LOG_PARTITIONS)).alias("partition"),
         (F.monotonically_increasing_id() + first_offset).alias("offset"), F.col(key).alias("key"),
-        F.date_trunc("millisecond", time).alias("ts"), F.struct(*rows.columns).alias("value")) \
+        F.date_trunc("millisecond", "last_updated_at").alias("ts"), F.struct(*rows.columns).alias("value")) \
         .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
 
 
-def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish changed rows of both tables since their stored marks as keyed records.
+def publish_changes(invoices: DataFrame, items: DataFrame, home: str,
+                    marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish rows of both tables changed since their marks to the topics under ``home``.
 
     Per connector the largest change time is found first and the range up to it is polled
     into its own subfolder of the topic, so records of earlier runs stay and a stopped run
     can be repeated.  That time becomes the new mark, which stays as it is when nothing
-    changed.  A record's time is its row's change time.  Returns the records of this run.
+    changed.  ``marks`` are marks stored before ``home`` was begun; without any, both tables
+    are published whole.  Returns the records of this run, one table per topic.
     """
-    base = output_dir or new_run_dir(spark, "tables-to-topics")
-    store = MarkStore(spark, f"{base}/state", seed=read_table(spark, tables_dir, "source_marks"))
-    invoices = read_table(spark, tables_dir, "invoice")
-    items = read_table(spark, tables_dir, "invoice_item")
-    published = []
+    spark, published = invoices.sparkSession, []
+    store = MarkStore(spark, f"{home}/state", seed=marks)
     for connector, rows, record, key in (
             (INVOICE_SOURCE, invoices.select(*INVOICE_FIELDS), INVOICE_RECORD, "id"),
             (ITEM_SOURCE, item_query(invoices, items), ITEM_RECORD, "invoice_id")):
         topic = topic_for(connector)
-        path = f"{base}/topics/{topic}"
-        last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if list_folder(spark, path) else None
+        path = f"{home}/topics/{topic}"
         newest = changed_between(rows, "last_updated_at", store.resume(connector), None).agg(F.max("last_updated_at")).first()[0]
-        records = as_records(rows, topic, key, record, "last_updated_at", 0 if last is None else last + 1)
-        published.append(poll(store, connector, records, "value.last_updated_at", newest, path))
-    inv_out, item_out = published
+        published.append(poll(store, connector, rows, "last_updated_at", newest, path,
+                              lambda changed: as_records(changed, topic, key, record, next_offset(spark, path))))
+    return published[0], published[1]
+
+
+def record_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish both tables whole and return each record's time and place in its log."""
+    records = publish_changes(read_table(spark, tables_dir, "invoice"), read_table(spark, tables_dir, "invoice_item"),
+                              output_dir or new_run_dir(spark, "record-time"))
+    invoices, items = [r.select("topic", "value.id", "key", "ts", "partition", "offset") for r in records]
+    return invoices.unionByName(items)
+
+
+def tables_to_topics(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish changed rows of both tables since their stored marks as keyed records, and
+    return the records of this run (see ``publish_changes``)."""
+    inv_out, item_out = publish_changes(
+        read_table(spark, tables_dir, "invoice"), read_table(spark, tables_dir, "invoice_item"),
+        output_dir or new_run_dir(spark, "tables-to-topics"), read_table(spark, tables_dir, "source_marks"))
     return inv_out.select("topic", "key", F.col("value.id").alias("id"), F.lit(None).cast("string").alias("invoice_id"),
                           F.lit(None).cast("string").alias("name"), F.col("value.code").alias("code"),
                           F.col("value.last_updated_at").alias("last_updated_at")) \

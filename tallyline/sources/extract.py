@@ -10,6 +10,7 @@ folder (a retry rewrites it in place), and ``hi`` becomes the new mark only afte
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,20 +141,22 @@ def range_folder(base: str, lo, hi) -> str:
     return f"{base.rstrip('/')}/range={name(lo)}_{name(hi)}"
 
 
-def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out_base: str) -> DataFrame:
+def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out_base: str,
+         as_written: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One incremental poll of ``rows`` past the connector's mark, up to ``hi``.
 
     Records the range, writes the extract to the range's own folder, then stores ``hi`` as
     the new mark.  A range that an earlier run recorded but did not finish is extracted
     first, into the same folder as before, so no row is lost or written twice.  A bound at or
-    before the mark extracts nothing and never moves the mark back.  Returns the rows of
-    every range this poll wrote.
+    before the mark extracts nothing and never moves the mark back.  ``as_written`` gives the rows of
+    a range the form in which they are stored.  Returns the rows of every range this poll wrote.
     """
-    spark, paths = rows.sparkSession, []
+    written = {}
 
     def extract(lo, hi) -> None:
-        paths.append(range_folder(out_base, lo, hi))
-        changed_between(rows, column, lo, hi).write.mode("overwrite").parquet(paths[-1])
+        path, extracted = range_folder(out_base, lo, hi), as_written(changed_between(rows, column, lo, hi))
+        extracted.write.mode("overwrite").parquet(path)
+        written[path] = extracted.schema
         store.store_mark(connector, hi)
 
     left = store.unfinished(connector)
@@ -162,7 +165,7 @@ def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out
     lo = store.resume(connector)
     if lo is not None and (hi is None or _aware(hi) <= _aware(lo)):
         hi = lo
-    if not (paths and hi == lo):
+    if not (written and hi == lo):
         store.record_range(connector, lo, hi)
         extract(lo, hi)
-    return spark.read.schema(rows.schema).parquet(*paths)
+    return rows.sparkSession.read.schema(next(iter(written.values()))).parquet(*written)

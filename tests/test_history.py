@@ -1,6 +1,10 @@
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
-from tallyline.plans import event_log, history
+from tallyline.functions.text import normal_name
+from tallyline.plans import analytics, event_log, history, tables
 from tests.helpers import assert_same, duck, tables_dir
 
 CASES = [
@@ -34,3 +38,28 @@ def test_child_ids_change_only_the_item_ids(spark):
     own = event_log.invoice_event_log_child_ids(spark, tdir)
     assert names(own) == names(docs)
     assert own.selectExpr("explode(items) i", "id").where("i.id = id").count() == 0
+
+
+def test_record_places_follow_their_times(spark):
+    tdir = tables_dir("sf0.01")
+    records = tables.record_time(spark, tdir).toPandas().sort_values(["topic", "partition", "offset"])
+    assert len(records) == duck(tdir).execute(
+        "SELECT (SELECT count(*) FROM invoice) + (SELECT count(*) FROM invoice_item SEMI JOIN invoice v "
+        "ON invoice_id = v.id)").fetchone()[0]
+    assert not records.duplicated(["topic", "partition", "offset"]).any()
+    assert records.groupby("key")["partition"].nunique().max() == 1
+    assert records.groupby(["topic", "partition"])["ts"].apply(lambda t: t.is_monotonic_increasing).all()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_item_pairs_equal_a_count_of_all_pairs(spark, scale):
+    tdir = tables_dir(scale)
+    names = {}
+    for invoice, name in duck(tdir).execute("SELECT invoice_id, name FROM invoice_item").fetchall():
+        names.setdefault(invoice, set()).add(normal_name(name))
+    alone = Counter(n for s in names.values() for n in s)
+    pairs = Counter(p for s in names.values() for p in combinations(sorted(s, key=str.encode), 2))
+    want = {(a, b, n, round(n * len(names) / (alone[a] * alone[b]), 9)) for (a, b), n in pairs.items()
+            if n * 100 >= len(names)}
+    got = [(*r[:3], round(r[3], 9)) for r in analytics.item_pair_affinity(spark, tdir).collect()]
+    assert len(got) == len(want) and set(got) == want
