@@ -20,6 +20,7 @@ from tallyline.llm.words import gram_starts, ngrams, pieces, split_words
 from tallyline.sources.tables import read_table
 
 ANCHOR_WORDS = 4
+ANCHOR_BITS = (1 << 32) - 1  # enough to bring equal runs together; their whole hashes then tell them apart
 BATCH_BYTES = 8_000_000
 
 
@@ -51,11 +52,15 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begin)
 
 
-_ROWS = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
-                   ("windows", pa.binary())])
+_ROWS = pa.schema([("place", pa.int64()), ("doc", pa.int64()), ("stop", pa.int32()), ("windows", pa.binary())])
 _SPANS = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
 
+def _place(start: np.ndarray, anchor: np.ndarray) -> pa.Array:
+    """A start and part of its anchor in one number, which takes less room in the shuffle than two columns."""
+    return pa.array((start.astype(np.int64) << 32) | (anchor & np.uint64(ANCHOR_BITS)).astype(np.int64))
+
+
 def _anchored(window: int):
     """Rows of one anchor each with the hashes of its runs, or, without hashes, a span already known to repeat."""
 
@@ -78,18 +83,17 @@ def _anchored(window: int):
                 if len(known):
                     first = _runs(at[known], owner[known])
                     last = np.append(first[1:], len(known)) - 1
-                    spread = grams[at[known[first]]].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(spread), pa.array(doc[known[first]]), pa.array(place[known[first]]),
+                        [_place(place[known[first]], grams[at[known[first]]]), pa.array(doc[known[first]]),
                          pa.array(place[known[last]] + np.int32(window)), pa.nulls(len(first), pa.binary())], schema=_ROWS)
                 if len(fresh):
                     first = _runs(at[fresh], owner[fresh], anchor[fresh])
-                    sizes = np.append(first, len(fresh)).astype(np.int32) * 4
+                    sizes = np.append(first, len(fresh)).astype(np.int32) * 8
                     packed = pa.Array.from_buffers(pa.binary(), len(first), [
-                        None, pa.py_buffer(sizes), pa.py_buffer(whole[fresh].astype(np.uint32))])
+                        None, pa.py_buffer(sizes), pa.py_buffer(whole[fresh])])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor[fresh[first]].view(np.int64)), pa.array(doc[fresh[first]]),
-                         pa.array(place[fresh[first]]), pa.array(place[fresh[first]]), packed], schema=_ROWS)
+                        [_place(place[fresh[first]], anchor[fresh[first]]), pa.array(doc[fresh[first]]),
+                         pa.array(np.zeros(len(first), np.int32)), packed], schema=_ROWS)
 
     return read
 
@@ -102,13 +106,12 @@ def _repeats(window: int):
         if isinstance(packed, pa.ChunkedArray):
             packed = packed.chunk(0)
         ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1]
-        counts = np.diff(ends) // 4
-        whole = np.frombuffer(packed.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.uint32)
-        anchor, doc, start = (table[c].to_numpy() for c in ("anchor", "doc", "start"))
-        rank = np.concatenate(([0], np.cumsum(anchor[1:] != anchor[:-1]))).astype(np.uint64)
+        counts = np.diff(ends) // 8
+        whole = np.frombuffer(packed.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.uint64)
+        doc, start = table["doc"].to_numpy(), table["place"].to_numpy() >> 32
         row = np.repeat(np.arange(len(counts)), counts)
         docs = doc[row]
-        repeat = np.flatnonzero(docs > _least((rank[row] << np.uint64(32)) | whole, docs))
+        repeat = np.flatnonzero(docs > _least(whole, docs))
         place = (start - (np.cumsum(counts) - counts))[row[repeat]] + repeat
         if not len(repeat):
             return pa.RecordBatch.from_pylist([], _SPANS)
@@ -122,13 +125,14 @@ def _repeats(window: int):
         for batch in batches:
             known = batch.filter(batch["windows"].is_null())
             if len(known):
-                yield known.select(["doc", "start", "stop"])
+                start = (known["place"].to_numpy() >> 32).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([known["doc"], pa.array(start), known["stop"]], schema=_SPANS)
             batch = batch.filter(batch["windows"].is_valid())
             if not len(batch):
                 continue
-            anchor = batch["anchor"].to_numpy()
+            anchor = batch["place"].to_numpy() & ANCHOR_BITS
             cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            if held and (cut or held[-1]["anchor"][-1].as_py() != anchor[0]):
+            if held and (cut or held[-1]["place"][-1].as_py() & ANCHOR_BITS != anchor[0]):
                 held.append(batch.slice(0, cut))
                 yield settle(pa.Table.from_batches(held))
                 held = []
@@ -147,8 +151,9 @@ def repeated_spans(documents: DataFrame, window: int = 13, key: str = "doc_id",
     Documents without such spans, null keys and null texts give no row.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text) \
-        .mapInArrow(_anchored(window), "anchor long, doc long, start int, stop int, windows binary")
-    return rows.repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(_anchored(window), "place long, doc long, stop int, windows binary")
+    anchor = F.col("place").bitwiseAND(ANCHOR_BITS)
+    return rows.repartition(anchor).sortWithinPartitions(anchor) \
         .mapInArrow(_repeats(window), "doc long, start int, stop int") \
         .groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 

@@ -3,7 +3,11 @@
 import random
 import re
 
-from tallyline.llm.passages import remove_repeated_passages
+import numpy as np
+from pyspark.sql import functions as F
+
+from tallyline.llm.passages import ANCHOR_WORDS, remove_repeated_passages
+from tallyline.llm.words import ngrams, split_words
 
 
 def brute(rows, window):
@@ -39,3 +43,13 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_runs_around_a_frequent_phrase_stay(spark):
+    words = random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=400_000)
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    at = int(ngrams(split_words(data, np.array([0, len(data)])).hashes(), ANCHOR_WORDS)[:-ANCHOR_WORDS].argmin())
+    phrase = " ".join(words[at:at + ANCHOR_WORDS])  # its hash is so small that nearly all runs meet on it
+    own = [F.concat(F.lit(f"{i}x"), F.col("doc_id")) for i in range(13 - ANCHOR_WORDS)]
+    frame = spark.range(400_000).withColumnRenamed("id", "doc_id").repartition(8).select("doc_id", F.concat_ws(" ", F.lit(phrase), *own).alias("text"))
+    assert remove_repeated_passages(frame).where("n_removed > 0").count() == 0
