@@ -21,6 +21,9 @@ from tallyline.session import new_run_dir
 from tallyline.sources.tables import read_table
 
 
+ROW = "row_key"  # tells rows apart where ids are null or repeated
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that a classifier trained on the ``labels`` table finds good."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
@@ -28,20 +31,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text: the one with the largest id."""
-    return DigestIndex(spark, new_run_dir(spark, "llm/digest_index")).keep_new(docs)
+    """Keep one document of each text, the one with the largest id, and give every row a key of its own.
+
+    The key is fixed once the result is written.
+    """
+    return DigestIndex(spark, new_run_dir(spark, "llm/digest_index")).keep_new(docs) \
+        .withColumn(ROW, F.monotonically_increasing_id())
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the smallest id, of each group linked by 80 in 100 shared five-word shingles."""
-    copies = similar_documents(docs, 5, 80).where("component != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document, the smallest id, of each group linked by 80 in 100 shared five-word shingles.
+
+    A row without an id stays only if no row of its group has one.
+    """
+    groups = similar_documents(docs, 5, 80, key=ROW).select(ROW, "component").join(docs.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row, or all, of a benchmark item."""
-    hit = decontamination.find_benchmark(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    hit = decontamination.find_benchmark(docs, read_table(spark, sf_dir, "benchmark"), key=ROW).where("n_hit > 0").select(ROW)
+    return docs.join(hit, ROW, "left_anti")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

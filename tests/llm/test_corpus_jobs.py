@@ -13,6 +13,7 @@ import corpus_pipeline
 from tallyline.llm import packing
 from tallyline.llm.exact_dedup import DigestIndex
 from tallyline.llm.sharding import balanced_shards, longest_first
+from tallyline.llm.staging import staged
 
 SCHEMA = "doc_id long, text string, holder string, row int, length int"
 ODD = [(1, "a"), (2, "a"), (3, None), (4, ""), (5, "a "), (6, "É"), (7, "a"), (7, "a"), (None, "n"), (8, "b c " * 4000)]
@@ -116,3 +117,14 @@ def test_pipeline(spark, tmp_path):
         .write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     assert kept == set(range(10, 210))
+
+
+def test_pipeline_drops_single_rows_of_repeated_and_null_ids(spark, tmp_path):
+    rng = random.Random(8)
+    a, b, c, d, known = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(5))
+    spark.createDataFrame([(1, known)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, a), (5, a + " end"), (5, b), (None, a + " fin"), (None, c), (None, "x " + known), (7, known), (7, d)],
+                                 "doc_id long, text string")
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.no_near_copies, corpus_pipeline.no_benchmark_text):
+        docs = staged(stage(spark, docs, str(tmp_path)), "stage")
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, a), (5, b), (None, c), (7, d)}
