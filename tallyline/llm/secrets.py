@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -221,12 +223,24 @@ def fit(texts: pa.Array, epochs: int = 12, rate: float = 0.3, batch: int = 64, s
     return SecretModel(weights.astype(np.float32), steps.astype(np.float32))
 
 
+def _holds_secret(text: Column) -> Column:
+    """Whether one of the patterns matches; the plain searches spare most texts the slow expression."""
+    lower = F.lower(text)
+    named = reduce(or_, (lower.contains(word) for word in ("passw", "secret", "token", "api_key", "apikey")))
+    assign = text.rlike(r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}""")
+    return (named & assign) | (text.contains("AKIA") & text.rlike("AKIA[A-Z0-9]{12}")) | text.rlike("[0-9a-f]{32}")
+
+
 def train(documents: DataFrame, key: str = "doc_id", text: str = "text", rows: int = 2000, max_chars: int = 20_000) -> SecretModel:
-    """Fit on at most ``rows`` documents of up to ``max_chars`` characters that hold a sign of an assignment or access key."""
-    likely = F.col(text).contains("=") | F.col(text).contains(":") | F.col(text).contains("AKIA")
-    sample = documents.select(key, F.col(text).alias("text")).where(likely & (F.length(text) <= max_chars)) \
-        .orderBy(F.xxhash64(key), key, "text").limit(rows).select("text").toArrow()
-    return fit(sample["text"].combine_chunks())
+    """Fit on at most ``rows`` documents with a secret that the patterns find, and up to a quarter as many others.
+
+    Documents of more than ``max_chars`` characters are left out.
+    """
+    short = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    holds, order = _holds_secret(F.col("text")), [F.xxhash64("key"), "key", "text"]
+    some = short.where(holds).orderBy(*order).limit(rows).select("text").toArrow()
+    others = short.orderBy(*order).limit(rows // 4).where(~holds).select("text").toArrow()
+    return fit(pa.concat_tables([some, others])["text"].combine_chunks())
 
 
 def secret_spans(text: Column, model: SecretModel) -> Column:

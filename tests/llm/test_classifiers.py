@@ -78,6 +78,18 @@ def test_secrets():
     assert flat == [[("model", 10, 28)], [("assign", 0, 28)], [], [("access", 0, 16)], [], [], [("hex", 2, 42)], []]
 
 
+def test_secrets_are_learned_where_they_are_rare(spark):
+    """The credentials are made up."""
+    rng = random.Random(6)
+    code = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    secret = lambda i: f"{text(rng)} {code(40) if i % 2 else 'password=' + code(18)} {text(rng)}"
+    rows = [(i, secret(i) if i < 200 else f"{text(rng)}: {text(rng)}") for i in range(20_000)]
+    model = secrets.train(spark.createDataFrame(rows, "doc_id long, text string"), rows=200)
+    found = model.spans(pa.array([f"the key {code(18)}, {text(rng)}" for _ in range(50)])).to_pylist()
+    assert sum([s["kind"] for s in x] == ["model"] for x in found) > len(found) / 2
+    assert not any(model.spans(pa.array([t for _, t in rows[200:1200]])).to_pylist())
+
+
 def test_labelled_sample(spark):
     docs = spark.createDataFrame([(i, "t" * i if i % 5 else None, i) for i in range(50)], "doc_id long, text string, label long")
     labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(60)] * 2, "doc_id long, good int")
