@@ -68,7 +68,7 @@ def encode(ids: np.ndarray, table: FrequencyTable) -> Block:
         turns = state // share[step]
         state = (turns << _SCALE) + (state - turns * share[step]) + first[step]
         if step % SEGMENT_STEPS == 0:
-            states.append(state)
+            states.append(state.copy())
             behind.append(written)
     plain, size = ids.astype("<u4"), SEGMENT_STEPS * lanes
     return Block(len(ids), lanes, np.concatenate(words[::-1]), np.stack(states[::-1]),

@@ -40,12 +40,14 @@ def test_coder_round_trip(ids, lanes, steps):
         entropy.LANES, entropy.SEGMENT_STEPS = saved
 
 
-def test_coded_size_is_near_the_entropy():
+def test_coded_size_is_near_the_entropy_in_several_segments():
     share = 1 / np.arange(1, 5001)
     ids = np.random.default_rng(1).choice(5000, 600_000, p=share / share.sum())
     counts = np.bincount(ids)
     bits = -(counts[counts > 0] * np.log2(counts[counts > 0] / len(ids))).sum()
-    block = entropy.encode(ids, entropy.FrequencyTable(counts))
+    table = entropy.FrequencyTable(counts)
+    block = entropy.encode(ids, table)
+    assert len(block.positions) > 1 and (entropy.decode(block, table) == ids).all()
     assert (block.words.nbytes + block.states.nbytes) * 8 < 1.05 * bits
 
 
