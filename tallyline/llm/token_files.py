@@ -13,21 +13,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyline.llm.entropy import Block, FrequencyTable, decode, encode
 from tallyline.llm.staging import staged
-from tallyline.llm.text_parts import PartMemory
+from tallyline.llm.text_parts import BytePairs, PartMemory
 from tallyline.session import new_run_dir
 from tallyline.sources.tables import read_table
 
 BLOCK_TOKENS = 1_000_000  # a block ends with the document that reaches this size
-REMEMBERED_PARTS = 400_000  # about 60 MB in each worker process
+REMEMBERED_PARTS = 300_000  # about 60 MB in each worker process
 
 BLOCK_COLUMNS = "tokens long, lanes int, words binary, states binary, positions array<long>, checksums array<long>"
 
@@ -36,30 +36,32 @@ def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(column: pa.Array, id_type: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a binary column and where each row's begin."""
     _, where, data = column.buffers()
-    bounds = np.frombuffer(where, np.int32)[column.offset:column.offset + len(column) + 1] // 4
-    return np.frombuffer(data, "<u4", bounds[-1]), bounds
+    bounds = np.frombuffer(where, np.int32)[column.offset:column.offset + len(column) + 1] // np.dtype(id_type).itemsize
+    return np.frombuffer(data, id_type, bounds[-1]), bounds
 
 
-def token_ids(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, ids`` for every row: its text's ids and ``end_id``, as little-endian 32-bit integers.
+@cache
+def _tokenizer(path: str) -> tuple[BytePairs, PartMemory]:
+    """One tokenizer and its memory for each worker process."""
+    model = BytePairs(path, special=True)
+    return model, PartMemory(lambda parts: [np.array(ids, model.id_type).tobytes() for ids in model.ids(parts)], REMEMBERED_PARTS, model.unbroken)
 
-    A null text has no ids of its own.  The tokenizer must not join words to white space
-    that follows them, which holds for byte-level BPE.
-    """
+
+def token_ids(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, ids`` for every row: its text's ids and ``end_id``, as little-endian integers of the
+    smallest size that holds the vocabulary.  A null text has no ids of its own."""
     kind = documents.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_file(tokenizer)
-        memory = PartMemory(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(
-            parts, add_special_tokens=False)], REMEMBERED_PARTS)
+        model, memory = _tokenizer(tokenizer)
         for batch in batches:
             for row, entries, at, bounds in memory.read(batch.column(1)):
                 rows = len(bounds) - 1
                 at = np.insert(at, bounds[1:], len(entries))
-                entries.append(np.array([end_id], "<u4").tobytes())
+                entries.append(np.array([end_id], model.id_type).tobytes())
                 size = np.fromiter(map(len, entries), np.int64, len(entries))[at]
                 total = np.concatenate(([0], np.cumsum(size)))
                 ids = b"".join(map(entries.__getitem__, at.tolist()))
@@ -69,13 +71,13 @@ def token_ids(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     return documents.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     """``id, count`` over all rows, summed in each task before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             if batch.num_rows:
-                found = np.bincount(_flat_ids(batch.column(0))[0], minlength=len(counts))
+                found = np.bincount(_flat_ids(batch.column(0), id_type)[0], minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         ids = np.flatnonzero(counts)
@@ -100,8 +102,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, k
     not read.  An empty table gives files without blocks.
     """
     spark = documents.sparkSession
-    tokens = staged(token_ids(documents, tokenizer, end_id, key, text), "token_ids")
-    count_ids(tokens).coalesce(1).write.parquet(f"{path}/counts")
+    tokens = staged(token_ids(documents, tokenizer, end_id, key, text), "token_ids", "zstd")
+    id_type = _tokenizer(tokenizer)[0].id_type.str
+    count_ids(tokens, id_type).coalesce(1).write.parquet(f"{path}/counts")
     counts = _frequencies(spark, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +125,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, k
         for batch in batches:
             if not batch.num_rows:
                 continue
-            flat, bounds = _flat_ids(batch.column(1))
+            flat, bounds = _flat_ids(batch.column(1), id_type)
             row = 0
             while row < batch.num_rows:
                 last = int(np.searchsorted(bounds, bounds[row] + BLOCK_TOKENS - held))

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyline.llm import entropy, token_files
-from tallyline.llm.text_parts import text_parts
+from tallyline.llm.text_parts import BytePairs, text_parts
 
-SPACED = ["a", "the", " ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x1c", "é", "—", "1", "'s", ".", "<|endoftext|>", "日本"]
+SPACED = ["a", "the", " ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x1c", "é", "—", "1", "'s", ".", "<|endoftext|>", "日本", "'", "ł", "É", "×", "-", "²", "S"]
+BYTE_PAIRS = {}
 
 
 @pytest.fixture(scope="module")
@@ -51,17 +52,16 @@ def test_coded_size_is_near_the_entropy_in_several_segments():
     assert (block.words.nbytes + block.states.nbytes) * 8 < 1.05 * bits
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(SPACED), max_size=12).map("".join))
 def test_parts_have_the_tokens_of_the_whole_text(text):
-    model = test_parts_have_the_tokens_of_the_whole_text.model
-    raw = text.encode()
-    parts = text_parts(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
-    ids = [i for s, e in zip(parts.start, parts.end) for i in model.encode(raw[s:e].decode(), add_special_tokens=False).ids]
-    assert ids == model.encode(text, add_special_tokens=False).ids
-
-
-test_parts_have_the_tokens_of_the_whole_text.model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for special in (False, True):
+        pairs = BYTE_PAIRS.get(special) or BYTE_PAIRS.setdefault(special, BytePairs(path, special))
+        raw = text.encode()
+        parts = text_parts(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), pairs.unbroken)
+        ids = [i for part in pairs.ids([raw[s:e].decode() for s, e in zip(parts.start, parts.end)]) for i in part]
+        assert ids == pairs.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path, monkeypatch):
