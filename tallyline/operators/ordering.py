@@ -8,6 +8,9 @@ table, and the running maximum inside a chunk is a window over that chunk alone.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +54,27 @@ def neighbour(df: DataFrame, key: str, order_cols: list[str], value_col: str, ou
     return (rows.join(edges, [key, "_chunk"])
             .withColumn(out_col, F.coalesce(step("_own").over(inside), F.col("_edge")))
             .drop("_chunk", "_own", "_edge"))
+
+
+def join_nulls(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join in which nulls are equal."""
+    right = right.withColumnsRenamed({c: f"_{c}" for c in on})
+    return left.join(right, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on])).drop(*[f"_{c}" for c in on])
+
+
+def numbered(rows: DataFrame, group: list[str], order: list[str], folder: str) -> DataFrame:
+    """Number the rows of each group from 0 (``position``) and add the group's size ``n``.
+
+    Rows are sorted over all tasks and written to the new folder ``folder``, which the result
+    reads.  Only one row for each group and sorted partition is counted on.
+    """
+    spark = rows.sparkSession
+    rows = rows.orderBy(*group, *order).withColumn("at", F.monotonically_increasing_id())
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder).withColumn("part", F.shiftright("at", 33))
+    whole = Window.partitionBy(*group)
+    runs = rows.groupBy(*group, "part").agg(F.min("at").alias("low"), F.count("*").alias("size")).select(
+        *group, "part", "low", (F.sum("size").over(whole.orderBy("part")) - F.col("size")).alias("before"),
+        F.sum("size").over(whole).alias("n"))
+    return join_nulls(rows, runs, [*group, "part"]).withColumn("position", F.col("before") + F.col("at") - F.col("low")) \
+        .drop("at", "part", "low", "before")

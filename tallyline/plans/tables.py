@@ -4,8 +4,9 @@ against the change logs, upserts, linked invoices and item names."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import normalize_name, uuid_text
@@ -13,8 +14,9 @@ from tallyline.operators.graph import connected_components
 from tallyline.operators.joins import parent_inner_join
 from tallyline.schemas import (INVOICE_FIELDS, INVOICE_RECORD, INVOICE_SOURCE, INVOICE_TOPIC,
                                ITEM_FIELDS, ITEM_RECORD, ITEM_SOURCE, ITEM_TOPIC, LOG_PARTITIONS, TOPIC_PREFIX)
-from tallyline.session import list_folder, new_run_dir
-from tallyline.sources.extract import MarkStore, changed_between, latest_marks, poll
+from tallyline.session import new_run_dir
+from tallyline.sources.extract import MarkStore, equal_cuts, latest_marks, poll, publish, table_scan
+from tallyline.sources.stored import PartTable
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import value_complete
 
@@ -43,13 +45,14 @@ def item_query(invoices: DataFrame, items: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------------------- scans
 
-def jdbc_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full first-poll load of the allow-listed ``invoice`` table.
+def jdbc_table_scan(spark: SparkSession, tables_dir: str, ranges: int = 4) -> DataFrame:
+    """Full first-poll load of the allow-listed ``invoice`` table, read in ranges of its creation
+    time that hold about equally many rows.
 
-    Against a database use ``sources.extract.jdbc_scan``, which splits the read into ranges
-    of a column; a Parquet snapshot is split by Spark into file ranges on its own.
+    ``sources.extract.jdbc_scan`` reads the same ranges from a database.
     """
-    return read_table(spark, tables_dir, "invoice").select(*INVOICE_FIELDS)
+    invoices = read_table(spark, tables_dir, "invoice").select(*INVOICE_FIELDS)
+    return table_scan(invoices, "created_at", equal_cuts(invoices, "created_at", ranges))
 
 
 def extract_restart_from_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,47 +89,29 @@ def topic_route(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return spark.read.parquet(out).select("topic", "source", "id")
 
 
-def next_offset(spark: SparkSession, topic_dir: str) -> int:
-    """The first offset after all records in a topic folder."""
-    if list_folder(spark, topic_dir) is None:
-        return 0
-    last = spark.read.schema("offset long").parquet(topic_dir).agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
-
-
-def as_records(rows: DataFrame, topic: str, key: str, record: str, first_offset: int) -> DataFrame:
-    """Rows as named topic records in the order of their change time, then id.
-
-    Equal keys share a partition, with the same number in every topic.  A record's time is its
-    row's change time.  Offsets rise from ``first_offset`` in record order, with gaps.
-    """
-    return rows.orderBy("last_updated_at", "id").select(
-        F.lit(topic).alias("topic"), F.pmod(F.hash(key), F.lit(LOG_PARTITIONS)).alias("partition"),
-        (F.monotonically_increasing_id() + first_offset).alias("offset"), F.col(key).alias("key"),
-        F.date_trunc("millisecond", "last_updated_at").alias("ts"), F.struct(*rows.columns).alias("value")) \
-        .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
-
-
 def publish_changes(invoices: DataFrame, items: DataFrame, home: str,
                     marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Publish rows of both tables changed since their marks to the topics under ``home``.
 
-    Per connector the largest change time is found first and the range up to it is polled
-    into its own subfolder of the topic, so records of earlier runs stay and a stopped run
-    can be repeated.  That time becomes the new mark, which stays as it is when nothing
-    changed.  ``marks`` are marks stored before ``home`` was begun; without any, both tables
-    are published whole.  Returns the records of this run, one table per topic.
+    Records are named and carry their row's change time; equal keys share a partition, with
+    the same number in both topics.  Each run appends its own subfolder to a topic, and a stopped run can be
+    repeated without giving a record a new position (see ``sources.extract.publish``).
+    ``marks`` are marks stored before ``home`` was begun; without any, both tables are
+    published whole.  Returns the records of this run, one table per topic.
     """
-    spark, published = invoices.sparkSession, []
-    store = MarkStore(spark, f"{home}/state", seed=marks)
+    store, published = MarkStore(invoices.sparkSession, f"{home}/state", seed=marks), []
     for connector, rows, record, key in (
             (INVOICE_SOURCE, invoices.select(*INVOICE_FIELDS), INVOICE_RECORD, "id"),
             (ITEM_SOURCE, item_query(invoices, items), ITEM_RECORD, "invoice_id")):
         topic = topic_for(connector)
-        path = f"{home}/topics/{topic}"
-        newest = changed_between(rows, "last_updated_at", store.resume(connector), None).agg(F.max("last_updated_at")).first()[0]
-        published.append(poll(store, connector, rows, "last_updated_at", newest, path,
-                              lambda changed: as_records(changed, topic, key, record, next_offset(spark, path))))
+
+        def as_records(changed: DataFrame, topic=topic, key=key, record=record, fields=rows.columns) -> DataFrame:
+            return changed.select(F.lit(topic).alias("topic"), "partition", "offset", F.col(key).alias("key"),
+                                  F.date_trunc("millisecond", "last_updated_at").alias("ts"), F.struct(*fields).alias("value")) \
+                .withMetadata("value", {"record_name": record, "record_namespace": "tallyline"})
+
+        published.append(publish(store, connector, rows, "last_updated_at", F.pmod(F.hash(key), F.lit(LOG_PARTITIONS)),
+                                 f"{home}/topics/{topic}", as_records))
     return published[0], published[1]
 
 
@@ -259,49 +244,51 @@ def merge_items(target: DataFrame, changes: DataFrame) -> DataFrame:
                       for f in cols])
 
 
-class VersionedTable:
-    """A table kept as numbered, complete versions in one folder (``v=<n>``).
+COPY_BUCKETS = 32
 
-    A merge writes version n+1 from version n; readers take the highest version whose
-    write finished, so a failed merge leaves the table as it was and a rerun redoes it.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+class TableCopy:
+    """A copy of a table, stored in buckets by id.  A merge rewrites only the buckets it changes."""
 
-    def versions(self) -> list[int]:
-        names = list_folder(self.spark, self.folder) or []
-        return sorted(int(n[2:]) for n in names
-                      if n.startswith("v=") and "_SUCCESS" in (list_folder(self.spark, f"{self.folder}/{n}") or []))
+    def __init__(self, spark: SparkSession, folder: str, source: DataFrame, buckets: int = COPY_BUCKETS):
+        """``source`` fills the copy the first time."""
+        self.buckets = buckets
+        self.table = PartTable(spark, folder, source.schema, "bucket")
+        if not self.table.slots():
+            self.table.replace(self._placed(source), list(range(buckets)))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/v={self.versions()[-1]}")
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash("id"), F.lit(self.buckets)).cast("long"))
 
-    def write_version(self, df: DataFrame) -> DataFrame:
-        n = (self.versions() or [-1])[-1] + 1
-        df.write.mode("overwrite").parquet(f"{self.folder}/v={n}")
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
+
+    def merge(self, changes: DataFrame, up_to_date: Column, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Merge rows into the copy and return it.
+
+        ``up_to_date`` says of a stored row ``t`` and a change ``c`` with the same id that the change adds
+        nothing.  ``merged`` combines the stored rows of some buckets with their changes.
+        """
+        new = self._placed(changes).alias("c").join(self.read().alias("t"), (F.col("t.id") == F.col("c.id")) & up_to_date, "left_anti")
+        touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+        if touched:
+            self.table.replace(self._placed(merged(self.table.read(touched).drop("bucket"), new.drop("bucket"))), touched)
         return self.read()
 
-    def merge(self, merged_with) -> DataFrame:
-        return self.write_version(merged_with(self.read()))
-
 
 def invoice_table_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep a copy of the invoice table in sync by merging the invoice change records."""
-    table = VersionedTable(spark, table_dir or new_run_dir(spark, "invoice-copy"))
-    if not table.versions():
-        table.write_version(read_table(spark, tables_dir, "invoice").select(*INVOICE_FIELDS))
-    changes = winning_changes(read_table(spark, tables_dir, "invoice_events"), INVOICE_FIELDS)
-    return table.merge(lambda current: merge_invoices(current, changes))
+    copy = TableCopy(spark, table_dir or new_run_dir(spark, "invoice-copy"), read_table(spark, tables_dir, "invoice").select(*INVOICE_FIELDS))
+    return copy.merge(winning_changes(read_table(spark, tables_dir, "invoice_events"), INVOICE_FIELDS),
+                      F.col("t.last_updated_at") >= F.col("c.last_updated_at"), merge_invoices)
 
 
 def invoice_item_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep a copy of the item table in sync by merging the item change records."""
-    table = VersionedTable(spark, table_dir or new_run_dir(spark, "item-copy"))
-    if not table.versions():
-        table.write_version(read_table(spark, tables_dir, "invoice_item").select("id", "invoice_id", "name"))
-    changes = winning_changes(read_table(spark, tables_dir, "item_events"), ITEM_FIELDS)
-    return table.merge(lambda current: merge_items(current, changes))
+    columns = ["id", "invoice_id", "name"]
+    copy = TableCopy(spark, table_dir or new_run_dir(spark, "item-copy"), read_table(spark, tables_dir, "invoice_item").select(*columns))
+    return copy.merge(winning_changes(read_table(spark, tables_dir, "item_events"), ITEM_FIELDS).select(*columns),
+                      (F.col("t.invoice_id") == F.col("c.invoice_id")) & (F.col("t.name") == F.col("c.name")), merge_items)
 
 
 # ------------------------------------------------------------------- groups and names

@@ -72,3 +72,9 @@ def list_folder(spark: SparkSession, path: str) -> list[str] | None:
     if not files.exists(folder):
         return None
     return [f.getPath().getName() for f in files.listStatus(folder)]
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` has named for this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

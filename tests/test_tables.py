@@ -1,12 +1,14 @@
+import datetime as dt
 import unicodedata
 
 import pytest
 
 from tallyline.functions.text import normal_name
 from tallyline.plans import tables as tb
-from tallyline.sources.extract import hex_splits, range_conditions
+from tallyline.sources.extract import MarkStore, equal_cuts, poll, range_conditions, table_scan
 from tests.helpers import assert_same, duck, tables_dir
 
+AT = lambda second: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
 SCALES = ["sf0.01", "odd"]
 
 CASES = [
@@ -65,7 +67,6 @@ def test_upsert_is_idempotent(spark, tmp_path):
 
 
 def test_marks_advance_and_ranges_do_not_overlap(spark, tmp_path):
-    import datetime as dt
     tdir = tables_dir("sf0.01")
     state = str(tmp_path / "extract")
     cut = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -80,7 +81,6 @@ def test_marks_advance_and_ranges_do_not_overlap(spark, tmp_path):
 
 def test_stopped_poll_is_finished_first(spark, tmp_path):
     """A run stops after writing a range; the next one has a later bound and finds each row once."""
-    import datetime as dt
     from tallyline.sources import extract
     at = lambda s, us=0: dt.datetime(2026, 1, 1, 0, 0, s, us, tzinfo=dt.timezone.utc)
     rows = spark.createDataFrame([(i, at(i // 4, 250_000 * (i % 4))) for i in range(40)], "id int, changed timestamp")
@@ -96,6 +96,70 @@ def test_stopped_poll_is_finished_first(spark, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(40))
 
 
+def files_in(folder):
+    return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file() and not p.name.startswith(".")}
+
+
+def test_idle_polls_leave_no_files(spark, tmp_path):
+    rows = spark.createDataFrame([(1, AT(0))], "id int, changed timestamp")
+    store = MarkStore(spark, f"{tmp_path}/state")
+    assert poll(store, "s", rows, "changed", AT(1), f"{tmp_path}/topic").count() == 1
+    poll(store, "s", rows, "changed", AT(2), f"{tmp_path}/topic")
+    before = set(files_in(tmp_path))
+    for second in range(3, 40):
+        assert poll(store, "s", rows, "changed", AT(second), f"{tmp_path}/topic").count() == 0
+    assert set(files_in(tmp_path)) == before
+    assert MarkStore(spark, f"{tmp_path}/state").resume("s") == AT(39)
+
+
+def test_stopped_publication_keeps_its_positions(spark, tmp_path, monkeypatch):
+    """A run stops between writing its records and storing its mark; more rows have changed when it is repeated."""
+    invoices = [(f"i{n}", "c", AT(0), AT(n // 3)) for n in range(60)]
+    items = spark.createDataFrame([(f"t{n}", f"i{n % 60}", "n") for n in range(200)], "id string, invoice_id string, name string")
+    table = lambda rows: spark.createDataFrame(rows, "id string, code string, created_at timestamp, last_updated_at timestamp")
+    tb.publish_changes(table(invoices[:30]), items, str(tmp_path))
+    store_mark = MarkStore.store_mark
+    monkeypatch.setattr(MarkStore, "store_mark", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        tb.publish_changes(table(invoices[:50]), items, str(tmp_path))
+    monkeypatch.setattr(MarkStore, "store_mark", store_mark)
+    topic = f"{tmp_path}/topics/source-mysql-invoice"
+    place = lambda: {(r.partition, r.offset): r.key for r in spark.read.parquet(topic).collect()}
+    stopped = place()
+    assert len(stopped) == 50
+    tb.publish_changes(table(invoices), items.repartition(7), str(tmp_path))
+    assert len(place()) == 60 and stopped.items() <= place().items()
+    for partition in range(6):
+        offsets = sorted(o for p, o in place() if p == partition)
+        assert offsets == list(range(len(offsets)))
+
+
+@pytest.mark.parametrize("parts", [1, 4, 50])
+def test_table_scan_in_any_number_of_ranges(spark, parts):
+    tdir = tables_dir("sf0.01")
+    assert_same(tb.jdbc_table_scan(spark, tdir, parts), duck(tdir), tb.TABLE_SCAN_SQL)
+    rows = spark.createDataFrame([(i if i % 9 else None,) for i in range(5000)], "n int")
+    cuts = equal_cuts(rows, "n", parts)
+    sizes = [rows.where(c).count() for c in range_conditions("n", cuts)]
+    assert len(sizes) == parts and sum(sizes) == 5000 == table_scan(rows, "n", cuts).count()
+    assert max(sizes[1:], default=0) <= 5000 / parts + 5
+    assert equal_cuts(rows.where("n IS NULL"), "n", parts) == []
+
+
+def test_merge_rewrites_only_changed_buckets(spark, tmp_path):
+    source = spark.createDataFrame([(f"i{n}", "old", AT(0), AT(0)) for n in range(300)],
+                                   "id string, code string, created_at timestamp, last_updated_at timestamp")
+    copy = tb.TableCopy(spark, str(tmp_path), source, buckets=8)
+    newer = tb.F.col("t.last_updated_at") >= tb.F.col("c.last_updated_at")
+    before = {name: data for name, data in files_in(tmp_path).items() if "bucket=" in name}
+    change = spark.createDataFrame([("i7", "new", AT(0), AT(1)), ("i8", "stale", AT(0), AT(0))], source.schema)
+    for _ in range(3):
+        rows = {r.id: r.code for r in copy.merge(change, newer, tb.merge_invoices).collect()}
+        assert len(rows) == 300 and {i for i, code in rows.items() if code != "old"} == {"i7"}
+        after = {name: data for name, data in files_in(tmp_path).items() if "bucket=" in name}
+        assert before.items() <= after.items() and len({name.split("/")[2] for name in after.keys() - before.keys()}) == 1
+
+
 def test_second_publication_keeps_the_first(spark, tmp_path):
     tdir, base = tables_dir("sf0.001"), str(tmp_path)
     first = tb.tables_to_topics(spark, tdir, base).count()
@@ -116,6 +180,6 @@ def test_long_chain_is_one_component(spark):
 def test_range_conditions_meet_each_value_once(spark):
     values = [None, "", "0", "3fff", "4000", "7", "8000", "a'b", "c000", "zz"]
     ids = spark.createDataFrame([(v,) for v in values], "id string")
-    for splits in ([], ["5"], ["a'b", "4000", "4000"], hex_splits(4)):
+    for splits in ([], ["5"], ["a'b", "4000", "4000"], ["4000", "8000", "c000"]):
         met = [r.id for c in range_conditions("id", splits) for r in ids.where(c).collect()]
         assert sorted(met, key=str) == sorted(values, key=str)
