@@ -13,17 +13,17 @@ of the next layer, which is spread over tasks in the same way.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import sha256
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.samples import fold_of
 from tallyline.llm.staging import staged
+from tallyline.operators.ordering import join_nulls, numbered
+from tallyline.session import new_run_dir
 from tallyline.sources.tables import read_table
 
 FANOUT = 8
@@ -75,25 +75,8 @@ def copied_ancestors(node: str, path: list[str]) -> list[str]:
     return copies
 
 
-def _join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Inner join in which nulls are equal."""
-    right = right.withColumnsRenamed({c: f"_{c}" for c in on})
-    return left.join(right, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on])).drop(*[f"_{c}" for c in on])
-
-
 def _numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Number the rows of each group from 0 (``position``) and add the group's size ``n``.
-
-    Rows are sorted over all tasks; only one row for each group and sorted partition is counted on.
-    """
-    rows = staged(rows.orderBy(*group, *order).withColumn("at", F.monotonically_increasing_id()), "manifest_order") \
-        .withColumn("part", F.shiftright("at", 33))
-    whole = Window.partitionBy(*group)
-    runs = rows.groupBy(*group, "part").agg(F.min("at").alias("low"), F.count("*").alias("size")).select(
-        *group, "part", "low", (F.sum("size").over(whole.orderBy("part")) - F.col("size")).alias("before"),
-        F.sum("size").over(whole).alias("n"))
-    return _join(rows, runs, [*group, "part"]).withColumn("position", F.col("before") + F.col("at") - F.col("low")) \
-        .drop("at", "part", "low", "before")
+    return numbered(rows, group, order, new_run_dir(rows.sparkSession, "llm/manifest_order"))
 
 
 def _blocks(nodes: DataFrame, height: int) -> DataFrame:
@@ -132,7 +115,7 @@ def _with_upper_paths(blocks: DataFrame, largest: int, height: int) -> DataFrame
     """Add to each block its tree's root as ``top`` and the siblings above the block as ``path``."""
     upper = blocks.select("tree", F.col("block").alias("position"), F.ceil(F.col("n") / FANOUT ** height).alias("n"), F.col("root").alias("digest"))
     above = _paths(upper, -(-largest // FANOUT ** height), height).withColumnsRenamed({"position": "block", "root": "top"})
-    return _join(blocks, above, ["tree", "block"])
+    return join_nulls(blocks, above, ["tree", "block"])
 
 
 def build_manifest(documents: DataFrame, columns: list[str], group: str, key: str, changed: Column | None = None,
@@ -158,7 +141,7 @@ def build_manifest(documents: DataFrame, columns: list[str], group: str, key: st
     roots = blocks.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("top").alias("digest"))
     groups = _numbered(roots, [], ["group"])
     names = groups.select("group", "position")
-    over = _join(names, _paths(groups.drop("group"), groups.count(), height).drop("tree"), ["position"]) \
+    over = join_nulls(names, _paths(groups.drop("group"), groups.count(), height).drop("tree"), ["position"]) \
         .select(F.col("group").alias("tree"), F.col("root").alias("over"), F.col("path").alias("last"))
     kind = documents.schema[key].dataType.simpleString()
 
@@ -175,7 +158,7 @@ def build_manifest(documents: DataFrame, columns: list[str], group: str, key: st
                      pa.array(paths, pa.list_(pa.string())), pa.array(versions, pa.list_(pa.string()))],
                     [key, "leaf", "subroot", "root", "path", "version"])
 
-    return _join(blocks, over, ["tree"]).mapInArrow(
+    return join_nulls(blocks, over, ["tree"]).mapInArrow(
         run, f"`{key}` {kind}, leaf string, subroot string, root string, path array<string>, version array<string>")
 
 
@@ -191,5 +174,5 @@ def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = build_manifest(read_table(spark, tables_dir, "documents"), columns, "lang", "doc_id",
                               F.when(fold_of(F.col("doc_id"), 3) == 0, altered))
     folded = F.element_at("version", -1)
-    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path", "").cast("binary"), 256).alias("proof_sha256"),
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(F.arrayjoin_nulls("path", "").cast("binary"), 256).alias("proof_sha256"),
                            folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
