@@ -78,3 +78,34 @@ def numbered(rows: DataFrame, group: list[str], order: list[str], folder: str) -
         F.sum("size").over(whole).alias("n"))
     return join_nulls(rows, runs, [*group, "part"]).withColumn("position", F.col("before") + F.col("at") - F.col("low")) \
         .drop("at", "part", "low", "before")
+
+
+def offset_ranges(records: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Which offsets of each topic partition occur, as ranges without gaps: ``topic, partition, lo, hi``.
+
+    ``records`` holds each position once.
+    """
+    chunk = F.floor(F.col("offset") / chunk_size)
+    rank = F.row_number().over(Window.partitionBy("topic", "partition", "chunk").orderBy("offset"))
+    runs = records.select("topic", "partition", "offset", chunk.alias("chunk")).withColumn("run", F.col("offset") - rank)
+    return merge_ranges(runs.groupBy("topic", "partition", "chunk", "run").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")))
+
+
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Join ranges of one topic partition that overlap or follow each other."""
+    by_start = Window.partitionBy("topic", "partition").orderBy("lo", "hi")
+    reached = F.max("hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("lo") > reached + 1, F.lit(True)).cast("long")
+    return ranges.select("topic", "partition", "lo", "hi", begins.alias("begins")) \
+        .withColumn("run", F.sum("begins").over(by_start)).groupBy("topic", "partition", "run") \
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("run")
+
+
+def outside_ranges(records: DataFrame, ranges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Records whose position lies in none of the ranges.  Each record meets only the ranges near it."""
+    records = records.withColumn("_chunk", F.floor(F.col("offset") / chunk_size))
+    near = records.select("topic", "partition", "_chunk").distinct().join(ranges, ["topic", "partition"]) \
+        .where((F.col("hi") >= F.col("_chunk") * chunk_size) & (F.col("lo") < (F.col("_chunk") + 1) * chunk_size))
+    same = [F.col(f"r.{c}") == F.col(f"n.{c}") for c in ("topic", "partition", "_chunk")]
+    return records.alias("r").join(near.alias("n"), reduce(and_, same) & F.col("r.offset").between(F.col("n.lo"), F.col("n.hi")), "left_anti") \
+        .drop("_chunk")

@@ -1,6 +1,6 @@
 """The invoice event log kept current from both change topics, however late records arrive.
 
-Every micro-batch appends its records to the job's own state folder.  It then rebuilds, with
+Every micro-batch adds its records to the job's own state.  It then rebuilds, with
 the batch definition of the documents and from all records stored so far, only those windows
 that the new records can change.  No watermark is involved, so lateness drops nothing.  A
 retried batch overwrites what it wrote before.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from tallyline.plans.event_log import build_documents
 from tallyline.schemas import (DOCUMENT_VALUE, INVOICE_EVENT, INVOICE_FIELDS, INVOICE_VALUE, ITEM_EVENT, ITEM_FIELDS,
                                ITEM_VALUE, OUTPUT_TOPIC)
 from tallyline.session import new_run_dir
+from tallyline.sources.stored import PartTable
 from tallyline.sources.tables import stream_path
 from tallyline.sources.topics import read_topic_stream, valid_records
 
 FILES_PER_BATCH = 1000
+RECENT_BATCHES = 20  # batches that are merged into their days together
 ENVELOPE = ["topic", "partition", "offset", "key", "ts"]
 
 STATE_SCHEMA = T.StructType([
@@ -35,7 +38,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("invoice", INVOICE_VALUE),
     T.StructField("item", ITEM_VALUE),
     T.StructField("second", T.LongType()),
-    T.StructField("day", T.LongType()),
     T.StructField("batch", T.LongType()),
 ])
 
@@ -64,6 +66,13 @@ def both_topics(invoices: DataFrame, items: DataFrame) -> DataFrame:
     return inv.unionByName(itm).withColumn("second", second).withColumn("day", day_of(F.col("second")))
 
 
+def all_documents(stored: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
+    """``key, window_start, value`` of every document that stored records make."""
+    invoices = stored.where("invoice IS NOT NULL").select(*ENVELOPE, F.col("invoice").alias("value"))
+    items = stored.where("item IS NOT NULL").select(*ENVELOPE, F.col("item").alias("value"))
+    return build_documents(invoices, items, bound_ms=bound_ms).select("key", "window_start", F.struct(*DOCUMENT_VALUE.names).alias("value"))
+
+
 def changed_documents(new: DataFrame, stored: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
     """Documents of the windows that ``new`` records can change, built from all ``stored`` ones.
 
@@ -77,24 +86,52 @@ def changed_documents(new: DataFrame, stored: DataFrame, bound_ms: int = JOIN_BO
 
     needed = seconds_around(2 * reach).withColumn("day", day_of(F.col("second")))
     around = stored.join(needed, ["key", "second", "day"], "left_semi")
-    invoices = around.where("invoice IS NOT NULL").select(*ENVELOPE, F.col("invoice").alias("value"))
-    items = around.where("item IS NOT NULL").select(*ENVELOPE, F.col("item").alias("value"))
-    docs = build_documents(invoices, items, bound_ms=bound_ms) \
-        .select("key", "window_start", F.struct(*DOCUMENT_VALUE.names).alias("value"))
+    docs, invoices = all_documents(around, bound_ms), around.where("invoice IS NOT NULL")
     own_windows = invoices.select("key", second_window_start("ts", 1000).alias("window_start")).distinct()
     touched = seconds_around(reach).select("key", F.timestamp_seconds("second").alias("window_start"))
     return docs.join(own_windows, ["key", "window_start"], "full").join(touched, ["key", "window_start"], "left_semi")
 
 
+class StoredRecords:
+    """All records a job has received, in one part for each day of record time.
+
+    A batch first lies in one of ``recent`` places; when all are full, their records are merged
+    into their days.  The number of files follows the days, not the batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, recent: int):
+        self.spark, self.folder, self.places = spark, folder, recent
+        self.days = PartTable(spark, f"{folder}/days", STATE_SCHEMA, "day")
+
+    def _recent(self, through: int) -> DataFrame:
+        merged = self.days.note()
+        files = self.spark.read.schema(T.StructType([*STATE_SCHEMA, T.StructField("day", T.LongType())])).parquet(f"{self.folder}/recent").drop("place")
+        return files.where((F.col("batch") > (-1 if merged is None else merged)) & (F.col("batch") <= through))
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch.  Repeating the latest one replaces it."""
+        merged = self.days.note()
+        if batch_id - 1 - (-1 if merged is None else merged) >= self.places:
+            recent = self._recent(batch_id - 1)
+            touched = [row.day for row in recent.select("day").distinct().collect()]
+            self.days.replace(self.days.read(touched).unionByName(recent), touched, note=batch_id - 1)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{self.folder}/recent/place={batch_id % self.places}")
+
+    def read(self, through: int) -> DataFrame:
+        """Records of all batches up to ``through``."""
+        return self.days.read().unionByName(self._recent(through))
+
+
 class DocumentStateJob:
     """One deployment: its topics, its state folder and its output log."""
 
     def __init__(self, spark: SparkSession, invoice_topic: str, item_topic: str, work_dir: str | None = None,
-                 files_per_batch: int = FILES_PER_BATCH):
+                 files_per_batch: int = FILES_PER_BATCH, recent_batches: int = RECENT_BATCHES):
         self.spark = spark
         self.invoice_topic, self.item_topic = invoice_topic, item_topic
         self.work_dir = (work_dir or new_run_dir(spark, "document-state")).rstrip("/")
-        self.files_per_batch = files_per_batch
+        self.files_per_batch, self.recent_batches = files_per_batch, recent_batches
 
     @property
     def output_log(self) -> str:
@@ -104,25 +141,43 @@ class DocumentStateJob:
         """Take in what the topics hold beyond the saved progress; return the run's identity.
 
         ``replay=True`` ignores saved progress: under a fresh identity it reads both topics
-        from their first record and appends every document to the same log again.
+        from their first record to their present end, and only then appends every document to the same
+        log again, each one once.  A replay that stops before leaves the log as it was.
         ``once=False`` keeps the query running.
         """
         identity = f"replay-{uuid.uuid4().hex}" if replay else "main"
         base, log, started = f"{self.work_dir}/runs/{identity}", self.output_log, time.time_ns()
+        stored = StoredRecords(self.spark, f"{base}/records", self.recent_batches)
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").partitionBy("day").parquet(f"{base}/records/batch={batch_id}")
-            stored = batch.sparkSession.read.schema(STATE_SCHEMA).parquet(f"{base}/records").where(F.col("batch") <= batch_id)
-            changed_documents(stored.where(F.col("batch") == batch_id), stored) \
-                .select(F.lit(OUTPUT_TOPIC).alias("topic"), "key", "window_start", "value", F.lit(started).alias("started")) \
+        def publish(documents: DataFrame, batch_id: int) -> None:
+            documents.select(F.lit(OUTPUT_TOPIC).alias("topic"), "key", "window_start", "value", F.lit(started).alias("started")) \
                 .write.mode("overwrite").parquet(f"{log}/run={identity}/batch={batch_id}")
 
-        records = both_topics(read_topic_stream(self.spark, self.invoice_topic, INVOICE_EVENT, self.files_per_batch),
-                              read_topic_stream(self.spark, self.item_topic, ITEM_EVENT, self.files_per_batch))
-        query = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
-        query = (query.trigger(availableNow=True) if once else query).start()
-        if once:
-            query.awaitTermination()
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            stored.add(batch, batch_id)
+            records = stored.read(batch_id)
+            publish(changed_documents(records.where(F.col("batch") == batch_id), records), batch_id)
+
+        def start(take: Callable[[DataFrame, int], None], to_end: bool) -> None:
+            records = both_topics(read_topic_stream(self.spark, self.invoice_topic, INVOICE_EVENT, self.files_per_batch),
+                                  read_topic_stream(self.spark, self.item_topic, ITEM_EVENT, self.files_per_batch))
+            query = records.writeStream.foreachBatch(take).option("checkpointLocation", f"{base}/checkpoint")
+            query = (query.trigger(availableNow=True) if to_end else query).start()
+            if to_end:
+                query.awaitTermination()
+
+        if replay:
+            read = []
+
+            def store_batch(batch: DataFrame, batch_id: int) -> None:
+                stored.add(batch, batch_id)
+                read.append(batch_id)
+
+            start(store_batch, True)
+            if read:
+                publish(all_documents(stored.read(read[-1])), read[-1])
+        if not (replay and once):
+            start(write_batch, once)
         return identity
 
     def log_records(self) -> DataFrame:

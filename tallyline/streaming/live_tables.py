@@ -1,25 +1,47 @@
 """Live copies of both source tables, kept from the change and deletion topics.
 
-Each micro-batch is reduced to one row per source row: its newest version and its latest
-deletion.  Such rows merge in any order and any number of times, so late, repeated and
-redelivered records change nothing.  An item whose invoice is missing stays stored and shows
+Each micro-batch is reduced to one row per source row, its newest version and its latest
+deletion, and merged into the stored copies.  Such rows merge in any order and any number of
+times, so late, repeated and redelivered records change nothing.  An item whose invoice is missing stays stored and shows
 up once the invoice does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.functions.columns import empty_items
-from tallyline.schemas import DELETION_EVENT, INVOICE_EVENT, INVOICE_FIELDS, ITEM_EVENT, ITEM_FIELDS
+from tallyline.schemas import DELETION_EVENT, DOCUMENT_VALUE, INVOICE_EVENT, INVOICE_FIELDS, ITEM_EVENT, ITEM_FIELDS
 from tallyline.session import new_run_dir
+from tallyline.sources.stored import PartTable, StateFile
 from tallyline.sources.tables import stream_path
 from tallyline.sources.topics import read_topic_stream, value_complete
 
 COLUMNS = ["table_name", "id", "invoice_id", "name", "code", "created_at", "last_updated_at"]
 
 
+STORED_ROW = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("version", T.StructType([
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("last_updated_at", T.TimestampType()),
+    ])),
+    T.StructField("place", T.StructType([
+        T.StructField("last_updated_at", T.TimestampType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ])),
+    T.StructField("deleted_at", T.TimestampType()),
+])
+
+
 def newest(changes: DataFrame) -> DataFrame:
     """One row per table and id: ``version`` with the greatest ``place``, latest ``deleted_at``."""
     return changes.groupBy("table_name", "id").agg(
@@ -43,28 +65,52 @@ def source_changes(invoices: DataFrame, items: DataFrame, deletions: DataFrame)
         .unionByName(removed, allowMissingColumns=True)
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets)).cast("long")
+
+
 class LiveTables:
-    """Stored state of both tables in ``home``.  ``sync`` takes in what arrived since the last
-    call, from a saved position, and a batch repeated after a stop replaces its own folder."""
+    """Stored copies of both tables and of the invoices' documents in ``home``, in buckets by id.
+
+    ``sync`` takes in what arrived since the last call, from a saved position, and rewrites only
+    the buckets that it changes.  A batch repeated after a stop changes nothing.
+    """
 
-    def __init__(self, spark: SparkSession, home: str):
-        self.spark, self.home = spark, home.rstrip("/")
+    def __init__(self, spark: SparkSession, home: str, buckets: int = 32):
+        self.spark, self.home, self.buckets = spark, home.rstrip("/"), buckets
+        self.copies = PartTable(spark, f"{self.home}/rows", STORED_ROW, "bucket")
+        self.stored_documents = PartTable(spark, f"{self.home}/documents", DOCUMENT_VALUE, "bucket")
+        self.outdated = StateFile(spark, f"{self.home}/outdated")  # buckets of documents to rebuild
 
     def sync(self, invoices: str, items: str, deletions: str, max_files_per_trigger: int | None = None) -> None:
         """Read the three topic folders (or globs) up to their present end."""
         topics = [read_topic_stream(self.spark, path, schema, max_files_per_trigger) for path, schema in (
             (invoices, INVOICE_EVENT), (items, ITEM_EVENT), (deletions, DELETION_EVENT))]
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            newest(batch).write.mode("overwrite").parquet(f"{self.home}/changes/batch={batch_id}")
-
-        source_changes(*topics).writeStream.foreachBatch(store).trigger(availableNow=True) \
+        source_changes(*topics).writeStream.foreachBatch(lambda batch, _: self._merge(newest(batch))).trigger(availableNow=True) \
             .option("checkpointLocation", f"{self.home}/progress").start().awaitTermination()
+        outdated = self.outdated.read([])
+        if outdated:
+            self.stored_documents.replace(self._documents(outdated), outdated)
+            self.outdated.write([])
+
+    def _merge(self, changes: DataFrame) -> None:
+        changes = changes.withColumn("bucket", bucket_of("id", self.buckets)).persist()
+        touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
+        before = self.copies.read(touched)
+        # A document changes with its invoice, with each of its items, and when an item leaves it.
+        versions = changes.select("table_name", "id", "version").unionByName(
+            before.join(changes, ["table_name", "id"], "left_semi").select("table_name", "id", "version"))
+        invoice = F.when(F.col("table_name") == "invoice", F.col("id")).otherwise(F.col("version.invoice_id"))
+        owners = versions.select(invoice.alias("id")).where("id IS NOT NULL").select(bucket_of("id", self.buckets).alias("bucket")).distinct()
+        self.outdated.write(sorted({*self.outdated.read([]), *[row.bucket for row in owners.collect()]}))
+        merged = newest(before.drop("bucket").unionByName(changes.drop("bucket")))
+        self.copies.replace(merged.withColumn("bucket", bucket_of("id", self.buckets)), touched)
+        changes.unpersist()
 
     def rows(self) -> DataFrame:
         """Live rows of both tables (``COLUMNS``): not deleted since their newest version, and
         for items, with a live invoice."""
-        state = newest(self.spark.read.parquet(f"{self.home}/changes"))
+        state = self.copies.read()
         live = state.where("version IS NOT NULL AND (deleted_at IS NULL OR deleted_at < version.last_updated_at)") \
             .select("table_name", "id", "version.*")
         invoices = live.where("table_name = 'invoice'")
@@ -72,13 +118,18 @@ class LiveTables:
             .join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
         return invoices.unionByName(items).select(*COLUMNS)
 
-    def documents(self) -> DataFrame:
-        """One document per live invoice with all its live items, ordered by item id."""
-        rows = self.rows()
-        items = rows.where("table_name = 'invoice_item'").groupBy(F.col("invoice_id").alias("id")) \
+    def _documents(self, buckets: list[int]) -> DataFrame:
+        """Documents of the live invoices in some buckets, with all their live items, ordered by item id."""
+        owner = F.when(F.col("table_name") == "invoice", F.col("id")).otherwise(F.col("invoice_id"))
+        rows = self.rows().withColumn("owner", owner).withColumn("bucket", bucket_of("owner", self.buckets)).where(F.col("bucket").isin(buckets))
+        items = rows.where("table_name = 'invoice_item'").groupBy("owner") \
             .agg(F.array_sort(F.collect_list(F.struct("id", "name"))).alias("items"))
-        return rows.where("table_name = 'invoice'").join(items, "id", "left").select(
-            "id", "code", F.coalesce("items", empty_items()).alias("items"), "created_at", "last_updated_at")
+        return rows.where("table_name = 'invoice'").join(items, "owner", "left").select(
+            "id", "code", F.coalesce("items", empty_items()).alias("items"), "created_at", "last_updated_at", "bucket")
+
+    def documents(self) -> DataFrame:
+        """One complete document per live invoice."""
+        return self.stored_documents.read().drop("bucket")
 
 
 def synced_tables(spark: SparkSession, tables_dir: str, home: str | None) -> LiveTables:

@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.ordering import merge_ranges, offset_ranges, outside_ranges
 from tallyline.schemas import INVOICE_EVENT, INVOICE_FIELDS, ITEM_EVENT, ITEM_FIELDS
-from tallyline.session import list_folder, new_run_dir
+from tallyline.session import new_run_dir
 from tallyline.sources.tables import stream_path
 from tallyline.sources.topics import RECORD_ID, read_topic_stream, value_complete
 
+
 def typed_records(stream: DataFrame, fields: list[str]) -> DataFrame:
     """Topic records with the value flattened and a ``valid`` flag (key and every value field set)."""
     ok = F.col("key").isNotNull() & value_complete(fields)
     return stream.select(*RECORD_ID, "key", "ts", *[F.col(f"value.{f}").alias(f) for f in fields], ok.alias("valid"))
 
 
-def append_once(stream: DataFrame, folder: str, checkpoint: str, split_by: tuple[str, ...] = (), once: bool = True):
+def append_once(stream: DataFrame, folder: str, checkpoint: str, split_by: tuple[str, ...] = (), once: bool = True,
+                as_written: Callable[[DataFrame], DataFrame] = lambda records: records):
     """Append each record of a topic to ``folder`` once, however late or often it arrives.
 
-    Every micro-batch writes its own subfolder, which a retried batch overwrites.  Copies
-    within the batch are dropped, then those whose record id an earlier batch has written;
-    copies share their record time, so only the days of the batch are looked up.
+    Every micro-batch writes its own subfolder, which a retried batch overwrites.  Copies are
+    found by position: beside the checkpoint lie the ranges of offsets seen so far in each topic
+    partition, one range for a log without gaps.  No record written before is read again.
+    ``as_written`` filters and shapes the records for storage.
     """
-    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.withColumn("day", day).dropDuplicates(RECORD_ID)
-        if list_folder(spark, folder):
-            seen = spark.read.schema(fresh.schema.add("batch", "long")).parquet(folder).where(F.col("batch") < batch_id)
-            fresh = fresh.join(seen.select(*RECORD_ID, "day"), [*RECORD_ID, "day"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy(*split_by, "day").parquet(f"{folder}/batch={batch_id}")
+        ranges = f"{checkpoint.rstrip('/')}-offsets/slot="
+        fresh, spark = batch.dropDuplicates(RECORD_ID), batch.sparkSession
+        seen = offset_ranges(fresh)
+        if batch_id:  # what the batch before stored; the other slot may hold a stopped run of this batch
+            earlier = spark.read.schema(seen.schema).parquet(f"{ranges}{(batch_id - 1) % 2}")
+            fresh, seen = outside_ranges(fresh, earlier), merge_ranges(seen.unionByName(earlier))
+        writer = as_written(fresh).write.mode("overwrite")
+        (writer.partitionBy(*split_by) if split_by else writer).parquet(f"{folder}/batch={batch_id}")
+        seen.coalesce(1).write.mode("overwrite").parquet(f"{ranges}{batch_id % 2}")
 
     query = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     query = (query.trigger(availableNow=True) if once else query).start()
@@ -41,7 +48,7 @@ def append_once(stream: DataFrame, folder: str, checkpoint: str, split_by: tuple
 
 
 def appended(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
-    """The records in a folder written by ``append_once`` from a stream shaped as ``like``."""
+    """The records in a folder written by ``append_once`` in the form of ``like``."""
     return spark.read.schema(like.schema).parquet(folder)
 
 
@@ -60,6 +67,9 @@ def keyed_stream_sink(spark: SparkSession, topic_glob: str, topic_dir: str, chec
     """One run of the invoice sink: append the valid records that the source topic holds now to
     ``topic_dir``.  Called again with the same checkpoint it continues where it stopped."""
     typed = typed_records(read_topic_stream(spark, topic_glob, INVOICE_EVENT, files_per_batch), INVOICE_FIELDS)
-    records = typed.where("valid").select(*RECORD_ID, "key", "ts", F.struct(*INVOICE_FIELDS).alias("value"))
-    append_once(records, topic_dir, checkpoint)
-    return appended(spark, topic_dir, records).select("key", "ts", "value.*")
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return rows.where("valid").select(*RECORD_ID, "key", "ts", F.struct(*INVOICE_FIELDS).alias("value"))
+
+    append_once(typed, topic_dir, checkpoint, as_written=as_records)
+    return appended(spark, topic_dir, as_records(typed)).select("key", "ts", "value.*")

@@ -8,9 +8,11 @@ import pytest
 
 from tallyline.plans import event_log as ev
 from tallyline.plans import topics as tp
-from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT
+from tallyline.schemas import INVOICE_EVENT, ITEM_EVENT, ITEM_FIELDS
+from tallyline.sources.stored import StateFile
 from tallyline.sources.tables import stream_path
-from tallyline.streaming import counts, document_state, event_log_stream, sinks
+from tallyline.sources.topics import read_topic_stream
+from tallyline.streaming import counts, document_state, event_log_stream, late_records, sinks
 from tests.helpers import assert_same, duck, spark_rows, tables_dir
 
 
@@ -68,6 +70,8 @@ def test_late_files_and_a_restart_leave_the_batch_documents(spark, tmp_path):
     assert spark_rows(job.documents()) == want
     assert job.log_records().select("batch").distinct().count() == 4
     replay = job.run(replay=True)
+    published = job.log_records().where(document_state.F.col("run") == replay)
+    assert published.count() == sum(want.values()) and published.select("batch").distinct().count() == 1
     assert spark_rows(job.documents(replay)) == want == spark_rows(job.documents("main"))
 
 
@@ -96,3 +100,76 @@ def test_late_files_lose_nothing(spark, tmp_path):
     for _ in range(2):
         got = sinks.keyed_stream_sink(spark, f"{late}/invoice_events.parquet", str(tmp_path / "c"), str(tmp_path / "ck"), 1)
         assert_same(got, con, tp.VALID_INVOICE_RECORDS_SQL)
+
+
+def in_offset_order(tdir, folder, files):
+    """The item topic as a log delivers it, cut into files at any offset, with copies at the cuts."""
+    rows = pq.read_table(f"{tdir}/item_events.parquet").sort_by([("offset", "ascending")])
+    folder.mkdir(parents=True)
+    size = -(-len(rows) // files)
+    for i in range(files):
+        pq.write_table(rows.slice(max(0, i * size - 20 * (i > 0)), size + 20), folder / f"part-{i:03}.parquet")
+        os.utime(folder / f"part-{i:03}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def test_sink_reads_no_earlier_records(spark, tmp_path):
+    """Of 50 batches, each knows the earlier ones by one range of offsets for each log partition."""
+    topic = in_offset_order(tables_dir("sf0.001"), tmp_path / "topic", 50)
+    late = [topic / f"part-{i:03}.parquet" for i in (7, 8, 30)]
+    held = [(path, path.read_bytes()) for path in late]
+    for path in late:
+        path.unlink()
+    stream = sinks.typed_records(read_topic_stream(spark, str(topic), ITEM_EVENT, 1), ITEM_FIELDS)
+    folder, checkpoint = tmp_path / "out", str(tmp_path / "checkpoint")
+    sinks.append_once(stream, str(folder), checkpoint)
+    first = {path: path.read_bytes() for path in (folder / "batch=0").glob("*.parquet")}
+    for path in first:
+        path.write_bytes(b"unreadable while the late files arrive")
+        (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+    for path, data in held:
+        path.write_bytes(data)
+    sinks.append_once(stream, str(folder), checkpoint)
+    for path, data in first.items():
+        path.write_bytes(data)
+    assert len(list(folder.glob("batch=*"))) == 50
+    ranges = spark.read.parquet(f"{checkpoint}-offsets/slot=1")
+    assert ranges.count() == ranges.select("partition").distinct().count() <= 6
+    got = sinks.appended(spark, str(folder), stream).select("partition", "offset", "key", "ts", *ITEM_FIELDS, "valid")
+    assert_same(got, duck(tables_dir("sf0.001")), tp.TYPED_ITEM_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_late_records_do_not_depend_on_batches(spark, tmp_path, files):
+    tdir = tables_dir("sf0.001")
+    topic = in_offset_order(tdir, tmp_path / "topic", files)
+    last = sorted(topic.iterdir())[-1]
+    data = last.read_bytes()
+    if files > 1:  # the last file arrives after a restart
+        last.unlink()
+        late_records.mark_late_records(spark, str(topic), str(tmp_path / "job"), files_per_batch=1)
+        last.write_bytes(data)
+    got = late_records.mark_late_records(spark, str(topic), str(tmp_path / "job"), files_per_batch=1)
+    assert_same(got, duck(tdir), tp.LATE_ITEM_RECORDS_SQL)
+
+
+def test_stored_records_follow_days_and_survive_a_stopped_merge(spark, tmp_path, monkeypatch):
+    day = lambda n: dt.datetime(2026, 1, 1 + n % 2, tzinfo=dt.timezone.utc)
+    batch = lambda n: document_state.both_topics(
+        spark.createDataFrame([("p", 0, n, f"k{n}", day(n), (f"k{n}", "c", day(n), day(n)))], INVOICE_EVENT),
+        spark.createDataFrame([], ITEM_EVENT))
+    store = document_state.StoredRecords(spark, str(tmp_path), recent=3)
+    for n in range(6):
+        store.add(batch(n), n)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(StateFile, "write", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            store.add(batch(6), 6)
+    assert sorted(r.offset for r in store.read(5).collect()) == list(range(6))
+    counts = []
+    for n in range(6, 20):
+        store.add(batch(n), n)
+        store.add(batch(n), n)  # a repeated batch
+        assert sorted(r.offset for r in store.read(n).collect()) == list(range(n + 1))
+        counts.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert max(counts[5:]) <= 2 * 2 * 4 + 3 * 8
