@@ -29,7 +29,7 @@ from tallyline.sources.tables import read_table
 BLOCK_TOKENS = 1_000_000  # a block ends with the document that reaches this size
 REMEMBERED_PARTS = 300_000  # about 60 MB in each worker process
 
-BLOCK_COLUMNS = "tokens long, lanes int, words binary, states binary, positions array<long>, checksums array<long>"
+BLOCK_COLUMNS = "before long, tokens long, lanes int, words binary, states binary, positions array<long>, checksums array<long>"
 
 
 def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -109,19 +109,18 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = FrequencyTable(counts)
-        keys, sizes, ids = [], [], []
+        keys, sizes, ids, written, held = [], [], [], 0, 0
 
         def block() -> pa.RecordBatch:
             documents, coded = pa.concat_arrays(keys), encode(np.concatenate(ids), table)
             lists = [pa.array(np.concatenate(sizes)), pa.array(coded.positions), pa.array(coded.checksums)]
             return pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (documents, lists[0])]
-                + [pa.array([coded.tokens]), pa.array([coded.lanes], pa.int32()), pa.array([coded.words.tobytes()]),
+                + [pa.array([written]), pa.array([coded.tokens]), pa.array([coded.lanes], pa.int32()), pa.array([coded.words.tobytes()]),
                    pa.array([coded.states.tobytes()])]
                 + [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists[1:]],
-                ["keys", "sizes", "tokens", "lanes", "words", "states", "positions", "checksums"])
+                ["keys", "sizes", "before", "tokens", "lanes", "words", "states", "positions", "checksums"])
 
-        held = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -137,7 +136,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, k
                 row = last
                 if held >= BLOCK_TOKENS:
                     yield block()
-                    keys, sizes, ids, held = [], [], [], 0
+                    keys, sizes, ids, written, held = [], [], [], written + held, 0
         if held:
             yield block()
 
@@ -159,23 +158,21 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
         table = FrequencyTable(counts)
         for batch in batches:
             for i in range(batch.num_rows):
-                keys, sizes, tokens, lanes, words, states, positions, checksums, block = (c[i] for c in batch.columns)
+                keys, sizes, before, tokens, lanes, words, states, positions, checksums, part = (c[i] for c in batch.columns)
                 coded = Block(tokens.as_py(), lanes.as_py(), np.frombuffer(words.as_buffer(), np.uint32),
                               np.frombuffer(states.as_buffer(), np.uint64).reshape(-1, lanes.as_py()),
                               positions.values.to_numpy(), checksums.values.to_numpy())
                 bounds = np.concatenate(([0], np.cumsum(sizes.values.to_numpy())))
                 yield pa.RecordBatch.from_arrays(
-                    [keys.values, pa.array(np.full(len(bounds) - 1, block.as_py())), pa.array(bounds[:-1]),
-                     _binary(decode(coded, table).astype("<u4"), bounds * 4)], [key, "block", "at", "ids"])
-
-    documents = blocks.select("keys", "sizes", "tokens", "lanes", "words", "states", "positions", "checksums", "block") \
-        .mapInArrow(run, f"`{key}` {kind}, block long, at long, ids binary")
-    sizes = blocks.select("block", "tokens", F.shiftright("block", 33).alias("part"))
-    parts = sizes.groupBy("part").agg(F.sum("tokens").alias("size")).select(
-        "part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    first = sizes.join(parts, "part").select("block", (F.col("before") - F.col("tokens") + F.sum("tokens").over(
-        Window.partitionBy("part").orderBy("block"))).alias("first"))
-    return documents.join(first, "block").select(key, (F.col("first") + F.col("at")).alias("start"), "ids")
+                    [keys.values, pa.array(np.full(len(bounds) - 1, part.as_py())), pa.array(before.as_py() + bounds[:-1]),
+                     _binary(decode(coded, table).astype("<u4"), bounds * 4)], [key, "part", "at", "ids"])
+
+    part = F.shiftright("block", 33).alias("part")  # the sorted partition that a block was written from
+    documents = blocks.select("keys", "sizes", "before", "tokens", "lanes", "words", "states", "positions", "checksums", part) \
+        .mapInArrow(run, f"`{key}` {kind}, part long, at long, ids binary")
+    parts = blocks.select("tokens", part).groupBy("part").agg(F.sum("tokens").alias("size")).select(
+        "part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("first"))
+    return documents.join(F.broadcast(parts), "part").select(key, (F.col("first") + F.col("at")).alias("start"), "ids")
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
