@@ -30,6 +30,7 @@ from tallyline.sources.tables import read_table
 
 # Pairs with at least this share of all links are looked up in each task; at most 1 / share of them exist.
 FREQUENT_SHARE = 2e-6
+SLICE_BYTES = 4_000_000
 REMEMBERED_PARTS = 150_000  # about 80 MB in each worker process
 
 
@@ -172,6 +173,19 @@ def _ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, kind, bounds[-1])[bounds[0]:].astype(np.int64), bounds - bounds[0]
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str = "pairs") -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``SLICE_BYTES`` in a binary column, or of a single row."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values, row = batch.column(column), 0
+        ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
+        while row < batch.num_rows:
+            last = max(int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1, row + 1)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 def count_links(linked: DataFrame, first: str, second: str) -> DataFrame:
     """How often ids are linked in all of ``linked_tokens``: ``a, b, links, same_bytes``."""
     kind = id_type(first, second)
@@ -184,11 +198,10 @@ def count_links(linked: DataFrame, first: str, second: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(links), pa.array(np.full(len(a), equal))],
                                               ["a", "b", "links", "same_bytes"])
 
-        for batch in batches:
-            if batch.num_rows:
-                exact += np.bincount(_ids(batch.column(0), kind)[0], minlength=len(exact))
-                codes, links = np.unique(_codes(_ids(batch.column(1), kind)[0]), return_counts=True)
-                yield rows(codes >> 32, codes & 0xFFFFFFFF, links, False)
+        for batch in _slices(batches):
+            exact += np.bincount(_ids(batch.column(0), kind)[0], minlength=len(exact))
+            codes, links = np.unique(_codes(_ids(batch.column(1), kind)[0]), return_counts=True)
+            yield rows(codes >> 32, codes & 0xFFFFFFFF, links, False)
         a = np.flatnonzero(exact)
         yield rows(a, same[a], exact[a], True)
 
@@ -242,9 +255,7 @@ def align(documents: DataFrame, first: str, second: str, key: str = "doc_id", te
         def per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[bounds])
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             exact, exact_bounds = _ids(batch.column(1), kind)
             pairs, bounds = _ids(batch.column(2), kind)
             codes, bounds = _codes(pairs), bounds // 2
