@@ -193,16 +193,18 @@ def _key_counts(ev: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
 
 
-def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Keys of the item log holding at least ``share`` of its records.
+def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01, tracked: int = 50_000) -> DataFrame:
+    """Keys of the item log holding at least ``share`` of its records, with estimated counts.
 
-    Counts are partial-aggregated before the shuffle, so a hot key costs one row per task;
-    the totals, one row per topic, are broadcast.
+    A mergeable frequent-items sketch counts all keys in one pass.  It tracks up to ``tracked``
+    keys, so its memory does not grow with the number of keys, and a count is off by at most about
+    5 / ``tracked`` of all records.  Keys within that error of the share are reported too.
     """
-    counts = _key_counts(_events(spark, tables_dir, "item_events"))
-    totals = counts.groupBy("topic").agg(F.sum("records").alias("_n"))
-    return counts.join(F.broadcast(totals), "topic").where(F.col("records") >= F.col("_n") * F.lit(share)) \
-        .select("key", F.col("records").alias("est_records"))
+    records = unique_records(_events(spark, tables_dir, "item_events")).where("key IS NOT NULL")
+    most = int(1 / share) + 1  # no more keys can hold the share
+    found = records.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(key, {most}, {tracked})").alias("keys"))
+    return found.select("n", F.inline("keys").alias("key", "est_records")) \
+        .where(F.col("est_records") >= F.col("n") * F.lit(share - 5 / tracked)).select("key", "est_records")
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
