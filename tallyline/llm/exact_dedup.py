@@ -3,7 +3,7 @@
 The index is a table of text digests, bucketed and sorted by digest.  New documents are
 reduced to one row per digest, the digests that the index already holds are removed by a
 sort-merge anti-join that reads the buckets without shuffling them, and the rest is
-appended.  Running the same batch again appends nothing.
+appended.  Running the same batch again appends nothing and keeps the same rows.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ class DigestIndex:
 
         Texts are equal when all their characters are; null counts as empty.  Of equal new
         texts the row with the largest key stays, and exactly one of rows that repeat that
-        key; texts that the index held before are all dropped.  Returns ``key, holder,
+        key; texts that the index held before are dropped, unless this row is the one that it
+        holds, as when a stopped job repeats its batch.  Returns ``key, holder,
         group_size, kept, digest``, one row for each row of the batch.  Other columns are
         not read, and an empty batch gives an empty result.
         """
@@ -52,7 +53,7 @@ class DigestIndex:
         groups = staged(rows.groupBy("digest").agg(
             F.max(F.struct("key", "row")).alias("last"), F.count("*").alias("group_size"))
             .join(self.rows().hint("merge"), "digest", "left")
-            .select("digest", "group_size", F.col("holder").isNull().alias("new"),
+            .select("digest", "group_size", (F.col("holder").isNull() | (F.col("holder") == F.col("last.key"))).alias("new"),
                     F.coalesce("holder", "last.key").alias("holder"), F.col("last.row").alias("last_row")), "digest_groups")
         groups.where("new").select("digest", "holder").hint("merge") \
             .join(self.rows().hint("merge"), "digest", "left_anti") \

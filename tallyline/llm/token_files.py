@@ -98,7 +98,7 @@ def _frequencies(spark: SparkSession, path: str) -> np.ndarray:
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Tokenise all documents and write them to the new folder ``path`` in order of their key.
 
-    Null keys come first and rows that share a key are ordered by their ids.  Other columns are
+    Null keys come first and rows that share a key by a hash of their ids.  Other columns are
     not read.  An empty table gives files without blocks.
     """
     spark = documents.sparkSession
@@ -141,7 +141,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int, k
             yield block()
 
     kind = documents.schema[key].dataType.simpleString()
-    tokens.orderBy(key, "ids").mapInArrow(run, f"keys array<{kind}>, sizes array<long>, {BLOCK_COLUMNS}") \
+    tokens.orderBy(key, F.xxhash64("ids")).mapInArrow(run, f"keys array<{kind}>, sizes array<long>, {BLOCK_COLUMNS}") \
         .withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
 
 

@@ -35,6 +35,8 @@ def test_digest_index(spark, tmp_path):
     assert sorted(r.doc_id or 0 for r in first if r.kept) == [0, 4, 5, 6, 7, 8]
     assert {(r.doc_id, r.holder, r.group_size) for r in first if r.doc_id in (1, 3, 7)} == {(1, 7, 4), (3, 4, 2), (7, 7, 4)}
     assert all(r.digest == sha256(t.encode()).hexdigest() for r in first for k, t in ODD[4:6] if k == r.doc_id)
+    repeated = index.add(frame(spark, ODD)).collect()  # a job that stopped after appending runs again
+    assert sorted((r.doc_id or 0, r.kept) for r in repeated) == sorted((r.doc_id or 0, r.kept) for r in first)
     again = DigestIndex(spark, f"{tmp_path}/index", buckets=4).add(frame(spark, [(20, "a"), (21, "new"), (22, "new")])).collect()
     assert {(r.doc_id, r.holder, r.kept) for r in again} == {(20, 7, False), (21, 22, False), (22, 22, True)}
     assert index.rows().count() == 7

@@ -75,7 +75,7 @@ def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path, monkeypat
     assert [r.doc_id for r in got] == [None] + sorted(k for k, _ in rows[1:])
     model, at = Tokenizer.from_file(tokenizer), 0
     want = sorted((k or -1, np.array(model.encode(t or "", add_special_tokens=False).ids + [0], "<u4").tobytes()) for k, t in rows)
-    assert [(r.doc_id or -1, bytes(r.ids)) for r in got] == want
+    assert sorted((r.doc_id or -1, bytes(r.ids)) for r in got) == want
     for r in got:
         assert r.start == at
         at += len(r.ids) // 4
