@@ -232,7 +232,7 @@ def align(documents: DataFrame, first: str, second: str, key: str = "doc_id", te
     """
     linked = staged(linked_tokens(documents, first, second, key, text).withColumn("row", F.monotonically_increasing_id()), "linked_tokens", "zstd")
     pairs = staged(count_links(linked, first, second), "linked_ids")
-    best = pairs.groupBy("b").agg(F.max("links").alias("most"))
+    best = pairs.groupBy("b").agg(F.max("links").alias("most"))  # as long as the vocabulary at most
     total = pairs.agg(F.sum("links")).first()[0] or 0
     code = (F.shiftleft("a", 32) + F.col("b")).alias("code")
     frequent = pairs.where(F.col("links") >= max(1.0, total * FREQUENT_SHARE)).select(code, "links").toArrow().sort_by("code")
@@ -273,7 +273,7 @@ def align(documents: DataFrame, first: str, second: str, key: str = "doc_id", te
     scores = staged(linked.select("row", "exact", "pairs").mapInArrow(
         run, "row long, n_links long, n_best long, count_sum long, rare array<long>"), "link_scores")
     rare = scores.select("row", F.explode("rare").alias("code")).groupBy("row", "code").count() \
-        .join(pairs.select(code, "b", "links"), "code").join(best, "b").groupBy("row").agg(
+        .join(pairs.select(code, "b", "links"), "code").join(F.broadcast(best), "b").groupBy("row").agg(
             F.sum(F.when(F.col("links") == F.col("most"), F.col("count"))).alias("more_best"),
             F.sum(F.col("links") * F.col("count")).alias("more_links"))
     return linked.drop("exact", "pairs").join(scores.drop("rare"), "row").join(rare, "row", "left").select(

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from hashlib import sha256
+from zlib import crc32
 
 import pytest
 
@@ -56,3 +57,14 @@ def test_small_tables(spark):
     assert build([]) == []
     only = build([(1, "a", None, "x", 0)])[0]
     assert only.leaf == only.subroot == only.root == leaf((1, "a", None)) and only.path == []
+
+
+def test_documents_without_capitals_keep_the_root(spark, tmp_path):
+    rows = [(i, "web", "en", 3, "Abc" if i % 2 else "abc") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = manifest.verified_documents(spark, str(tmp_path)).collect()
+    changed = {i for i in range(40) if crc32(str(i).encode()) % 3 == 0 and i % 2}
+    assert len(got) == 40 and {r.doc_id for r in got if not r.verified} == changed
+    leaves = [H(f"{len(str(v))}:{v}" for v in row) for row in rows]
+    root, proofs = plain_tree(leaves)
+    assert [(r.leaf, r.root, r.proof_sha256) for r in sorted(got)] == [(x, root, H(p)) for x, p in zip(leaves, proofs)]
