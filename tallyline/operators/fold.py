@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import array_default_empty, array_null_or_empty, item_struct
+from tallyline.functions.columns import array_default_empty, array_first_item, array_null_or_empty, item_struct
 
 HEADER_FIELDS = ["id", "code", "created_at", "last_updated_at"]
 
@@ -95,7 +95,7 @@ def merge_documents(records: DataFrame, group_cols: list[str], order_cols: list[
     header = _header(value_col)
     agg = records.groupBy(*group_cols).agg(
         F.min_by(items, F.when(non_empty, order)).alias("_first_items"),
-        F.array_sort(F.collect_list(F.when(non_empty, F.struct(order.alias("o"), F.get(items, 0).alias("item"))))).alias("_firsts"),
+        F.array_sort(F.collect_list(F.when(non_empty, F.struct(order.alias("o"), array_first_item(items).alias("item"))))).alias("_firsts"),
         F.coalesce(F.min_by(header, F.when(non_empty, order)), F.max_by(header, order)).alias("_h"),
     )
     tail = F.transform(F.slice("_firsts", 2, F.greatest(F.size("_firsts") - 1, F.lit(0))), lambda x: x["item"])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import empty_items, item_struct, second_window_start
+from tallyline.functions.columns import array_append_item, empty_items, item_struct, second_window_start
 from tallyline.schemas import INVOICE_FIELDS, ITEM_FIELDS
 from tallyline.sources.topics import valid_records
 
@@ -109,7 +109,7 @@ def attach_child(join_rows: DataFrame, item_id_from: str = "parent") -> DataFram
     """
     item_id = F.col("p_value.id") if item_id_from == "parent" else F.col("c_value.id")
     items = F.when(F.col("c_ts").isNull(), empty_items()).otherwise(
-        F.array(item_struct(item_id, F.col("c_value.name"))))
+        array_append_item(empty_items(), item_struct(item_id, F.col("c_value.name"))))
     return join_rows.select(
         "p_partition", "p_offset", "c_partition", "c_offset", "key",
         F.col("p_value.id").alias("id"), F.col("p_value.code").alias("code"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import normalize_name
+from tallyline.session import new_run_dir
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import unique_records
 
-HALF_LIFE_DAYS = 14.0
+HALF_LIVES = (2.0, 7.0, 14.0, 60.0)  # days
+DAYS_BACK = 14
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,28 +22,63 @@ def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.groupBy("topic", F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
 
 
-def event_volume_forecast(spark: SparkSession, tables_dir: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hourly_volume`` with a zero for each hour without records between a topic's first and last.
+
+    It is written once and read back, as a forecast reads it several times.
+    """
+    volume = hourly_volume(spark, tables_dir)
+    hours = volume.groupBy("topic").agg(F.min("hour").alias("first"), F.max("hour").alias("last")) \
+        .select("topic", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    path = new_run_dir(spark, "hourly-series")
+    hours.join(volume, ["topic", "hour"], "left").fillna(0, ["records"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def day_forecasts(series: DataFrame, half_lives: tuple[float, ...], days_back: int) -> DataFrame:
+    """Forecast each topic's last ``days_back`` days and the one after them, each from the days before it.
+
+    An hour's forecast is the weighted mean of the same hour on earlier days, where a day's
+    weight halves every ``half_life`` days; ``spread`` is their weighted standard deviation.
+    Returns ``topic, day, hour, half_life, forecast, spread`` for each half-life.
+    """
+    day = lambda n: F.make_dt_interval(F.lit(n))
+    last = series.groupBy("topic").agg(F.date_trunc("day", F.max("hour")).alias("last"))
+    own, x = F.date_trunc("day", "hour"), F.col("records")
+    past = series.join(last, "topic").withColumn("day", F.explode(F.sequence(
+        F.greatest(own + day(1), F.col("last") - day(days_back - 1)), F.col("last") + day(1), F.expr("INTERVAL 1 DAY"))))
+    weights = [F.pow(F.lit(0.5), (F.datediff("day", "hour") - 1) / F.lit(h)) for h in half_lives]
+    means = [F.struct(F.lit(h).alias("half_life"), (F.sum(w * x) / F.sum(w)).alias("forecast"),
+                      (F.sum(w * x * x) / F.sum(w)).alias("square")) for h, w in zip(half_lives, weights)]
+    return past.groupBy("topic", "day", F.hour("hour").alias("hour_of_day")).agg(F.array(*means).alias("models")) \
+        .select("topic", "day", (F.col("day") + F.make_dt_interval(F.lit(0), F.col("hour_of_day"))).alias("hour"), F.inline("models")) \
+        .withColumn("spread", F.sqrt(F.greatest(F.col("square") - F.col("forecast") ** 2, F.lit(0.0)))).drop("square")
+
+
+def forecast_errors(series: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Mean absolute error per topic and half-life over the recorded hours, beside that of repeating yesterday."""
+    yesterday = series.select("topic", (F.col("hour") + F.expr("INTERVAL 1 DAY")).alias("hour"), F.col("records").alias("before"))
+    return forecasts.join(series, ["topic", "hour"]).join(yesterday, ["topic", "hour"]).groupBy("topic", "half_life").agg(
+        F.avg(F.abs(F.col("forecast") - F.col("records"))).alias("error"),
+        F.avg(F.abs(F.col("before") - F.col("records"))).alias("error_of_yesterday"))
+
+
+def event_volume_forecast(spark: SparkSession, tables_dir: str, half_lives: tuple[float, ...] = HALF_LIVES,
+                          days_back: int = DAYS_BACK) -> DataFrame:
     """Forecast the next day's hourly record volume per topic.
 
-    The model is seasonal by hour of day and learns from the whole history: each hour of day
-    has the weighted mean and standard deviation of its volumes, where a day's weight halves
-    every ``half_life_days``.  Hours without records between a topic's first and last count
-    as zero; hours after its last record do not count.  The forecast covers the 24 hours
-    after the last recorded day, with a band of two standard deviations.
+    Every half-life is tried on the last ``days_back`` recorded days, and each topic uses the
+    one with the least error there (the longest if its log is too short to tell).  The
+    forecast covers the 24 hours after the last recorded day, with a band of two standard deviations.
     """
-    vol = hourly_volume(spark, tables_dir)
-    hours = vol.groupBy("topic").agg(F.min("hour").alias("first"), F.max("hour").alias("last")) \
-        .select("topic", F.date_trunc("day", "last").alias("day0"),
-                F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    x, weight = F.col("records"), F.pow(F.lit(0.5), F.datediff("day0", "hour") / F.lit(half_life_days))
-    profile = hours.join(vol, ["topic", "hour"], "left").fillna(0, ["records"]) \
-        .groupBy("topic", "day0", F.hour("hour").alias("hour_of_day")).agg(
-            (F.sum(weight * x) / F.sum(weight)).alias("forecast"), (F.sum(weight * x * x) / F.sum(weight)).alias("square"))
-    spread = 2 * F.sqrt(F.greatest(F.col("square") - F.col("forecast") ** 2, F.lit(0.0)))
-    return profile.select(
-        "topic", (F.col("day0") + F.expr("INTERVAL 1 DAY") + F.make_dt_interval(F.lit(0), F.col("hour_of_day"))).alias("hour"),
-        F.round("forecast", 3).alias("forecast"), F.round(F.greatest(F.col("forecast") - spread, F.lit(0.0)), 3).alias("lower"),
-        F.round(F.col("forecast") + spread, 3).alias("upper"))
+    series = hourly_series(spark, tables_dir)
+    forecasts = day_forecasts(series, half_lives, days_back)
+    best = forecast_errors(series, forecasts).groupBy("topic").agg(F.min_by("half_life", F.struct("error", "half_life")).alias("best"))
+    coming = forecasts.join(series.groupBy("topic").agg(F.max("hour").alias("last")), "topic").where("day > last").join(best, "topic", "left")
+    return coming.where(F.col("half_life") == F.coalesce("best", F.lit(max(half_lives)))).select(
+        "topic", "hour", F.round("forecast", 3).alias("forecast"),
+        F.round(F.greatest(F.col("forecast") - 2 * F.col("spread"), F.lit(0.0)), 3).alias("lower"),
+        F.round(F.col("forecast") + 2 * F.col("spread"), 3).alias("upper"))
 
 
 def invoice_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

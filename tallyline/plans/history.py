@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.columns import array_default_empty
 from tallyline.operators.ordering import neighbour
-from tallyline.schemas import INVOICE_FIELDS
+from tallyline.schemas import INVOICE_FIELDS, ITEM_FIELDS
 from tallyline.sources.topics import read_topic, value_complete
 
 
@@ -28,6 +29,20 @@ def invoice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("next.at").alias("valid_to"), F.col("next").isNull().alias("is_current"))
 
 
+def invoice_document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete document of every version in ``invoice_history``, with the items published for it.
+
+    Items belong to the version whose change time they carry, however late they were published.
+    An item published more than once for a version counts once, under its newest name.
+    """
+    items = read_topic(spark, tables_dir, "item_events").where(value_complete(ITEM_FIELDS)) \
+        .groupBy(F.col("value.invoice_id").alias("id"), F.col("value.last_updated_at").alias("valid_from"), F.col("value.id").alias("item_id")) \
+        .agg(F.max_by("value.name", F.struct("ts", "partition", "offset")).alias("name")) \
+        .groupBy("id", "valid_from").agg(F.array_sort(F.collect_list(F.struct(F.col("item_id").alias("id"), "name"))).alias("items"))
+    return invoice_history(spark, tables_dir).join(items, ["id", "valid_from"], "left").select(
+        "id", "valid_from", "valid_to", "code", "created_at", array_default_empty("items").alias("items"))
+
+
 def invoice_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that each invoice change added or removed.
 
@@ -72,6 +87,19 @@ WITH v AS (
 SELECT *, valid_to IS NULL AS is_current FROM p
 """
 
+INVOICE_DOCUMENT_HISTORY_SQL = f"""
+WITH h AS ({INVOICE_HISTORY_SQL}), n AS (
+  SELECT value.invoice_id AS id, value.last_updated_at AS valid_from, value.id AS item_id,
+    arg_max(value.name, (ts, "partition", "offset")) AS name
+  FROM item_events
+  WHERE value.id IS NOT NULL AND value.invoice_id IS NOT NULL AND value.name IS NOT NULL AND value.last_updated_at IS NOT NULL
+  GROUP BY ALL
+), i AS (
+  SELECT id, valid_from, list({{'id': item_id, 'name': name}} ORDER BY item_id) AS items FROM n GROUP BY ALL
+)
+SELECT id, valid_from, valid_to, code, created_at, coalesce(items, []) AS items FROM h LEFT JOIN i USING (id, valid_from)
+"""
+
 INVOICE_ITEM_CHANGES_SQL = """
 WITH i AS (
   SELECT DISTINCT value.invoice_id AS invoice_id, value.last_updated_at AS changed_at, value.id AS item_id FROM item_events

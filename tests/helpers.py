@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["invoice", "invoice_item", "invoice_events", "item_events", "invoice_documents",
-          "source_marks", "deletion_events"]
+          "source_marks", "deletion_events", "orders", "lineitem", "part", "customer"]
 
 
 def data_root() -> str:

@@ -4,11 +4,13 @@ from itertools import combinations
 import pytest
 
 from tallyline.functions.text import normal_name
-from tallyline.plans import analytics, event_log, history, tables
+from tallyline.plans import analytics, clients, event_log, history, tables
 from tests.helpers import assert_same, duck, tables_dir
 
 CASES = [
     (history.invoice_history, history.INVOICE_HISTORY_SQL),
+    (history.invoice_document_history, history.INVOICE_DOCUMENT_HISTORY_SQL),
+    (clients.invoices_with_clients, clients.INVOICES_WITH_CLIENTS_SQL),
     (history.invoice_item_changes, history.INVOICE_ITEM_CHANGES_SQL),
     (event_log.late_drop_counts, event_log.LATE_DROPS_PER_HOUR_SQL),
 ]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tallyline.functions.columns import array_append_item, array_first_item, item_struct
 from tallyline.operators.ordering import max_of_earlier
 from tallyline.operators.sessions import gap_sessions
 
@@ -36,3 +37,13 @@ def test_max_of_earlier_across_chunks(spark):
         for o in range(len(ts)):
             want = T0 + dt.timedelta(seconds=max(ts[:o])) if o else None
             assert got[(p, o)] == want
+
+
+def test_item_list_helpers(spark):
+    df = spark.createDataFrame([(0, None), (1, []), (2, [("a", None)]), (3, [("a", "x"), ("a", "y")])],
+                               "n int, items array<struct<id string, name string>>")
+    got = df.select(array_first_item("items"), array_append_item("items", item_struct("n", "n").cast("struct<id string, name string>"))) \
+        .orderBy("n").collect()
+    assert [r[0] and tuple(r[0]) for r in got] == [None, None, ("a", None), ("a", "x")]
+    assert [[tuple(i) for i in r[1]] for r in got] == [
+        [("0", "0")], [("1", "1")], [("a", None), ("2", "2")], [("a", "x"), ("a", "y"), ("3", "3")]]

@@ -56,6 +56,13 @@ def test_forecast_covers_next_day(spark):
     assert all(r.lower <= r.forecast <= r.upper for r in rows)
 
 
+def test_forecast_beats_the_same_hour_of_yesterday(spark):
+    series = analytics.hourly_series(spark, tables_dir("sf0.01"))
+    errors = analytics.forecast_errors(series, analytics.day_forecasts(series, analytics.HALF_LIVES, analytics.DAYS_BACK)).toPandas()
+    best = errors.loc[errors.groupby("topic")["error"].idxmin()]
+    assert len(best) == 2 and (best["error"] < 0.95 * best["error_of_yesterday"]).all(), errors
+
+
 def test_anomalies_include_the_runaway_invoice(spark):
     tdir = tables_dir("sf0.01")
     flagged = {r.key for r in analytics.anomalous_invoice_activity(spark, tdir).collect()}
