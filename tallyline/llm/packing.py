@@ -9,6 +9,7 @@ dealt by hash into groups of bounded size that are packed independently.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -36,11 +37,12 @@ _KIND[_DIGITS] = 2
 _KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
 
 
-def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+def _units(data: np.ndarray, offsets: np.ndarray, special: np.ndarray) -> tuple[Words, np.ndarray]:
     """Parts of the texts that are tokenised on their own, and whether each needs the full tokenizer.
 
     White space, digits and changes between letters and other characters always end a
-    tokenizer's word.  Words with apostrophes or characters beyond Latin letters stay whole.
+    tokenizer's word.  Words with apostrophes, characters beyond Latin letters or a special
+    token's string, which begin at ``special``, stay whole.
     """
     words = split_words(data, offsets)
     after = np.append(data[1:], 0)
@@ -48,6 +50,7 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     plain = (data < 0x80) & (data != 0x27) | latin
     plain[1:] |= latin[:-1]
     rest = np.concatenate(([0], np.cumsum(~plain)))
+    rest[1:] += np.searchsorted(special, np.arange(len(data)), "right") if len(special) else 0
     whole = rest[words.end] > rest[words.start]
     held = np.zeros(len(data) + 1, np.int8)
     held[words.start[whole] + 1] += 1
@@ -66,12 +69,14 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
 class TokenIds:
     """Token ids of whole texts by a lower-casing byte-level BPE with word ends.
 
-    Each distinct part of the texts is tokenised once and remembered.
+    Each distinct part of the texts is tokenised once and remembered.  The string of a special
+    token stands for that token.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        strings = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, strings)) or b"(?!)")
         self.model = self.tokenizer.model
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {b: level.pre_tokenize_str(chr(b))[0][0] for b in range(0x80)}
@@ -90,8 +95,13 @@ class TokenIds:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, bounds)``: ``bounds[i]:bounds[i + 1]`` are the ids of that row's text and the end mark."""
         for row, data, offsets in pieces(texts, BATCH_BYTES):
-            units, whole = _units(data, offsets)
-            distinct, first, at = np.unique(units.hashes(), return_index=True, return_inverse=True)
+            raw = data.tobytes()
+            special = np.array([m.start() for m in self.special.finditer(raw)], np.int64)
+            units, whole = _units(data, offsets, special)
+            hashes = units.hashes()
+            for i in np.unique(np.searchsorted(units.start, special, "right") - 1).tolist():
+                hashes[i] = hash(raw[units.start[i]:units.end[i]]) % (1 << 64)  # the case of special tokens counts
+            distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_UNITS:
                 self.known.clear()
             table = []

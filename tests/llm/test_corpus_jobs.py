@@ -70,6 +70,7 @@ def test_shards(spark):
 def test_packing_round_trip(spark, tokenizer):
     rng = random.Random(2)
     rows = ODD[:7] + ODD[8:] + [(100 + i, "".join(rng.choices("abcé 1'-\n.—ß<|>", k=rng.randint(0, 900)))) for i in range(300)]
+    rows += [(500 + i, "".join(rng.choices(["<|endoftext|>", "<|ENDOFTEXT|>", "a", " ", "漢", "<|endof", "text|>"], k=20))) for i in range(100)]
     got = packing.pack(frame(spark, rows).repartition(3), tokenizer, 256, keep_ids=True).collect()
     whole, places = defaultdict(dict), defaultdict(dict)
     for r in got:
@@ -77,7 +78,6 @@ def test_packing_round_trip(spark, tokenizer):
         places[r.sequence_id][r.offset] = r.length
         assert len(r.ids) == r.length
     full = Tokenizer.from_file(tokenizer)
-    full.encode_special_tokens = True
     for key, text in rows:
         ids = [x for _, part in sorted(whole[key].items()) for x in part]
         assert ids == full.encode(text or "", add_special_tokens=False).ids + [1]
