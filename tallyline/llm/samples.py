@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,16 +12,29 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def least_hashes(rows: DataFrame, group: str, order: list[Column], count: int) -> DataFrame:
+    """Number the rows of each group in ``order`` as ``place``, from 1, and keep the first ``count``.
+
+    Each task keeps only its own first ``count`` rows of a group before they are shuffled.
+    """
+    return rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("place") <= count)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int,
-                    key: str = "doc_id", text: str = "text") -> pa.Table:
-    """``text, label`` of at most ``rows`` labelled documents of up to ``max_chars`` characters.
+                    key: str = "doc_id", text: str = "text", least: int = 200) -> pa.Table:
+    """``text, label`` of labelled documents of up to ``max_chars`` characters.
 
-    Labels are taken in the order of their key's hash, so the sample is the same on every
-    run and spread over the table.  Labels that are null, and documents that are null or
-    longer than the bound, are left out.  Only the bounded list of keys is broadcast.
+    They are the first ``rows`` in the order of their key's hash, which spreads them over the
+    table and makes the sample the same on every run, and as many more as it takes to have
+    ``least`` documents of each label value, or all if there are fewer.  Labels that are null,
+    and documents that are null or longer than the bound, are left out before anything is
+    counted.  Only the bounded list of keys is broadcast.
     """
-    chosen = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("label")) \
-        .dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(rows)
     docs = documents.select(key, F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("label")).dropDuplicates([key])
+    order = [F.xxhash64(key), F.col(key)]
+    first = least_hashes(known.join(docs.select(key), key, "left_semi"), "label", order, max(rows, least))
+    chosen = first.withColumn("overall", F.row_number().over(Window.orderBy(*order))) \
+        .where((F.col("overall") <= rows) | (F.col("place") <= least)).select(key, "label")
     table = docs.join(F.broadcast(chosen), key).select(key, "text", "label").toArrow()
     return table.sort_by([(key, "ascending"), ("text", "ascending")]).select(["text", "label"])

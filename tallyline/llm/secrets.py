@@ -13,6 +13,7 @@ words go through the Viterbi algorithm, all of them at once.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.samples import least_hashes
 from tallyline.llm.words import Words, byte_set, pieces, split_words
 from tallyline.sources.tables import read_table
 
@@ -50,6 +52,11 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(flags, dtype=np.int32)))
 
 
+def _characters(data: np.ndarray) -> np.ndarray:
+    """How many characters begin before each byte, and in all."""
+    return _sums((data & 0xC0) != 0x80)
+
+
 def pattern_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str, int, int, int]]:
     """``text, kind, start, end, value`` in code points of every pattern match of sufficient length.
 
@@ -62,10 +69,11 @@ def pattern_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str,
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
     long = end - start >= LEAST["hex"]
-    for low, high in zip(start[long].tolist(), end[long].tolist()):
-        i = int(np.searchsorted(offsets, low, "right")) - 1
-        first = len(data[offsets[i]:low].tobytes().decode())
-        out.append((i, "hex", first, first + high - low, first))
+    if long.any():
+        start, end = start[long], end[long]
+        owner, before = np.searchsorted(offsets, start, "right") - 1, _characters(data)
+        first = before[start] - before[offsets[owner]]
+        out += [(i, "hex", a, b, a) for i, a, b in zip(owner.tolist(), first.tolist(), (first + end - start).tolist())]
     signs = np.unique(np.searchsorted(offsets, np.flatnonzero((data == 0x3A) | (data == 0x3D) | (data == 0x4B)), "right") - 1)
     for i in signs.tolist():
         raw = data[offsets[i]:offsets[i + 1]].tobytes()
@@ -76,6 +84,18 @@ def pattern_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str,
     return out
 
 
+def _covered(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the separate stretches that ``start, kind, end`` spans cover."""
+    starts, ends = [], []
+    for low, _, high in sorted(spans):
+        if ends and low < ends[-1]:
+            ends[-1] = max(ends[-1], high)
+        else:
+            starts.append(low)
+            ends.append(high)
+    return starts, ends
+
+
 def observe(words: Words) -> np.ndarray:
     """Numbers of the weights that apply to each word: its shape, its neighbours' shapes and names, its file."""
     data, start, end = words.data, words.start, words.end
@@ -148,16 +168,22 @@ class SecretModel:
             words = split_words(data, offsets, _TAGGED)
             tag = self.tags(words)
             begins = np.flatnonzero((tag == BEGIN) | (tag == INSIDE) & (np.concatenate(([0], tag[:-1])) == OUTSIDE))
-            owner = np.searchsorted(words.bounds, begins, "right") - 1
-            for at, i in zip(begins.tolist(), owner.tolist()):
+            if not len(begins):
+                continue
+            owner, before = np.searchsorted(words.bounds, begins, "right") - 1, _characters(data)
+            first = before[words.start[begins]] - before[offsets[owner]]
+            taken: dict[int, tuple[list[int], list[int]]] = {}
+            for at, i, low in zip(begins.tolist(), owner.tolist(), first.tolist()):
                 last = at
                 while last + 1 < words.bounds[i + 1] and tag[last + 1] == INSIDE:
                     last += 1
-                text = data[words.start[at]:words.end[last]].tobytes().decode()
-                low = len(data[offsets[i]:words.start[at]].tobytes().decode())
-                high = low + len(text.rstrip("."))
+                high = low + len(data[words.start[at]:words.end[last]].tobytes().decode().rstrip("."))
                 own = found.setdefault(row + i, [])
-                if low < high and all(high <= a or b <= low for a, _, b in own):
+                if i not in taken:
+                    taken[i] = _covered(own)
+                starts, ends = taken[i]
+                near = bisect_right(ends, low)  # the first stretch that ends behind the span's start
+                if low < high and (near == len(ends) or high <= starts[near]):
                     own.append((low, KINDS.index(FOUND_BY_MODEL), high))
         kinds = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found.get(i, ()))] for i in range(len(texts))]
         return pa.array(kinds, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
@@ -232,15 +258,16 @@ def _holds_secret(text: Column) -> Column:
 
 
 def train(documents: DataFrame, key: str = "doc_id", text: str = "text", rows: int = 2000, max_chars: int = 20_000) -> SecretModel:
-    """Fit on at most ``rows`` documents with a secret that the patterns find, and up to a quarter as many others.
+    """Fit on at most ``rows`` documents with a secret that the patterns find, and a quarter as many others.
 
-    Documents of more than ``max_chars`` characters are left out.
+    Documents of more than ``max_chars`` characters are left out.  They are chosen by the hash
+    of their key and text, and only those texts are then fetched; equal rows are learned from once.
     """
-    short = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= max_chars)
-    holds, order = _holds_secret(F.col("text")), [F.xxhash64("key"), "key", "text"]
-    some = short.where(holds).orderBy(*order).limit(rows).select("text").toArrow()
-    others = short.orderBy(*order).limit(rows // 4).where(~holds).select("text").toArrow()
-    return fit(pa.concat_tables([some, others])["text"].combine_chunks())
+    short = documents.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("name")).where(F.length("text") <= max_chars)
+    named = short.select("name", _holds_secret(F.col("text")).alias("holds"))
+    chosen = least_hashes(named, "holds", [F.col("name")], rows).where(F.col("holds") | (F.col("place") <= rows // 4)).select("name")
+    sample = short.join(F.broadcast(chosen), "name", "left_semi").dropDuplicates(["name"]).toArrow()
+    return fit(sample.sort_by("name")["text"].combine_chunks())
 
 
 def secret_spans(text: Column, model: SecretModel) -> Column:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the text models on invented words, and their results for odd texts."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,29 @@ def test_secrets_are_learned_where_they_are_rare(spark):
     assert not any(model.spans(pa.array([t for _, t in rows[200:1200]])).to_pylist())
 
 
+def test_spans_take_linear_time_and_count_characters():
+    """The hashes are made up."""
+    model = secrets.fit(pa.array([], pa.string()))
+    long = "é " + f"{'0123456789abcdef' * 2} ü " * 100_000
+    begin = time.monotonic()
+    spans = model.spans(pa.array(["x", long]))[1].as_py()
+    assert time.monotonic() - begin < 30
+    assert [s["start"] for s in spans] == list(range(2, len(long), 35)) and all(s["end"] - s["start"] == 32 for s in spans)
+
+
+def test_rare_labels_and_long_texts_in_a_sample(spark):
+    rng = random.Random(8)
+    rows = [(i, text(rng, "fr" if i % 4000 == 7 else "en"), "fr" if i % 4000 == 7 else "en") for i in range(20_000)]
+    rows += [(-i, "x " * 3000, "long") for i in range(1, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = labelled_sample(docs, docs, "lang", 1000, 5000, least=50)
+    labels = sample["label"].to_pylist()
+    assert labels.count("fr") == 5 and labels.count("long") == 0 and labels.count("en") >= 999
+    assert sample.num_rows <= 1005
+    model = language.train(docs, docs, rows=1000, max_chars=5000)
+    assert model.predict(pa.array([text(rng, "fr", 60)]))[0].as_py()["language"] == "fr"
+
+
 def test_labelled_sample(spark):
     docs = spark.createDataFrame([(i, "t" * i if i % 5 else None, i) for i in range(50)], "doc_id long, text string, label long")
     labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(60)] * 2, "doc_id long, good int")
