@@ -6,18 +6,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.llm.staging import staged
+
 
 def fold_of(key: Column, folds: int) -> Column:
     """Fold of a row, 0 to ``folds - 1``: the CRC-32 of its key as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def least_hashes(rows: DataFrame, group: str, order: list[Column], count: int) -> DataFrame:
-    """Number the rows of each group in ``order`` as ``place``, from 1, and keep the first ``count``.
+def least_hashes(rows: DataFrame, group: str, name: str, order: list[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group in the order of ``name``, a 64-bit hash, then ``order``.
 
-    Each task keeps only its own first ``count`` rows of a group before they are shuffled.
+    ``place`` numbers them from 1.  ``rows`` are read twice.  As hashes spread evenly, a group's size tells up to which
+    hash its first rows lie; only about twice as many as wanted are then sorted, however many
+    rows and tasks there are.
     """
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("place") <= count)
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    share = F.col(name).cast("double") / 2.0 ** 64 + 0.5
+    near = rows.join(F.broadcast(sizes), group).where(share * F.col("size") <= 2 * count + 100).drop("size")
+    return near.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(name, *order))).where(F.col("place") <= count)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int,
@@ -32,9 +39,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """
     docs = documents.select(key, F.col(text).alias("text")).where(F.length("text") <= max_chars)
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("label")).dropDuplicates([key])
-    order = [F.xxhash64(key), F.col(key)]
-    first = least_hashes(known.join(docs.select(key), key, "left_semi"), "label", order, max(rows, least))
-    chosen = first.withColumn("overall", F.row_number().over(Window.orderBy(*order))) \
+    known = staged(known.join(docs.select(key), key, "left_semi").withColumn("name", F.xxhash64(key)), "sample")
+    chosen = least_hashes(known, "label", "name", [key], max(rows, least)) \
+        .withColumn("overall", F.row_number().over(Window.orderBy("name", key))) \
         .where((F.col("overall") <= rows) | (F.col("place") <= least)).select(key, "label")
     table = docs.join(F.broadcast(chosen), key).select(key, "text", "label").toArrow()
     return table.sort_by([(key, "ascending"), ("text", "ascending")]).select(["text", "label"])

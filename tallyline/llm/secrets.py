@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.samples import least_hashes
+from tallyline.llm.staging import staged
 from tallyline.llm.words import Words, byte_set, pieces, split_words
 from tallyline.sources.tables import read_table
 
@@ -264,8 +265,8 @@ def train(documents: DataFrame, key: str = "doc_id", text: str = "text", rows: i
     of their key and text, and only those texts are then fetched; equal rows are learned from once.
     """
     short = documents.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("name")).where(F.length("text") <= max_chars)
-    named = short.select("name", _holds_secret(F.col("text")).alias("holds"))
-    chosen = least_hashes(named, "holds", [F.col("name")], rows).where(F.col("holds") | (F.col("place") <= rows // 4)).select("name")
+    named = staged(short.select("name", _holds_secret(F.col("text")).alias("holds")).distinct(), "secret-sample")
+    chosen = least_hashes(named, "holds", "name", [], rows).where(F.col("holds") | (F.col("place") <= rows // 4)).select("name")
     sample = short.join(F.broadcast(chosen), "name", "left_semi").dropDuplicates(["name"]).toArrow()
     return fit(sample.sort_by("name")["text"].combine_chunks())
 
