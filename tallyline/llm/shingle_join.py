@@ -11,7 +11,11 @@ How rare a shingle is comes from counts over all documents in a table of fixed s
 each meeting place, documents that the bound cannot tell apart form a cluster, and clusters
 are joined across places.  Each cluster is searched again with counts of more groups, which
 splits it further, and then with the full sets.  A search gives a spanning tree of links,
-never all pairs, and a large cluster is searched in blocks.
+never all pairs.
+
+No task holds a large group.  A shingle with too many documents makes them one cluster without a
+search.  A large cluster is searched in parts that share a few members; these tie together what
+is similar in all parts, so only documents outside the largest group found meet other parts.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ BATCH_BYTES = 4_000_000
 BLOCK_DOCUMENTS = 4_000
 BLOCK_SHINGLES = 1_000_000
 VERIFIED_SHINGLES = 200_000  # compared at once with one set
+SHARED_MEMBERS = 8  # of a large cluster, searched with each of its parts
+SPREAD = 64  # tasks over which a frequent shingle's documents are spread
+REMEMBERED = 500_000  # set names in one task
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,9 +202,15 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(size: int, percent: int, common: np.ndarray):
-    """For each document the rarest shingles, one of which any similar document must share."""
+    """For each document the rarest shingles, one of which any similar document must share.
+
+    Equal sets that follow each other in a task are given once.  ``part`` is 0, or spreads the
+    documents of a shingle that is frequent even for the mean of its counter.
+    """
+    frequent = common > BLOCK_DOCUMENTS + 2 * common.mean()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, data, offsets in pieces(batch.column(0), BATCH_BYTES):
                 values, bounds = shingle_sets(data, offsets, size)
@@ -210,16 +223,32 @@ def _rarest(size: int, percent: int, common: np.ndarray):
                 needed = n - -(-percent * n // 100) + 1
                 chosen = order[np.arange(len(order)) - np.repeat(bounds[:-1], n) < np.repeat(needed, n)]
                 points, scale = count_vectors(values, bounds)
-                names, own = set_names(values, bounds), owner[chosen].astype(np.int64)
+                names, fresh = set_names(values, bounds), np.zeros(len(n), bool)
+                for i, name in enumerate(names.tolist()):
+                    if name not in seen:
+                        seen.add(name)
+                        fresh[i] = True
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                chosen = chosen[fresh[owner[chosen]]]
+                own = owner[chosen].astype(np.int64)
+                part = np.where(frequent[(values[chosen] >> np.uint64(46)).astype(np.int64)], 1 + names[own] % SPREAD, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[chosen].view(np.int64)), pa.array(names[own]), pa.array(n[own].astype(np.int32)),
-                     pa.array(scale[own]), _packed(points[own])], ["shingle", "name", "n", "scale", "point"])
+                    [pa.array(values[chosen].view(np.int64)), pa.array(part.astype(np.int32)), pa.array(names[own]),
+                     pa.array(n[own].astype(np.int32)), pa.array(scale[own]), _packed(points[own])],
+                    ["shingle", "part", "name", "n", "scale", "point"])
 
     return read
 
 
 def _clusters(percent: int):
-    """Links between documents that share a rare shingle and that the bound cannot tell apart."""
+    """Links between documents that share a rare shingle and that the bound cannot tell apart.
+
+    Where too many share one, all are linked to the shingle itself.
+    """
+
+    def joined(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows["name"], rows["shingle"]], ["src", "dst"])
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         shingle, name, n, scale = (table[c].to_numpy() for c in ("shingle", "name", "n", "scale"))
@@ -253,7 +282,12 @@ def _clusters(percent: int):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        crowded = None  # a shingle with more documents than are held
         for batch in batches:
+            apart = (batch["part"].to_numpy() > 0) | (batch["shingle"].to_numpy() == crowded if crowded is not None else False)
+            if apart.any():
+                yield joined(batch.filter(pa.array(apart)))
+                batch = batch.filter(pa.array(~apart))
             shingle = batch["shingle"].to_numpy()
             if not len(shingle):
                 continue
@@ -265,6 +299,10 @@ def _clusters(percent: int):
             elif cut:
                 yield settle(pa.Table.from_batches([batch.slice(0, cut)]))
             held.append(batch.slice(cut))
+            if sum(map(len, held)) > BLOCK_DOCUMENTS:
+                crowded = shingle[-1]
+                yield from map(joined, held)
+                held = []
         if held:
             yield settle(pa.Table.from_batches(held))
 
@@ -318,17 +356,47 @@ def _members(links: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("vertex", "name")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Members of clusters with the blocks to search them in, ``component, low, high``.
+def _parted(members: DataFrame) -> DataFrame:
+    """Members with the number of bounded ``parts`` their cluster is cut into, and their own ``part``."""
+    large = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts")).where("parts > 1")
+    return members.join(large, "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1))) \
+        .withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
+
+
+def _cluster_links(members: DataFrame, search: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """Links that connect every group of similar members of each cluster.
 
-    A large cluster is cut into parts of bounded size, and every two parts form a block.
+    ``search`` finds the links within each block ``component, low, high``.  The parts of a large
+    cluster are searched first, each with the same few shared members.  Members of the largest
+    group are then connected already; all others are compared with every other part.
     """
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
-    return members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")) \
-        .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(others))) \
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("parts", "own", "other")
+    columns = [c for c in members.columns if c != "component"]
+    parted = _parted(members)
+    large = parted.where("parts > 1")
+    everywhere = large.groupBy("component", F.pmod(F.hash("name"), F.lit(SHARED_MEMBERS))) \
+        .agg(F.min_by(F.struct(*columns, "part", "parts"), "name").alias("m")).select("component", "m.*")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    blocks = parted.drop("parts").unionByName(everywhere.withColumn("part", F.explode(others)).drop("parts"))
+    links = search(blocks.withColumns({"low": F.col("part"), "high": F.col("part")}).drop("part"))
+    if large.isEmpty():
+        return links
+
+    links = staged(links, f"{label}_in_parts")
+    groups = _members(links.join(large.select(F.col("name").alias("src")), "src", "left_semi")).withColumnRenamed("component", "group")
+    placed = staged(large.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name")), f"{label}_placed")
+    largest = placed.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", "count").alias("largest"))
+    placed = placed.join(largest, "component").withColumnsRenamed({"parts": "all_parts", "part": "all_part"})
+    rest = _parted(placed.where("group != largest"))
+    # Blocks of two parts: the rest's among themselves, and each of them with each part of the largest group.
+    with_rest = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
+        F.least(p, "part").alias("low"), F.greatest(p, "part").alias("high")))
+    with_largest = F.transform(F.sequence(F.lit(0), F.col("all_parts") - 1), lambda p: F.struct(
+        F.col("part").alias("low"), (-1 - p).alias("high")))
+    left = rest.withColumn("block", F.explode(F.concat(with_rest, with_largest))).select("component", *columns, "block.*")
+    right = placed.where("group = largest").join(rest.groupBy("component").agg(F.max("parts").alias("parts")), "component") \
+        .withColumns({"low": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "high": -1 - F.col("all_part")})
+    return links.unionByName(search(left.unionByName(right.select("component", *columns, "low", "high"))))
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
@@ -351,16 +419,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80, ke
     sets = described.where(F.col("counts").isNull())
 
     meetings = texts.select("text").mapInArrow(
-        _rarest(size, percent, common), "shingle long, name long, n int, scale int, point binary")
-    links = meetings.repartition("shingle").sortWithinPartitions("shingle", "name") \
+        _rarest(size, percent, common), "shingle long, part int, name long, n int, scale int, point binary")
+    links = meetings.repartition("shingle", "part").sortWithinPartitions("shingle", "name") \
         .mapInArrow(_clusters(percent), "src long, dst long")
     block = ["component", "low", "high"]
     one_of_each = sets.groupBy("name").agg(F.min("key").alias("key"), F.first(F.struct("n", "scale", "point")).alias("set"))
     members = staged(_members(links).join(one_of_each, "name").select("name", "component", "key", "set.*"), "clusters")
-    links = _in_blocks(members).groupBy(*block).applyInArrow(_refined(percent), "src long, dst long")
+    links = _cluster_links(members, lambda rows: rows.groupBy(*block).applyInArrow(_refined(percent), "src long, dst long"), "refined")
     members = staged(members.select("name", "key", "n").join(_members(links), "name"), "refined_clusters")
-    links = _in_blocks(members).drop("n").hint("merge").join(texts, "key").groupBy(*block) \
-        .applyInArrow(_verified(size, percent), "src long, dst long")
+    links = _cluster_links(members, lambda rows: rows.drop("n").hint("merge").join(texts, "key").groupBy(*block)
+                           .applyInArrow(_verified(size, percent), "src long, dst long"), "verified")
     groups = _members(links).withColumnRenamed("component", "group")
 
     grouped = staged(sets.select("key", "name", "n").join(groups, "name", "left").withColumn("group", F.coalesce("group", "name")), "linked_sets")
