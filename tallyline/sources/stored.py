@@ -58,11 +58,12 @@ class PartTable:
 
     ``schema`` holds the rows' columns and ``part`` names one more, of type long, that says which part a row
     belongs to.  The list of parts passes through the driver, so keep it short: days or buckets.
+    Files are sorted by ``order``, so that a filter on its first column skips most of their content.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, part: str = "part"):
-        self.spark, self.folder, self.part = spark, folder.rstrip("/"), part
-        self.schema = T.StructType([*schema.fields, T.StructField("slot", T.LongType()), T.StructField(part, T.LongType())])
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, part: str = "part", order: tuple[str, ...] = ()):
+        self.spark, self.folder, self.part, self.order = spark, folder.rstrip("/"), part, order
+        self.schema = T.StructType([*schema.fields, T.StructField("filler", T.BooleanType()), T.StructField("slot", T.LongType()), T.StructField(part, T.LongType())])
         self.state = StateFile(spark, f"{self.folder}/state")
 
     def slots(self) -> dict[str, int]:
@@ -77,17 +78,22 @@ class PartTable:
         """Current rows of the given parts, or of all.  Only their files are read."""
         slots = {p: s for p, s in self.slots().items() if parts is None or int(p) in parts}
         if not slots:
-            return self.spark.createDataFrame([], self.schema).drop("slot")
+            return self.spark.createDataFrame([], self.schema).drop("slot", "filler")
         chosen = F.lit(False)
         for slot in (0, 1):
             chosen = chosen | (F.col("slot") == slot) & F.col(self.part).isin([int(p) for p, s in slots.items() if s == slot])
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows").where(chosen).drop("slot")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows").where(chosen & ~F.col("filler")).drop("slot", "filler")
 
     def replace(self, rows: DataFrame, parts: list[int], note=None) -> None:
-        """Let ``rows`` be the whole new content of ``parts``; all other parts stay as they are."""
+        """Let ``rows`` be the whole new content of ``parts``; all other parts stay as they are.
+
+        Each part also gets a filler row: a part left without rows must still replace the old files in its place.
+        """
         slots = self.slots()
         second = [p for p in parts if slots.get(str(p)) == 0]
         if parts:
-            rows.withColumn("slot", F.col(self.part).isin(second).cast("long")).repartition(self.part) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", self.part).parquet(f"{self.folder}/rows")
+            fillers = self.spark.createDataFrame([(p, True) for p in parts], f"{self.part} long, filler boolean")
+            rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True) \
+                .withColumn("slot", F.col(self.part).isin(second).cast("long")).hint("rebalance", self.part) \
+                .sortWithinPartitions("slot", self.part, *self.order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", self.part).parquet(f"{self.folder}/rows")
         self.state.write({"slots": slots | {str(p): int(p in second) for p in parts}, "note": note})

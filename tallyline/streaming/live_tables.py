@@ -8,6 +8,8 @@ up once the invoice does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +76,13 @@ class LiveTables:
 
     ``sync`` takes in what arrived since the last call, from a saved position, and rewrites only
     the buckets that it changes.  A batch repeated after a stop changes nothing.
+
+    ``follow`` is called with the buckets of documents that were rebuilt, to update what is derived
+    from them; after a stop it is called again.
     """
 
-    def __init__(self, spark: SparkSession, home: str, buckets: int = 32):
-        self.spark, self.home, self.buckets = spark, home.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, home: str, buckets: int = 32, follow: Callable[[list[int]], None] | None = None):
+        self.spark, self.home, self.buckets, self.follow = spark, home.rstrip("/"), buckets, follow
         self.copies = PartTable(spark, f"{self.home}/rows", STORED_ROW, "bucket")
         self.stored_documents = PartTable(spark, f"{self.home}/documents", DOCUMENT_VALUE, "bucket")
         self.outdated = StateFile(spark, f"{self.home}/outdated")  # buckets of documents to rebuild
@@ -86,15 +91,22 @@ class LiveTables:
         """Read the three topic folders (or globs) up to their present end."""
         topics = [read_topic_stream(self.spark, path, schema, max_files_per_trigger) for path, schema in (
             (invoices, INVOICE_EVENT), (items, ITEM_EVENT), (deletions, DELETION_EVENT))]
-        source_changes(*topics).writeStream.foreachBatch(lambda batch, _: self._merge(newest(batch))).trigger(availableNow=True) \
+        source_changes(*topics).writeStream.foreachBatch(lambda batch, _: self.merge(batch)).trigger(availableNow=True) \
             .option("checkpointLocation", f"{self.home}/progress").start().awaitTermination()
+        self.rebuild_documents()
+
+    def rebuild_documents(self) -> None:
+        """Bring the documents in line with the merged changes."""
         outdated = self.outdated.read([])
         if outdated:
             self.stored_documents.replace(self._documents(outdated), outdated)
+            if self.follow:
+                self.follow(outdated)
             self.outdated.write([])
 
-    def _merge(self, changes: DataFrame) -> None:
-        changes = changes.withColumn("bucket", bucket_of("id", self.buckets)).persist()
+    def merge(self, changes: DataFrame) -> None:
+        """Merge changes in the form of ``source_changes`` into the stored rows."""
+        changes = newest(changes).withColumn("bucket", bucket_of("id", self.buckets)).persist()
         touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
         before = self.copies.read(touched)
         # A document changes with its invoice, with each of its items, and when an item leaves it.
@@ -111,7 +123,7 @@ class LiveTables:
         """Live rows of both tables (``COLUMNS``): not deleted since their newest version, and
         for items, with a live invoice."""
         state = self.copies.read()
-        live = state.where("version IS NOT NULL AND (deleted_at IS NULL OR deleted_at < version.last_updated_at)") \
+        live = state.where("version IS NOT NULL AND (deleted_at IS NULL OR deleted_at < place.last_updated_at)") \
             .select("table_name", "id", "version.*")
         invoices = live.where("table_name = 'invoice'")
         items = live.where("table_name = 'invoice_item'") \
