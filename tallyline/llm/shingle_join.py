@@ -7,7 +7,9 @@ R-tree skips whole branches by the same bound.  Pairs that survive are verified
 sets.
 
 Documents meet where they share one of their rarest shingles, as all similar pairs must.
-How rare a shingle is comes from counts over all documents in a table of fixed size.  Within
+How rare a shingle is comes from counts over all documents in a table of fixed size.  The
+counts of a long document are too even to tell it from others, so its set is dealt by hash
+into small shares: two similar sets are as similar in at least one share, and meet there.  Within
 each meeting place, documents that the bound cannot tell apart form a cluster, and clusters
 are joined across places.  Each cluster is searched again with counts of more groups, which
 splits it further, and then with the full sets.  A search gives a spanning tree of links,
@@ -35,6 +37,7 @@ from tallyline.sources.tables import read_table
 GROUPS = 32  # counted at meeting places
 FINE_GROUPS = 256  # counted within clusters
 COUNTERS = 1 << 18
+SHARE = 64  # shingles at least in each share of a set that is compared in shares
 LEAF = 64
 FEW = 6  # documents at one meeting place that are compared directly instead of through a tree
 BATCH_BYTES = 4_000_000
@@ -86,6 +89,32 @@ def count_vectors(values: np.ndarray, bounds: np.ndarray, groups: int = GROUPS)
     return (-(-counts // scale[:, None])).astype(np.uint8), scale.astype(np.int32)
 
 
+def level(n: np.ndarray) -> np.ndarray:
+    """A set of ``n`` shingles is compared in ``4 ** level`` shares of 64 to 256 shingles on average."""
+    return np.searchsorted(SHARE * 4 ** np.arange(1, 12), n, side="right")
+
+
+def shares(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each set's shares: shingles, where each share begins, its set's number and its level.
+
+    Similar sets are compared at the level of the smaller one, so a set is also dealt at the levels of
+    all smaller sets that can be similar to it.
+    """
+    n = np.diff(bounds)
+    owner = np.repeat(np.arange(len(n)), n)
+    lowest, highest = level(-(-percent * n // 100)), level(n)
+    parts = []
+    for k in range(int(highest.max(initial=0)) + 1):
+        own = np.flatnonzero(((lowest <= k) & (k <= highest))[owner])
+        share = (owner[own] << (2 * k)) + (mix(values[own]) & np.uint64(4 ** k - 1)).astype(np.int64)
+        order = np.argsort(share, kind="stable")
+        share = share[order]
+        first = np.flatnonzero(np.diff(share, prepend=-1))
+        parts.append((values[own[order]], np.diff(np.append(first, len(share))), share[first] >> (2 * k), np.full(len(first), k)))
+    value, count, of, at = (np.concatenate(column) for column in zip(*parts))
+    return value, np.concatenate(([0], np.cumsum(count))), of, at
+
+
 class CountTree:
     """A packed R-tree over count vectors, from which found points can be removed.
 
@@ -202,9 +231,9 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(size: int, percent: int, common: np.ndarray):
-    """For each document the rarest shingles, one of which any similar document must share.
+    """For each document the rarest shingles of each share, one of which any similar document must share.
 
-    Equal sets that follow each other in a task are given once.  ``part`` is 0, or spreads the
+    Only shares of one level meet: the level is added to the shingle.  Equal sets that follow each other in a task are given once.  ``part`` is 0, or spreads the
     documents of a shingle that is frequent even for the mean of its counter.
     """
     frequent = common > BLOCK_DOCUMENTS + 2 * common.mean()
@@ -216,25 +245,26 @@ def _rarest(size: int, percent: int, common: np.ndarray):
                 values, bounds = shingle_sets(data, offsets, size)
                 if not len(values):
                     continue
-                n = np.diff(bounds)
-                owner = np.repeat(np.arange(len(n)), n).astype(np.min_scalar_type(len(n)))
-                order = np.argsort(common[(values >> np.uint64(46)).astype(np.int64)], kind="stable")
-                order = order[np.argsort(owner[order], kind="stable")]
-                needed = n - -(-percent * n // 100) + 1
-                chosen = order[np.arange(len(order)) - np.repeat(bounds[:-1], n) < np.repeat(needed, n)]
-                points, scale = count_vectors(values, bounds)
-                names, fresh = set_names(values, bounds), np.zeros(len(n), bool)
+                names, fresh = set_names(values, bounds), np.zeros(len(bounds) - 1, bool)
                 for i, name in enumerate(names.tolist()):
                     if name not in seen:
                         seen.add(name)
                         fresh[i] = True
                 if len(seen) > REMEMBERED:
                     seen.clear()
-                chosen = chosen[fresh[owner[chosen]]]
-                own = owner[chosen].astype(np.int64)
+                values, bounds, of, at = shares(values[np.repeat(fresh, np.diff(bounds))], np.append(0, np.cumsum(np.diff(bounds)[fresh])), percent)
+                names = names[fresh][of]
+                n = np.diff(bounds)
+                owner = np.repeat(np.arange(len(n)), n)
+                order = np.argsort(common[(values >> np.uint64(46)).astype(np.int64)], kind="stable")
+                order = order[np.argsort(owner[order], kind="stable")]
+                needed = n - -(-percent * n // 100) + 1
+                chosen = order[np.arange(len(order)) - np.repeat(bounds[:-1], n) < np.repeat(needed, n)]
+                points, scale = count_vectors(values, bounds)
+                own = owner[chosen]
                 part = np.where(frequent[(values[chosen] >> np.uint64(46)).astype(np.int64)], 1 + names[own] % SPREAD, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[chosen].view(np.int64)), pa.array(part.astype(np.int32)), pa.array(names[own]),
+                    [pa.array((values[chosen] + at[own].astype(np.uint64)).view(np.int64)), pa.array(part.astype(np.int32)), pa.array(names[own]),
                      pa.array(n[own].astype(np.int32)), pa.array(scale[own]), _packed(points[own])],
                     ["shingle", "part", "name", "n", "scale", "point"])
 

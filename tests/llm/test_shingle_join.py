@@ -66,3 +66,23 @@ def test_empty_and_repeated_rows(spark):
     frame = spark.createDataFrame([(4, "a b c d e f"), (4, "a b c d e f"), (4, "z"), (None, "a b c d e f"), (5, "A b c d e f")],
                                   "doc_id long, text string")
     assert {r[2] for r in shingle_join.similar_documents(frame).where("n_shingles = 2").collect()} == {4}
+
+
+def test_long_texts(spark, monkeypatch):
+    """Long texts that share only a passage are never compared as a whole; similar ones are linked whatever their sizes."""
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    passage, compared = text(40), []
+    unlike = [f"{text(3000)} {passage} {text(3000)}" for _ in range(12)]
+    similar = [copy for n in (250, 1020, 1260) for base in [text(n)] for copy in (base, f"{base} {text(n // 6)}")]
+    search = shingle_join._cluster_links
+
+    def recorded(members, *rest):
+        compared.append({r.key for r in members.select("key").collect()})
+        return search(members, *rest)
+
+    monkeypatch.setattr(shingle_join, "_cluster_links", recorded)
+    rows = list(enumerate(similar + unlike))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in shingle_join.similar_documents(frame).collect()) == brute(rows, 5, 80)
+    assert compared[0] == set(range(len(similar)))
