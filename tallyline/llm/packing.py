@@ -28,7 +28,7 @@ from tallyline.sources.tables import read_table
 END_OF_TEXT = 1
 GROUP_PIECES = 10_000
 BATCH_BYTES = 4_000_000
-CACHED_UNITS = 400_000  # about 100 MB in each worker process
+CACHED_UNITS = 200_000  # about 50 MB in each worker process
 
 _DIGITS = byte_set((0x30, 0x39))
 _KIND = np.full(256, 3, np.uint8)  # 0: space, 1: letters, 2: digits, 3: other ASCII characters

@@ -6,6 +6,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.llm import language, quality, secrets, toxicity
 from tallyline.llm.samples import labelled_sample
@@ -46,6 +47,23 @@ def test_toxicity():
     assert np.allclose(scores, [model.scores(pa.array([t], pa.string()))[0].as_py() for t in ODD])
 
 
+def test_toxicity_is_learned_from_all_rows(spark):
+    """A word that only documents outside the first sample hold is learned too."""
+    rng = random.Random(5)
+    rows = [(i, f"{text(rng)} {('badword' if i % 4 else 'vilestuff') if i % 2 else 'word'} {text(rng)}", i % 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    start = toxicity.fit(pa.array([t for _, t, _ in rows[:40]]), np.array([y for *_, y in rows[:40]]))
+    model = toxicity.learn_from_all(start, docs.select("doc_id", "text"), docs.where("doc_id >= 40"))
+    again = toxicity.learn_from_all(start, docs.repartition(5).select("doc_id", "text"), docs.where("doc_id >= 40"))
+    assert np.array_equal(model.weights(), again.weights()) and not np.array_equal(model.weights(), start.weights())
+    long = docs.withColumn("text", F.concat("text", F.lit(" plain" * 10)))
+    by_length = toxicity.train(long.select("doc_id", "text"), long, max_chars=10)
+    fresh = [(f"{text(rng)} {'badword' if y else 'word'} {text(rng)}", y) for y in (0, 1) * 100]
+    for trained in (model, by_length):
+        found = trained.scores(pa.array([t for t, _ in fresh])).to_numpy() >= 0.5
+        assert (found == [y for _, y in fresh]).mean() > 0.95
+
+
 def test_language():
     rng = random.Random(3)
     rows = [(text(rng, tongue), tongue) for tongue in SYLLABLES for _ in range(150)]
