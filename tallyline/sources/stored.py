@@ -53,6 +53,17 @@ class StateFile:
         stream.close()
 
 
+SHARES = 8  # of each part, so that more tasks than parts can work
+
+
+def gather(rows: DataFrame, part: str, key: str) -> DataFrame:
+    """Bring the rows of each part together in a few tasks, those with equal ``key`` in one.
+
+    A grouping by ``part``, ``share`` (added here) and ``key`` then needs no further shuffle.
+    """
+    return rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(SHARES))).repartition(part, "share")
+
+
 class PartTable:
     """A table stored in parts, which are replaced one by one.
 
@@ -84,16 +95,19 @@ class PartTable:
             chosen = chosen | (F.col("slot") == slot) & F.col(self.part).isin([int(p) for p, s in slots.items() if s == slot])
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows").where(chosen & ~F.col("filler")).drop("slot", "filler")
 
-    def replace(self, rows: DataFrame, parts: list[int], note=None) -> None:
+    def replace(self, rows: DataFrame, parts: list[int], note=None, gathered: bool = False) -> None:
         """Let ``rows`` be the whole new content of ``parts``; all other parts stay as they are.
 
         Each part also gets a filler row: a part left without rows must still replace the old files in its place.
+        ``gathered`` rows (see ``gather``) are written without another shuffle.
         """
         slots = self.slots()
         second = [p for p in parts if slots.get(str(p)) == 0]
         if parts:
-            fillers = self.spark.createDataFrame([(p, True) for p in parts], f"{self.part} long, filler boolean")
-            rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True) \
-                .withColumn("slot", F.col(self.part).isin(second).cast("long")).hint("rebalance", self.part) \
-                .sortWithinPartitions("slot", self.part, *self.order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", self.part).parquet(f"{self.folder}/rows")
+            fillers = self.spark.createDataFrame([(p, True) for p in parts], f"{self.part} long, filler boolean").coalesce(1)
+            rows = rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True) \
+                .withColumn("slot", F.col(self.part).isin(second).cast("long"))
+            (rows if gathered else rows.hint("rebalance", self.part)).sortWithinPartitions("slot", self.part, *self.order) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd") \
+                .partitionBy("slot", self.part).parquet(f"{self.folder}/rows")
         self.state.write({"slots": slots | {str(p): int(p in second) for p in parts}, "note": note})

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.columns import empty_items
 from tallyline.schemas import DELETION_EVENT, DOCUMENT_VALUE, INVOICE_EVENT, INVOICE_FIELDS, ITEM_EVENT, ITEM_FIELDS
 from tallyline.session import new_run_dir
-from tallyline.sources.stored import PartTable, StateFile
+from tallyline.sources.stored import PartTable, StateFile, gather
 from tallyline.sources.tables import stream_path
 from tallyline.sources.topics import read_topic_stream, value_complete
 
@@ -44,9 +43,9 @@ STORED_ROW = T.StructType([
 ])
 
 
-def newest(changes: DataFrame) -> DataFrame:
+def newest(changes: DataFrame, *within: str) -> DataFrame:
     """One row per table and id: ``version`` with the greatest ``place``, latest ``deleted_at``."""
-    return changes.groupBy("table_name", "id").agg(
+    return changes.groupBy(*within, "table_name", "id").agg(
         F.max_by("version", "place").alias("version"), F.max("place").alias("place"),
         F.max("deleted_at").alias("deleted_at"))
 
@@ -74,6 +73,8 @@ def bucket_of(key: str, buckets: int) -> Column:
 class LiveTables:
     """Stored copies of both tables and of the invoices' documents in ``home``, in buckets by id.
 
+    Each table has its own buckets, so that a change of few invoices leaves the items' files alone.
+
     ``sync`` takes in what arrived since the last call, from a saved position, and rewrites only
     the buckets that it changes.  A batch repeated after a stop changes nothing.
 
@@ -82,7 +83,9 @@ class LiveTables:
     """
 
     def __init__(self, spark: SparkSession, home: str, buckets: int = 32, follow: Callable[[list[int]], None] | None = None):
-        self.spark, self.home, self.buckets, self.follow = spark, home.rstrip("/"), buckets, follow
+        # Copies that mix both tables in their buckets may lie beside this folder; a first sync reads the topics anew.
+        self.home = f"{home.rstrip('/')}/by-table"
+        self.spark, self.buckets, self.follow = spark, buckets, follow
         self.copies = PartTable(spark, f"{self.home}/rows", STORED_ROW, "bucket")
         self.stored_documents = PartTable(spark, f"{self.home}/documents", DOCUMENT_VALUE, "bucket")
         self.outdated = StateFile(spark, f"{self.home}/outdated")  # buckets of documents to rebuild
@@ -99,32 +102,36 @@ class LiveTables:
         """Bring the documents in line with the merged changes."""
         outdated = self.outdated.read([])
         if outdated:
-            self.stored_documents.replace(self._documents(outdated), outdated)
+            self.stored_documents.replace(self._documents(outdated), outdated, gathered=True)
             if self.follow:
                 self.follow(outdated)
             self.outdated.write([])
 
     def merge(self, changes: DataFrame) -> None:
         """Merge changes in the form of ``source_changes`` into the stored rows."""
-        changes = newest(changes).withColumn("bucket", bucket_of("id", self.buckets)).persist()
+        first = F.when(F.col("table_name") == "invoice", 0).otherwise(self.buckets)
+        changes = changes.withColumn("bucket", first + bucket_of("id", self.buckets))
         touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
         before = self.copies.read(touched)
         # A document changes with its invoice, with each of its items, and when an item leaves it.
-        versions = changes.select("table_name", "id", "version").unionByName(
-            before.join(changes, ["table_name", "id"], "left_semi").select("table_name", "id", "version"))
+        versions = changes.select("table_name", "id", "version")
+        if self.copies.slots():
+            versions = versions.unionByName(before.join(changes, ["table_name", "id"], "left_semi").select("table_name", "id", "version"))
         invoice = F.when(F.col("table_name") == "invoice", F.col("id")).otherwise(F.col("version.invoice_id"))
         owners = versions.select(invoice.alias("id")).where("id IS NOT NULL").select(bucket_of("id", self.buckets).alias("bucket")).distinct()
         self.outdated.write(sorted({*self.outdated.read([]), *[row.bucket for row in owners.collect()]}))
-        merged = newest(before.drop("bucket").unionByName(changes.drop("bucket")))
-        self.copies.replace(merged.withColumn("bucket", bucket_of("id", self.buckets)), touched)
-        changes.unpersist()
+        together = gather(before.unionByName(changes), "bucket", "id")
+        self.copies.replace(newest(together, "bucket", "share").drop("share"), touched, gathered=True)
+
+    def _undeleted(self) -> DataFrame:
+        """Published rows not deleted since their newest version."""
+        return self.copies.read().where("version IS NOT NULL AND (deleted_at IS NULL OR deleted_at < place.last_updated_at)") \
+            .select("table_name", "id", "version.*")
 
     def rows(self) -> DataFrame:
         """Live rows of both tables (``COLUMNS``): not deleted since their newest version, and
         for items, with a live invoice."""
-        state = self.copies.read()
-        live = state.where("version IS NOT NULL AND (deleted_at IS NULL OR deleted_at < place.last_updated_at)") \
-            .select("table_name", "id", "version.*")
+        live = self._undeleted()
         invoices = live.where("table_name = 'invoice'")
         items = live.where("table_name = 'invoice_item'") \
             .join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
@@ -132,12 +139,13 @@ class LiveTables:
 
     def _documents(self, buckets: list[int]) -> DataFrame:
         """Documents of the live invoices in some buckets, with all their live items, ordered by item id."""
-        owner = F.when(F.col("table_name") == "invoice", F.col("id")).otherwise(F.col("invoice_id"))
-        rows = self.rows().withColumn("owner", owner).withColumn("bucket", bucket_of("owner", self.buckets)).where(F.col("bucket").isin(buckets))
-        items = rows.where("table_name = 'invoice_item'").groupBy("owner") \
-            .agg(F.array_sort(F.collect_list(F.struct("id", "name"))).alias("items"))
-        return rows.where("table_name = 'invoice'").join(items, "owner", "left").select(
-            "id", "code", F.coalesce("items", empty_items()).alias("items"), "created_at", "last_updated_at", "bucket")
+        invoice, item = F.col("table_name") == "invoice", F.col("table_name") == "invoice_item"
+        rows = self._undeleted().withColumn("owner", F.when(invoice, F.col("id")).when(item, F.col("invoice_id"))) \
+            .withColumn("bucket", bucket_of("owner", self.buckets)).where(F.col("owner").isNotNull() & F.col("bucket").isin(buckets))
+        return gather(rows, "bucket", "owner").groupBy("bucket", "share", "owner").agg(
+            F.max(F.when(invoice, F.struct("code", "created_at", "last_updated_at"))).alias("invoice"),
+            F.array_sort(F.collect_list(F.when(item, F.struct("id", "name")))).alias("items")) \
+            .where("invoice IS NOT NULL").select(F.col("owner").alias("id"), "invoice.code", "items", "invoice.created_at", "invoice.last_updated_at", "bucket")
 
     def documents(self) -> DataFrame:
         """One complete document per live invoice."""
