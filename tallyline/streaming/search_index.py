@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import normal_name, normalize_name
 from tallyline.session import new_run_dir
-from tallyline.sources.stored import PartTable
+from tallyline.sources.stored import PartTable, gather
 from tallyline.sources.tables import stream_path
 from tallyline.streaming.live_tables import LiveTables
 
@@ -15,12 +15,15 @@ WORD = r"[\p{L}\p{M}\p{N}]+"  # letters, marks and numbers of any script
 ENTRY = "word string, invoice_id string, hits long"
 
 
-def word_entries(documents: DataFrame, *keep: str) -> DataFrame:
-    """``word, invoice_id, hits``: how often each word occurs in a document's code and item names."""
-    texts = documents.select(F.col("id").alias("invoice_id"), *keep, F.explode(F.concat(F.array("code"), F.col("items.name"))).alias("text")) \
-        .groupBy("invoice_id", *keep, "text").agg(F.count("*").alias("times"))
-    words = texts.withColumn("word", F.explode(F.regexp_extract_all(normalize_name("text"), F.lit(WORD), F.lit(0))))
-    return words.groupBy("word", "invoice_id", *keep).agg(F.sum("times").alias("hits"))
+def word_entries(documents: DataFrame) -> DataFrame:
+    """``word, invoice_id, bucket, hits``: how often each word occurs in a document's code and item names.
+
+    Texts are brought together by bucket before they are cut into words, which need no further shuffle.
+    """
+    texts = documents.select(F.col("id").alias("invoice_id"), "bucket", F.explode(F.concat(F.array("code"), F.col("items.name"))).alias("text")) \
+        .groupBy("invoice_id", "bucket", "text").agg(F.count("*").alias("times")).withColumn("text", normalize_name("text"))
+    words = gather(texts, "bucket", "invoice_id").withColumn("word", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
+    return words.groupBy("word", "invoice_id", "bucket", "share").agg(F.sum("times").alias("hits")).drop("share")
 
 
 class InvoiceIndex:
@@ -36,7 +39,7 @@ class InvoiceIndex:
         self.stored = PartTable(spark, f"{home}/words", schema, "bucket", order=("word", "invoice_id"))
 
     def _replace(self, buckets: list[int]) -> None:
-        self.stored.replace(word_entries(self.live.stored_documents.read(buckets), "bucket"), buckets)
+        self.stored.replace(word_entries(self.live.stored_documents.read(buckets)), buckets, gathered=True)
 
     def sync(self, invoices: str, items: str, deletions: str) -> None:
         """Take in what arrived in the three topic folders since the last call."""

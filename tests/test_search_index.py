@@ -41,3 +41,14 @@ def test_changes_and_deletions_reach_the_index(spark, tmp_path):
     publish(10, [("a", "green", day(1), day(2))], [], [("invoice", "b", day(3)), ("invoice_item", "i", day(3))])
     index.sync(*topics)
     assert [tuple(r) for r in index.entries().collect()] == [("green", "a", 1)]
+
+
+def test_words_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """Equal texts and then the texts of a bucket are brought together; counting and writing their words moves nothing."""
+    index, written = search_index.InvoiceIndex(spark, str(tmp_path), buckets=2), []
+    monkeypatch.setattr(index.stored, "replace", lambda rows, parts, **how: written.append((rows, how)))
+    index.sync(*[f"{tables_dir('sf0.001')}/{t}.parq[u]et" for t in ("invoice_events", "item_events", "deletion_events")])
+    (rows, how), = written
+    assert how == {"gathered": True}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Exchange" not in plan[:plan.index("Generate")]
