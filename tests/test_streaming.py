@@ -23,6 +23,22 @@ def test_stream_equals_batch_on_small_tables(spark, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_stream_join_meets_by_time_bucket(spark, tmp_path):
+    """A busy invoice's records are not all compared with each other; those near a bucket's edge still meet."""
+    at = lambda ms: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)
+    inv, itm = str(tmp_path / "inv"), str(tmp_path / "itm")
+    spark.createDataFrame([("p", 0, i, "k", at(t), ("k", "c", at(0), at(0))) for i, t in enumerate((9_500, 20_000, 39_900, 99_000))], INVOICE_EVENT) \
+        .write.parquet(inv)
+    spark.createDataFrame([("c", 0, i, "k", at(t), (f"i{i}", "k", "n", at(0))) for i, t in enumerate((9_000, 10_500, 19_000, 99_000))], ITEM_EVENT) \
+        .write.parquet(itm)
+    rows = event_log_stream.stream_join_rows(read_topic_stream(spark, inv, INVOICE_EVENT), read_topic_stream(spark, itm, ITEM_EVENT))
+    assert "(p_bucket" in rows._jdf.queryExecution().analyzed().toString()
+    rows.writeStream.format("parquet").option("path", str(tmp_path / "rows")).option("checkpointLocation", str(tmp_path / "progress")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "rows")).select("p_offset", "c_offset").collect()
+    assert sorted((r.p_offset, -1 if r.c_offset is None else r.c_offset) for r in got) == [(0, 0), (0, 1), (1, 2), (2, -1), (3, 3)]
+
+
 def test_both_queries_keep_running(spark, tmp_path):
     tdir = tables_dir("sf0.001")
     job = event_log_stream.EventLogJob(spark, stream_path(tdir, "invoice_events"), stream_path(tdir, "item_events"), str(tmp_path / "c"))
