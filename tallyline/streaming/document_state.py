@@ -156,7 +156,8 @@ class DocumentStateJob:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             stored.add(batch, batch_id)
             records = stored.read(batch_id)
-            publish(changed_documents(records.where(F.col("batch") == batch_id), records), batch_id)
+            # A first batch makes every document, and there is none yet that it could change.
+            publish(changed_documents(records.where(F.col("batch") == batch_id), records) if batch_id else all_documents(records), batch_id)
 
         def start(take: Callable[[DataFrame, int], None], to_end: bool) -> None:
             records = both_topics(read_topic_stream(self.spark, self.invoice_topic, INVOICE_EVENT, self.files_per_batch),

@@ -39,6 +39,13 @@ def test_stream_join_meets_by_time_bucket(spark, tmp_path):
     assert sorted((r.p_offset, -1 if r.c_offset is None else r.c_offset) for r in got) == [(0, 0), (0, 1), (1, 2), (2, -1), (3, 3)]
 
 
+def test_first_batch_needs_no_search_for_changed_windows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(document_state, "changed_documents", None)
+    tdir = tables_dir("sf0.001")
+    got = document_state.materialized_window_state(spark, tdir, str(tmp_path / "job"))
+    assert spark_rows(got) == spark_rows(ev.build_documents(*ev.read_change_topics(spark, tdir)))
+
+
 def test_both_queries_keep_running(spark, tmp_path):
     tdir = tables_dir("sf0.001")
     job = event_log_stream.EventLogJob(spark, stream_path(tdir, "invoice_events"), stream_path(tdir, "item_events"), str(tmp_path / "c"))
