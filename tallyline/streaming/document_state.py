@@ -116,7 +116,7 @@ class StoredRecords:
             touched = [row.day for row in recent.select("day").distinct().collect()]
             self.days.replace(self.days.read(touched).unionByName(recent), touched, note=batch_id - 1)
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{self.folder}/recent/place={batch_id % self.places}")
+            .option("compression", "zstd").parquet(f"{self.folder}/recent/place={batch_id % self.places}")
 
     def read(self, through: int) -> DataFrame:
         """Records of all batches up to ``through``."""
@@ -151,7 +151,7 @@ class DocumentStateJob:
 
         def publish(documents: DataFrame, batch_id: int) -> None:
             documents.select(F.lit(OUTPUT_TOPIC).alias("topic"), "key", "window_start", "value", F.lit(started).alias("started")) \
-                .write.mode("overwrite").parquet(f"{log}/run={identity}/batch={batch_id}")
+                .write.mode("overwrite").option("compression", "zstd").parquet(f"{log}/run={identity}/batch={batch_id}")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             stored.add(batch, batch_id)

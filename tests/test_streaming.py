@@ -39,6 +39,12 @@ def test_stream_join_meets_by_time_bucket(spark, tmp_path):
     assert sorted((r.p_offset, -1 if r.c_offset is None else r.c_offset) for r in got) == [(0, 0), (0, 1), (1, 2), (2, -1), (3, 3)]
 
 
+def test_stored_records_and_documents_are_packed_densely(spark, tmp_path):
+    document_state.materialized_window_state(spark, tables_dir("sf0.001"), str(tmp_path))
+    files = [*tmp_path.rglob("recent/**/*.parquet"), *tmp_path.rglob("run=main/**/*.parquet")]
+    assert files and {pq.ParquetFile(path).metadata.row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
 def test_first_batch_needs_no_search_for_changed_windows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(document_state, "changed_documents", None)
     tdir = tables_dir("sf0.001")
