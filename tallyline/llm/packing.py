@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +30,7 @@ from tallyline.sources.tables import read_table
 END_OF_TEXT = 1
 GROUP_PIECES = 10_000
 BATCH_BYTES = 4_000_000
-CACHED_UNITS = 200_000  # about 50 MB in each worker process
+CACHED_UNITS = 200_000  # about 10 MB in each worker process
 
 _DIGITS = byte_set((0x30, 0x39))
 _KIND = np.full(256, 3, np.uint8)  # 0: space, 1: letters, 2: digits, 3: other ASCII characters
@@ -45,12 +47,13 @@ def _units(data: np.ndarray, offsets: np.ndarray, special: np.ndarray) -> tuple[
     token's string, which begin at ``special``, stay whole.
     """
     words = split_words(data, offsets)
-    after = np.append(data[1:], 0)
+    after = np.append(data[1:], np.uint8(0))
     latin = (data == 0xC3) & (after >= 0x80) & (after != 0x97) & (after != 0xB7)
     plain = (data < 0x80) & (data != 0x27) | latin
     plain[1:] |= latin[:-1]
-    rest = np.concatenate(([0], np.cumsum(~plain)))
-    rest[1:] += np.searchsorted(special, np.arange(len(data)), "right") if len(special) else 0
+    plain[special] = False
+    rest = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(~plain, out=rest[1:])
     whole = rest[words.end] > rest[words.start]
     held = np.zeros(len(data) + 1, np.int8)
     held[words.start[whole] + 1] += 1
@@ -83,14 +86,30 @@ class TokenIds:
         for b in range(0xC0, 0x100):  # both bytes of a Latin letter
             first, second = level.pre_tokenize_str(chr(b))[0][0]
             self.letters |= {0xC3: first, chr(b).encode()[1]: second}
-        self.known: dict[int, np.ndarray] = {}
+        self._forget()
 
-    def _unit(self, text: str, whole: bool) -> np.ndarray:
+    def _forget(self) -> None:
+        """Remember only the end mark, which is the first of ``ids``."""
+        self.known = np.zeros(0, np.uint64)  # sorted hashes of parts
+        self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int32)  # where their ids are
+        self.ids = np.array([END_OF_TEXT], np.uint32)
+
+    def _unit(self, text: str, whole: bool) -> list[int]:
         if whole:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = [t.id for t in self.model.tokenize(text.lower().encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, np.uint32)
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return [t.id for t in self.model.tokenize(text.lower().encode().decode("latin-1").translate(self.letters))]
+
+    def _learn(self, hashes: np.ndarray, units: Iterator[list[int]]) -> None:
+        """Remember the ids of parts not known so far; ``hashes`` are sorted."""
+        ids, size = array("I"), np.zeros(len(hashes), np.int32)
+        for i, unit in enumerate(units):
+            ids.extend(unit)
+            size[i] = len(unit)
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.first = np.insert(self.first, place, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.ids = np.concatenate((self.ids, np.array(ids, np.uint32)))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, bounds)``: ``bounds[i]:bounds[i + 1]`` are the ids of that row's text and the end mark."""
@@ -103,24 +122,18 @@ class TokenIds:
                 hashes[i] = hash(raw[units.start[i]:units.end[i]]) % (1 << 64)  # the case of special tokens counts
             distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_UNITS:
-                self.known.clear()
-            table = []
-            for h, i in zip(distinct.tolist(), first.tolist()):
-                ids = self.known.get(h)
-                if ids is None:
-                    ids = self._unit(data[units.start[i]:units.end[i]].tobytes().decode(), whole[i])
-                    self.known[h] = ids
-                table.append(ids)
-            table.append(np.array([END_OF_TEXT], np.uint32))
-            sizes = np.fromiter(map(len, table), np.int32, len(table))
-            first_id = np.cumsum(sizes, dtype=np.int32) - sizes
+                self._forget()
+            new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+            self._learn(distinct[new], (self._unit(raw[units.start[i]:units.end[i]].decode(), whole[i]) for i in first[new].tolist()))
+            entry = np.searchsorted(self.known, distinct)
+            first_id, sizes = np.append(self.first[entry], np.int32(0)), np.append(self.size[entry], np.int32(1))
             at = np.insert(at.astype(np.int32), units.bounds[1:], len(distinct))
             counts = sizes[at]
             total = np.concatenate(([0], np.cumsum(counts)))
             place = np.repeat(first_id[at] - total[:-1].astype(np.int32), counts)
             place += np.arange(total[-1], dtype=np.int32)
             bounds = total[units.bounds + np.arange(len(offsets))]
-            yield row, np.concatenate(table)[place], bounds
+            yield row, self.ids[place], bounds
 
 
 @cache
@@ -192,8 +205,10 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, key: str = "d
     groups = max(1, -(-cut.count() // GROUP_PIECES))
 
     def fill(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), (key, "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
-        bins, offsets = first_fit_decreasing(group["length"].to_numpy(), length)
+        order = pc.sort_indices(group.select(["length", key, "start", "ids_crc32"]), [
+            ("length", "descending"), (key, "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")]).to_numpy()
+        bins, offsets = np.empty((2, len(order)), np.int64)
+        bins[order], offsets[order] = first_fit_decreasing(group["length"].to_numpy()[order], length)
         first = group["group"][0].as_py() << 32
         return group.drop_columns("group").append_column("sequence_id", pa.array(first + bins)) \
             .append_column("offset", pa.array(offsets))

@@ -2,10 +2,14 @@
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 from hashlib import sha256
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,6 +95,18 @@ def test_packing_round_trip(spark, tokenizer):
     assert packing.pack(frame(spark, []), tokenizer).count() == 0
 
 
+def test_remembered_words_take_little_memory(tokenizer):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 60_000)]
+    ids = packing.TokenIds(tokenizer)
+    list(ids.encode(pa.array(["a"])))  # fills the tables that all texts share
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in ids.encode(pa.array([" ".join(words)]))) == 1
+        assert tracemalloc.get_traced_memory()[0] < 60 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 def test_first_fit_matches_plain_search():
     sizes = np.random.default_rng(3).integers(1, 101, 400)
     bins, offsets = packing.first_fit_decreasing(sizes, 100)
