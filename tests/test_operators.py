@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tallyline.functions.columns import array_append_item, array_first_item, item_struct
+from tallyline.operators.fold import changelog_versions
 from tallyline.operators.ordering import max_of_earlier
 from tallyline.operators.sessions import gap_sessions
 
@@ -47,3 +50,24 @@ def test_item_list_helpers(spark):
     assert [r[0] and tuple(r[0]) for r in got] == [None, None, ("a", None), ("a", "x")]
     assert [[tuple(i) for i in r[1]] for r in got] == [
         [("0", "0")], [("1", "1")], [("a", None), ("2", "2")], [("a", "x"), ("a", "y"), ("3", "3")]]
+
+
+def test_versions_of_one_window_spread_over_tasks(spark):
+    start, value = _t(0), ("inv", "code", _t(0), _t(0))
+    rows = [("k", start, 0, i, start, value, 0 if i % 3 else None, i if i % 3 else None, start if i % 3 else None,
+             (f"item {i}",), start + dt.timedelta(milliseconds=i)) for i in range(40)]
+    joined = spark.createDataFrame(rows, "key string, window_start timestamp, p_partition int, p_offset long, p_ts timestamp, "
+                                         "p_value struct<id string, code string, created_at timestamp, last_updated_at timestamp>, "
+                                         "c_partition int, c_offset long, c_ts timestamp, c_value struct<name string>, join_ts timestamp")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = changelog_versions(joined, ["key", "window_start"]).collect()
+        blocks = changelog_versions(joined, ["key", "window_start"], block_rows=4).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    expected = [(v, [f"item {i}" for i in range(v) if i % 3]) for v in range(1, 41)]
+    assert sorted((r.version, [x.name for x in r["items"]]) for r in got) == expected
+    assert sorted((r.version, [x.name for x in r["items"]]) for r in blocks) == expected
+    assert len({r.task for r in blocks}) > 1
