continuous_polling: read the source once in each poll

Symptom: Each poll scanned its source twice, first to see whether anything had changed and then to write the changes.
Evidence: On 0.01 GB of tables the query read 10,768,403 rows for 148,818 published records, and its last stage had number 1056.
Fix: A poll writes its range with a dynamic overwrite, which leaves no folder if there are no rows, and counts the rows as it writes them. Only a topic without any folder yet is still looked at first.
Effect: at 1 GB of input CPU 2594 -> 1612 s, shuffle 6.24 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 128.14 -> 77.87 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 8337 -> 5182 s, shuffle 37.50 -> 37.50 GB, spill 0.00 -> 0.00 GB, read 745.78 -> 458.33 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1733 -> 1300 s, shuffle 6.24 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 128.15 -> 77.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -13,12 +13,12 @@ import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyline.operators.ordering import numbered
-from tallyline.session import new_run_dir, remove_run_dir
+from tallyline.session import list_folder, new_run_dir, remove_run_dir
 from tallyline.sources.stored import StateFile
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -147,10 +147,14 @@ def _aware(t: dt.datetime) -> dt.datetime:
     return t if t.tzinfo is not None else t.astimezone()
 
 
+def range_name(lo, hi) -> str:
+    """A range's bounds in microseconds since 1970 UTC."""
+    return "_".join("none" if t is None else str(_micros(t)) for t in (lo, hi))
+
+
 def range_folder(base: str, lo, hi) -> str:
-    """A range's own folder, named by its bounds in microseconds since 1970 UTC."""
-    name = lambda t: "none" if t is None else str(_micros(t))
-    return f"{base.rstrip('/')}/range={name(lo)}_{name(hi)}"
+    """A range's own folder, named by its bounds."""
+    return f"{base.rstrip('/')}/range={range_name(lo, hi)}"
 
 
 def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out_base: str) -> DataFrame:
@@ -161,15 +165,20 @@ def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out
     first, into the same folder as before, so no row is lost or written twice.  A bound at or
     before the mark extracts nothing and never moves the mark back, and a poll that finds no
     change writes no extract.  Returns the rows of every range this poll wrote.
+
+    The source is read once: a dynamic overwrite creates a range's folder only if it gets rows.
     """
-    written = []
+    spark, written = rows.sparkSession, []
 
     def extract(lo, hi) -> None:
-        changed, path = changed_between(rows, column, lo, hi), range_folder(out_base, lo, hi)
-        if not changed.isEmpty():
+        changed, found = changed_between(rows, column, lo, hi), Observation()
+        # Even a write without rows would create the topic's own folder, so look first while there is none.
+        if list_folder(spark, out_base) is not None or not changed.isEmpty():
             store.record_range(connector, lo, hi)
-            changed.write.mode("overwrite").parquet(path)
-            written.append(path)
+            changed.observe(found, F.count(F.lit(1)).alias("rows")).select("*", F.lit(range_name(lo, hi)).alias("range")) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("range").parquet(out_base)
+            if found.get["rows"]:
+                written.append(range_folder(out_base, lo, hi))
         store.store_mark(connector, hi)
 
     left = store.unfinished(connector)
@@ -178,7 +187,6 @@ def poll(store: MarkStore, connector: str, rows: DataFrame, column: str, hi, out
     lo = store.resume(connector)
     if lo is None or (hi is not None and _aware(hi) > _aware(lo)):
         extract(lo, hi)
-    spark = rows.sparkSession
     return spark.read.schema(rows.schema).parquet(*written) if written else spark.createDataFrame([], rows.schema)
 
 

@@ -2,10 +2,11 @@ import datetime as dt
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.functions.text import normal_name
 from tallyline.plans import tables as tb
-from tallyline.sources.extract import MarkStore, equal_cuts, poll, range_conditions, table_scan
+from tallyline.sources.extract import MarkStore, equal_cuts, poll, range_conditions, range_folder, table_scan
 from tests.helpers import assert_same, duck, tables_dir
 
 AT = lambda second: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
@@ -112,6 +113,33 @@ def test_idle_polls_leave_no_files(spark, tmp_path):
     assert MarkStore(spark, f"{tmp_path}/state").resume("s") == AT(39)
 
 
+def test_poll_reads_its_source_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(time):
+        reads.add(1)
+        return time
+
+    rows = spark.createDataFrame([(n, AT(n)) for n in range(20)] + [(None, None), (19, AT(19))], "id int, changed timestamp") \
+        .withColumn("changed", F.udf(counted, "timestamp").asNondeterministic()("changed"))
+    store = MarkStore(spark, f"{tmp_path}/state")
+    assert poll(store, "s", rows, "changed", AT(9), f"{tmp_path}/topic").count() == 10
+    before = reads.value
+    assert poll(store, "s", rows, "changed", AT(30), f"{tmp_path}/topic").count() == 11
+    assert reads.value - before == 22
+
+
+def test_open_range_whose_rows_changed_again(spark, tmp_path):
+    """A run stops after writing a row, which then changes once more: only its new state is returned."""
+    rows = lambda second: spark.createDataFrame([(1, AT(second))], "id int, changed timestamp")
+    store, topic = MarkStore(spark, f"{tmp_path}/state"), f"{tmp_path}/topic"
+    poll(store, "s", rows(1), "changed", AT(1), topic)
+    store.record_range("s", AT(1), AT(3))
+    rows(2).write.parquet(range_folder(topic, AT(1), AT(3)))
+    assert [r.changed for r in poll(store, "s", rows(5), "changed", AT(6), topic).collect()] == [AT(5).replace(tzinfo=None)]
+    assert spark.read.parquet(topic).count() == 3
+
+
 def test_stopped_publication_keeps_its_positions(spark, tmp_path, monkeypatch):
     """A run stops between writing its records and storing its mark; more rows have changed when it is repeated."""
     invoices = [(f"i{n}", "c", AT(0), AT(n // 3)) for n in range(60)]
