@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,23 +73,31 @@ def all_documents(stored: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame
     return build_documents(invoices, items, bound_ms=bound_ms).select("key", "window_start", F.struct(*DOCUMENT_VALUE.names).alias("value"))
 
 
+def seconds_reached(bound_ms: int = JOIN_BOUND_MS) -> int:
+    """How many seconds away a record can change windows."""
+    return -(-bound_ms // 1000)
+
+
 def changed_documents(new: DataFrame, stored: DataFrame, bound_ms: int = JOIN_BOUND_MS) -> DataFrame:
-    """Documents of the windows that ``new`` records can change, built from all ``stored`` ones.
+    """Documents of the windows that ``new`` records can change, built from the ``stored`` ones.
 
     A record can change windows up to the join bound away, and those need the records up to
     the bound around them.  ``value`` is null for a window that its invoice has left.
     """
-    reach = -(-bound_ms // 1000)
+    reach, changed = seconds_reached(bound_ms), new.select("key", "second").distinct()
 
     def seconds_around(span: int) -> DataFrame:
-        return new.select("key", F.explode(F.sequence(F.col("second") - span, F.col("second") + span)).alias("second")).distinct()
+        away = F.explode(F.array(*[F.lit(n) for n in range(-span, span + 1)]))
+        around = changed.select("key", "second", away.alias("away")).select("key", (F.col("second") + F.col("away")).alias("second"))
+        return around.hint("merge")  # its size is guessed from the compressed files, and a large batch is no broadcast
 
-    needed = seconds_around(2 * reach).withColumn("day", day_of(F.col("second")))
-    around = stored.join(needed, ["key", "second", "day"], "left_semi")
-    docs, invoices = all_documents(around, bound_ms), around.where("invoice IS NOT NULL")
-    own_windows = invoices.select("key", second_window_start("ts", 1000).alias("window_start")).distinct()
+    window = ["key", "window_start"]
     touched = seconds_around(reach).select("key", F.timestamp_seconds("second").alias("window_start"))
-    return docs.join(own_windows, ["key", "window_start"], "full").join(touched, ["key", "window_start"], "left_semi")
+    docs = all_documents(stored.join(seconds_around(2 * reach), ["key", "second"], "left_semi"), bound_ms)
+    # Every stored invoice has an id; unlike the whole value, it lets the scan skip files of items.
+    own_windows = stored.where("invoice.id IS NOT NULL").select("key", second_window_start("ts", 1000).alias("window_start"))
+    # Both sides meet the touched windows first, so that the full join finds them already in place.
+    return docs.join(touched, window, "left_semi").join(own_windows.join(touched, window, "left_semi").distinct(), window, "full")
 
 
 class StoredRecords:
@@ -118,9 +126,12 @@ class StoredRecords:
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("compression", "zstd").parquet(f"{self.folder}/recent/place={batch_id % self.places}")
 
-    def read(self, through: int) -> DataFrame:
-        """Records of all batches up to ``through``."""
-        return self.days.read().unionByName(self._recent(through))
+    def read(self, through: int, days: list[int] | None = None) -> DataFrame:
+        """Records of all batches up to ``through``, of the given days or of all."""
+        recent = self._recent(through)
+        if days is not None:
+            recent = recent.where(F.col("day").isin(days))
+        return recent if self.days.note() is None else self.days.read(days).unionByName(recent)
 
 
 class DocumentStateJob:
@@ -154,10 +165,14 @@ class DocumentStateJob:
                 .write.mode("overwrite").option("compression", "zstd").parquet(f"{log}/run={identity}/batch={batch_id}")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            stored.add(batch, batch_id)
-            records = stored.read(batch_id)
-            # A first batch makes every document, and there is none yet that it could change.
-            publish(changed_documents(records.where(F.col("batch") == batch_id), records) if batch_id else all_documents(records), batch_id)
+            found, span = Observation(), 2 * seconds_reached()
+            stored.add(batch.observe(found, F.collect_set(day_of(F.col("second") - span)).alias("first"),
+                                     F.collect_set(day_of(F.col("second") + span)).alias("last")), batch_id)
+            if batch_id:
+                records = stored.read(batch_id, sorted({*found.get["first"], *found.get["last"]}))
+                publish(changed_documents(records.where(F.col("batch") == batch_id), records), batch_id)
+            else:  # A first batch makes every document, and there is none yet that it could change.
+                publish(all_documents(stored.read(batch_id)), batch_id)
 
         def start(take: Callable[[DataFrame, int], None], to_end: bool) -> None:
             records = both_topics(read_topic_stream(self.spark, self.invoice_topic, INVOICE_EVENT, self.files_per_batch),

@@ -118,6 +118,30 @@ def test_late_item_moves_an_invoice_to_the_next_window(spark, tmp_path):
     assert [(r.window_start.second, [i.name for i in r["items"]]) for r in job.documents().collect()] == [(1, ["late"])]
 
 
+def test_new_records_need_only_the_days_around_them(spark, tmp_path):
+    """An item soon after midnight finds its invoice of the day before, while an older day cannot even be read."""
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    inv, itm = str(tmp_path / "inv"), str(tmp_path / "itm")
+    job = document_state.DocumentStateJob(spark, inv, itm, str(tmp_path / "job"), recent_batches=1)
+    spark.createDataFrame([], ITEM_EVENT).write.parquet(itm)
+    for n, at in enumerate((start, start + dt.timedelta(days=2, milliseconds=-100))):
+        spark.createDataFrame([("p", 0, n, f"k{n}", at, (f"k{n}", "c", at, at))], INVOICE_EVENT).write.mode("append").parquet(inv)
+        job.run()
+    old = list(tmp_path.glob("job/runs/main/records/days/rows/slot=0/day=20454/*.parquet"))
+    for path in old:
+        path.write_bytes(b"unreadable from here on")
+        (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+    after = start + dt.timedelta(days=2, milliseconds=300)
+    spark.createDataFrame([("c", 0, 0, "k1", after, ("i", "k1", "late", after))], ITEM_EVENT).write.mode("append").parquet(itm)
+    job.run()
+    got = {r.key: (r.window_start.day, [i.name for i in r["items"]]) for r in job.documents().collect()}
+    assert old and got == {"k0": (1, []), "k1": (3, ["late"])}
+    spark.createDataFrame([("c", 0, 1, "k1", after, None), ("c", 0, 2, None, None, ("i", "k1", "late", after))], ITEM_EVENT) \
+        .write.mode("append").parquet(itm)
+    job.run()  # records without value, key or time change no document
+    assert {r.key: (r.window_start.day, [i.name for i in r["items"]]) for r in job.documents().collect()} == got
+
+
 def test_late_files_lose_nothing(spark, tmp_path):
     """The topic arrives in four files, newest first, one file per micro-batch, with copies across files."""
     tdir, late = tables_dir("sf0.001"), tmp_path / "late"
