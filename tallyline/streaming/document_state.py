@@ -24,7 +24,7 @@ from tallyline.operators.joins import JOIN_BOUND_MS
 from tallyline.plans.event_log import build_documents
 from tallyline.schemas import (DOCUMENT_VALUE, INVOICE_EVENT, INVOICE_FIELDS, INVOICE_VALUE, ITEM_EVENT, ITEM_FIELDS,
                                ITEM_VALUE, OUTPUT_TOPIC)
-from tallyline.session import new_run_dir
+from tallyline.session import list_folder, new_run_dir
 from tallyline.sources.stored import PartTable
 from tallyline.sources.tables import stream_path
 from tallyline.sources.topics import read_topic_stream, valid_records
@@ -201,10 +201,12 @@ class DocumentStateJob:
 
     def documents(self, identity: str | None = None) -> DataFrame:
         """The current document of each key and window: of one run, or of the run started last."""
-        log = self.log_records()
+        latest = self.log_records()
         if identity is not None:
-            log = log.where(F.col("run") == identity)
-        latest = log.groupBy("key", "window_start").agg(F.max_by("value", F.struct("started", "batch")).alias("value"))
+            latest = latest.where(F.col("run") == identity)
+        # One batch of one run has each window once, so there is no newer document to look for.
+        if identity is None or len(list_folder(self.spark, f"{self.output_log}/run={identity}") or []) != 1:
+            latest = latest.groupBy("key", "window_start").agg(F.max_by("value", F.struct("started", "batch")).alias("value"))
         return latest.where("value IS NOT NULL").select("key", "window_start", "value.*")
 
 

@@ -104,6 +104,25 @@ def test_late_files_and_a_restart_leave_the_batch_documents(spark, tmp_path):
     assert spark_rows(job.documents(replay)) == want == spark_rows(job.documents("main"))
 
 
+def test_documents_of_a_single_batch_are_not_shuffled(spark, tmp_path):
+    """Records come twice, and some have no key; a second batch brings the search for the latest documents back."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    inv, itm = str(tmp_path / "inv"), str(tmp_path / "itm")
+    rows = [("p", 0, 0, "k", at, ("k", "c", at, at)), ("p", 0, 1, None, at, ("n", "c", at, at))]
+    spark.createDataFrame(rows * 2, INVOICE_EVENT).write.parquet(inv)
+    spark.createDataFrame([("c", 0, 0, "k", at, ("i", "k", "first", at))] * 2, ITEM_EVENT).write.parquet(itm)
+    job = document_state.DocumentStateJob(spark, inv, itm, str(tmp_path / "job"))
+    job.run()
+    replay = job.run(replay=True)
+    shuffled = lambda docs: "Exchange" in docs._jdf.queryExecution().executedPlan().toString()
+    names = lambda docs: [(r.key, [i.name for i in r["items"]]) for r in docs.collect()]
+    assert not shuffled(job.documents(replay)) and shuffled(job.documents())
+    assert names(job.documents(replay)) == names(job.documents("main")) == names(job.documents()) == [("k", ["first"])]
+    spark.createDataFrame([("c", 0, 1, "k", at, ("j", "k", "second", at))], ITEM_EVENT).write.mode("append").parquet(itm)
+    job.run()
+    assert names(job.documents("main")) == [("k", ["first", "second"])] and shuffled(job.documents("main"))
+
+
 def test_late_item_moves_an_invoice_to_the_next_window(spark, tmp_path):
     start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     at = lambda ms: start + dt.timedelta(milliseconds=ms)
